@@ -83,7 +83,8 @@ def add_cci(df, s: Series = SYMBOLS, n: int = 20):
         "_tp_dev": s.partial_mean_abs_dev("_tp", n),
     })
     spread = F.col("_tp") - F.col("_tp_mean")
-    cci = fill(spread / (0.015 * F.greatest(F.col("_tp_mad"), F.lit(EPS))), 0.0)
+    mad = F.col("_tp_mad")
+    cci = fill(spread / (0.015 * F.when(mad.isNotNull(), F.greatest(mad, F.lit(EPS)))), 0.0)
     cci_mean = fill(spread / (0.015 * (F.col("_tp_dev") + EPS)), 0.0)
     return df.withColumns({"cci": clip(cci, -200.0, 200.0), "cci_mean": cci_mean}).drop(
         "_tp", "_tp_mean", "_tp_mad", "_tp_dev")
