@@ -149,21 +149,25 @@ class Series:
         return F.when((F.count(x).over(frame) == n) & x.isNotNull(),
                       (below + (equal + 1) / 2.0) / F.lit(float(n)))
 
-    def strict_median_abs_dev(self, x, n: int) -> Column:
-        """Median of |x_i - window median| over a strict n-window."""
-        values = F.collect_list(col(x)).over(self.trailing(n))
-        sorted_values = F.array_sort(values)
-        med = array_median(sorted_values)
-        dev = F.array_sort(F.transform(sorted_values, lambda v: F.abs(v - med)))
-        return F.when(F.size(values) == n, array_median(dev))
-
-    def partial_mean_abs_dev(self, x, n: int) -> Column:
-        """Mean of |x_i - window mean| over the values present in the n-window."""
-        values = F.collect_list(col(x)).over(self.trailing(n))
-        size = F.size(values)
-        mean = F.try_divide(F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v), size)
-        dev = F.try_divide(F.aggregate(values, F.lit(0.0), lambda acc, v: acc + F.abs(v - mean)), size)
-        return F.when(size > 0, dev)
+    def add_median_abs_dev(self, df: DataFrame, x, n: int, out: str) -> DataFrame:
+        """Add ``out``: median of |x_i - window median| over a strict n-window.
+
+        The sorted window, its median and the deviations are separate columns,
+        so each is evaluated once per row rather than inside another lambda.
+        """
+        vals, med, dev = f"{out}__vals", f"{out}__med", f"{out}__dev"
+        df = df.withColumn(vals, F.array_sort(F.collect_list(col(x)).over(self.trailing(n))))
+        df = df.withColumn(med, array_median(F.col(vals)))
+        df = df.withColumn(dev, F.array_sort(F.transform(vals, lambda v: F.abs(v - F.col(med)))))
+        return df.withColumn(out, F.when(F.size(vals) == n, array_median(F.col(dev)))).drop(vals, med, dev)
+
+    def add_mean_abs_dev(self, df: DataFrame, x, n: int, out: str) -> DataFrame:
+        """Add ``out``: mean of |x_i - window mean| over the values present in the n-window."""
+        vals, mean = f"{out}__vals", f"{out}__mean"
+        df = df.withColumns({vals: F.collect_list(col(x)).over(self.trailing(n)),
+                             mean: F.avg(col(x)).over(self.trailing(n))})
+        total = F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + F.abs(v - F.col(mean)))
+        return df.withColumn(out, F.when(F.size(vals) > 0, total / F.size(vals))).drop(vals, mean)
 
 
 def array_median(sorted_values: Column) -> Column:

@@ -77,11 +77,9 @@ def add_obv(df, s: Series = SYMBOLS):
 def add_cci(df, s: Series = SYMBOLS, n: int = 20):
     """``cci``: median-deviation variant, clipped to +/-200. ``cci_mean``: mean-deviation variant."""
     df = df.withColumn("_tp", (F.col("fhigh") + F.col("flow") + F.col("fclose")) / 3)
-    df = df.withColumns({
-        "_tp_mean": s.partial_mean("_tp", n),
-        "_tp_mad": s.strict_median_abs_dev("_tp", n),
-        "_tp_dev": s.partial_mean_abs_dev("_tp", n),
-    })
+    df = df.withColumn("_tp_mean", s.partial_mean("_tp", n))
+    df = s.add_median_abs_dev(df, "_tp", n, "_tp_mad")
+    df = s.add_mean_abs_dev(df, "_tp", n, "_tp_dev")
     spread = F.col("_tp") - F.col("_tp_mean")
     mad = F.col("_tp_mad")
     cci = fill(spread / (0.015 * F.when(mad.isNotNull(), F.greatest(mad, F.lit(EPS)))), 0.0)
