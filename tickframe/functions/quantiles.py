@@ -11,6 +11,7 @@ at position ``p (n - 1)`` of the sorted values, as in NumPy's default.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,13 +32,27 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str, prob
                       accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """``group_cols``, ``n`` and ``p0 .. pk``: exact interpolated percentiles of the non-null values.
 
-    Groups are few (one per feature, say): their summary table is broadcast.
+    Groups are few (one per feature, say): their summary table is broadcast,
+    and the result (one row per group) is computed here and returned as a
+    small DataFrame. The values are persisted while the three passes over
+    them run, so their lineage is evaluated once.
     """
     group_cols = list(group_cols)
+    x = F.col("_x")
+    vals = df.select(*group_cols, F.col(value_col).alias("_x")).where(x.isNotNull())
+    vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result = _exact_percentiles(vals, group_cols, list(probs), accuracy)
+        rows = result.collect()
+        return df.sparkSession.createDataFrame(rows, result.schema)
+    finally:
+        vals.unpersist()
+
+
+def _exact_percentiles(vals: DataFrame, group_cols: list[str], probs: list[float], accuracy: int) -> DataFrame:
     k = len(probs)
     slack = 4.0 / accuracy
     x = F.col("_x")
-    vals = df.select(*group_cols, F.col(value_col).alias("_x")).where(x.isNotNull())
 
     lo_probs = [max(p - slack, 0.0) for p in probs]
     hi_probs = [min(p + slack, 1.0) for p in probs]

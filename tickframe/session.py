@@ -51,3 +51,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder if nothing is set."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
+
+
+def materialize(df, name: str):
+    """Write ``df`` to a fresh folder under the shared root and read it back.
+
+    This cuts the lineage of an expensive intermediate (the feature panel, say):
+    later stages and retries after a lost executor read the written files
+    instead of recomputing every window layer.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -66,8 +66,22 @@ def merge_states(*states: DataFrame) -> DataFrame:
     )
 
 
+def by_symbol(df: DataFrame, key: str = "symbol") -> DataFrame:
+    """Hash-partition by the series key into ``spark.sql.shuffle.partitions`` parts.
+
+    Every later window over the series (choosing the feed, forward fills,
+    indicators) reuses this partitioning, so a whole chain costs this one
+    shuffle. Its partition count is explicit: sized for the cluster and not
+    merged away by adaptive execution on a small input, which would leave the
+    window work on one core.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key)
+
+
 def bars_from_state(state: DataFrame) -> DataFrame:
     """Choose the primary series of a symbol if it has one, else its fallback series."""
+    state = by_symbol(state)
     has_primary = F.max(F.col("best_primary").isNotNull().cast("int")).over(Window.partitionBy("symbol")) == 1
     chosen = F.when(has_primary, F.col("best_primary")).otherwise(F.col("best_fallback"))
     picked = state.select("symbol", "trade_date", "n_deliveries", chosen.alias("bar"))
