@@ -22,8 +22,8 @@ def col(c) -> Column:
 
 
 def nan_to_null(c) -> Column:
-    c = col(c)
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+    """NaN as NULL; the argument is referenced once, so nesting does not copy it."""
+    return F.nanvl(col(c), F.lit(None).cast("double"))
 
 
 def is_inf(c) -> Column:
@@ -32,24 +32,24 @@ def is_inf(c) -> Column:
 
 
 def finite(c) -> Column:
-    """The value, with NaN and infinities as NULL."""
+    """The value, with NaN and infinities as NULL (NaN compares above infinity)."""
     c = col(c)
-    return F.when(F.isnan(c) | is_inf(c), F.lit(None).cast("double")).otherwise(c)
+    return F.when(F.abs(c) < F.lit(INF), c)
 
 
 def div(a, b) -> Column:
-    """``a / b`` with +/-infinity for a non-zero numerator over 0 and NULL for 0/0."""
+    """``a / b`` with +/-infinity for a non-zero numerator over 0 and NULL for 0/0.
+
+    A zero divisor multiplies the numerator by infinity, which keeps its sign
+    and turns 0 into NaN, then NULL.
+    """
     a, b = col(a), col(b)
-    return (
-        F.when(a.isNull() | b.isNull(), F.lit(None).cast("double"))
-        .when(b == 0, F.when(a > 0, F.lit(INF)).when(a < 0, F.lit(-INF)))
-        .otherwise(nan_to_null(F.try_divide(a, b)))
-    )
+    return nan_to_null(F.when(b == 0, a * F.lit(INF)).otherwise(F.try_divide(a, b)))
 
 
 def pct(x, prev) -> Column:
     """Percent change ``x / prev - 1`` under the division rule."""
-    return nan_to_null(div(x, prev) - 1)
+    return div(x, prev) - 1
 
 
 def fill(c, value) -> Column:
@@ -68,11 +68,15 @@ def truth(cond: Column) -> Column:
 
 
 def clip(c, lo=None, hi=None) -> Column:
-    """Clip into ``[lo, hi]``; NULL stays NULL (``least``/``greatest`` skip NULLs)."""
-    c = col(c)
-    out = c
+    """Clip into ``[lo, hi]``; NULL and NaN give NULL.
+
+    ``greatest`` skips NULLs but keeps NaN (the largest double), so a NULL input
+    is first mapped to NaN; the upper bound is ``-greatest(-x, -hi)`` so NaN
+    survives it too, and becomes NULL at the end.
+    """
+    out = F.coalesce(col(c), F.lit(float("nan")))
     if lo is not None:
-        out = F.greatest(out, F.lit(lo))
+        out = F.greatest(out, F.lit(float(lo)))
     if hi is not None:
-        out = F.least(out, F.lit(hi))
-    return F.when(c.isNull(), F.lit(None).cast("double")).otherwise(out)
+        out = -F.greatest(-out, F.lit(-float(hi)))
+    return nan_to_null(out)
