@@ -49,7 +49,7 @@ def test_ewm_is_adjusted_and_unseeded(spark):
 
 def test_ewm_crosses_block_boundaries(spark):
     rng = np.random.default_rng(3)
-    x = list(100 + rng.normal(size=1300).cumsum())
+    x = [float(v) for v in 100 + rng.normal(size=1300).cumsum()]
     got = column(add_ewm(bars(spark, x), S, {"e": "fclose"}, {"e": 26}, block=512), "e")
     b = 1 - 2 / 27
     want, num, den = [], 0.0, 0.0
