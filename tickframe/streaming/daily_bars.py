@@ -21,13 +21,25 @@ from ..sources import tables
 from ..sources.versioned import VersionedTable
 
 
+def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream reads a folder: a single-file table streams its folder, filtered to its name."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isFile():
+        return str(hpath.getParent().toString()), hpath.getName()
+    return path, None
+
+
 def start_daily_bars_stream(spark: SparkSession, feed_path: str, table: VersionedTable, checkpoint: str,
                             files_per_trigger: int = 1, available_now: bool = True):
     """Start the stream from ``feed_path`` into ``table``; returns the running query."""
     schema = spark.read.parquet(feed_path).schema
-    feed = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(feed_path)
-            .select("symbol", "trade_date", *tables.BAR_VALUE_COLUMNS, "source", "received_at"))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    folder, name = _stream_location(spark, feed_path)
+    if name:
+        reader = reader.option("pathGlobFilter", name)
+    feed = reader.parquet(folder).select("symbol", "trade_date", *tables.BAR_VALUE_COLUMNS, "source", "received_at")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_daily_bars(batch, table, f"stream-batch-{batch_id}")
