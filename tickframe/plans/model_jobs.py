@@ -34,25 +34,35 @@ TOP_PICKS = 30
 
 
 def labelled_panel(spark: SparkSession, data_dir: str, h: int = lab.HORIZON) -> DataFrame:
-    """Stock features with outcomes and labels, sharing the panel's single shuffle by symbol."""
+    """Every bar's stock features with its outcome and label where known.
+
+    Outcomes share the panel's single shuffle by symbol; rows without an
+    outcome keep NULL outcome columns so the same panel serves fitting and scoring.
+    """
     panel = stock_panel(spark, data_dir)
     out = lab.add_reward_risk(lab.add_forward_outcomes(panel, SYMBOLS, h))
     out = out.withColumn("horizon_date", SYMBOLS.lead("trade_date", h))
-    out = out.where(F.col("fwd_ret").isNotNull() & F.col("fwd_max_ret").isNotNull() & F.col("drawdown").isNotNull())
-    out = out.join(F.broadcast(benchmark_returns(spark, data_dir, h)), "trade_date")
-    out = out.withColumn("label", lab.threshold_label())
+    out = out.join(F.broadcast(benchmark_returns(spark, data_dir, h)), "trade_date", "left")
+    known = (F.col("fwd_ret").isNotNull() & F.col("fwd_max_ret").isNotNull() & F.col("drawdown").isNotNull()
+             & F.col("benchmark_ret").isNotNull())
+    out = out.withColumn("label", F.when(known, lab.threshold_label()))
     return out.select("symbol", "trade_date", "horizon_date", "fwd_ret", "drawdown", "benchmark_ret", "label",
                       *STOCK_FEATURES)
 
 
-def _training_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(labelled_panel(spark, data_dir).where(F.col("label").isNotNull()), "labelled_panel")
+def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled panel written once to the shared folder, for every fit and score of a job."""
+    return materialize(labelled_panel(spark, data_dir), "labelled_panel")
+
+
+def training_rows(panel: DataFrame) -> DataFrame:
+    return panel.where(F.col("label").isNotNull())
 
 
-def fit_final_model(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
+def fit_final_model(spark: SparkSession, panel: DataFrame, trees: int = mdl.DEFAULT_TREES,
                     model_dir: str | None = None):
     """Fit the final stock model on every labelled row; returns ``(model, medians, model_dir)``."""
-    train = _training_panel(spark, data_dir)
+    train = training_rows(panel)
     medians = prep.medians_dict(prep.feature_medians(train, STOCK_FEATURES))
     model = mdl.fit(prep.sanitize(train, medians), STOCK_FEATURES, "stock", trees)
     model_dir = model_dir or run_dir(spark, "stock_model")
@@ -62,7 +72,7 @@ def fit_final_model(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT
 
 def train_stock_model(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES) -> DataFrame:
     """Split-count importance of the final stock model (saved with its medians)."""
-    model, _, model_dir = fit_final_model(spark, data_dir, trees)
+    model, _, model_dir = fit_final_model(spark, stored_panel(spark, data_dir), trees)
     return mdl.split_counts(model, STOCK_FEATURES, f"{model_dir}/trees")
 
 
@@ -70,16 +80,16 @@ def importance_share(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAUL
     return rep.importance_share(train_stock_model(spark, data_dir, trees))
 
 
-def _recent_scores(spark: SparkSession, data_dir: str, model, medians) -> DataFrame:
+def _recent_scores(spark: SparkSession, data_dir: str, panel: DataFrame, model, medians) -> DataFrame:
     """Each eligible symbol's newest three bars scored by the model."""
-    panel = stock_panel(spark, data_dir).select("symbol", "trade_date", *STOCK_FEATURES)
+    panel = panel.select("symbol", "trade_date", *STOCK_FEATURES)
     eligible = uni.history_lengths(daily_bars(spark, data_dir)).where(F.col("eligible") == 1)
     recent = uni.latest_rows(panel.join(eligible.select("symbol"), "symbol", "left_semi"), rk.HISTORY)
     return mdl.score(model, prep.sanitize(recent, medians))
 
 
-def ranked_stocks(spark: SparkSession, data_dir: str, model, medians) -> DataFrame:
-    scored = _recent_scores(spark, data_dir, model, medians)
+def ranked_stocks(spark: SparkSession, data_dir: str, panel: DataFrame, model, medians) -> DataFrame:
+    scored = _recent_scores(spark, data_dir, panel, model, medians)
     blended = rk.weighted_recent(scored.select("symbol", "trade_date", "score"), ["symbol"], "trade_date")
     named = blended.join(attach_member_names(spark, data_dir), "symbol", "left").withColumn(
         "name", F.coalesce("name", F.lit(uni.UNKNOWN_NAME)))
@@ -89,21 +99,22 @@ def ranked_stocks(spark: SparkSession, data_dir: str, model, medians) -> DataFra
 
 
 def rank_stocks(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES) -> DataFrame:
-    model, medians, _ = fit_final_model(spark, data_dir, trees)
-    return ranked_stocks(spark, data_dir, model, medians)
+    panel = stored_panel(spark, data_dir)
+    model, medians, _ = fit_final_model(spark, panel, trees)
+    return ranked_stocks(spark, data_dir, panel, model, medians)
 
 
 def explain_picks(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
                   top: int = TOP_PICKS) -> DataFrame:
     """Each top pick's newest feature values, listed in the model's split-count order."""
-    model, medians, model_dir = fit_final_model(spark, data_dir, trees)
-    picks = ranked_stocks(spark, data_dir, model, medians).where(F.col("rank") <= top).select("symbol", "rank")
+    panel = stored_panel(spark, data_dir)
+    model, medians, model_dir = fit_final_model(spark, panel, trees)
+    picks = ranked_stocks(spark, data_dir, panel, model, medians).where(F.col("rank") <= top).select("symbol", "rank")
     importance = mdl.split_counts(model, STOCK_FEATURES, f"{model_dir}/trees")
     # One row per model feature.
     importance = importance.withColumn("importance_rank", F.row_number().over(
         Window.orderBy(F.col("splits").desc(), "feature")))
-    panel = stock_panel(spark, data_dir).select("symbol", "trade_date", *STOCK_FEATURES)
-    newest = uni.latest_rows(panel.join(picks, "symbol", "left_semi"), 1)
+    newest = uni.latest_rows(panel.select("symbol", "trade_date", *STOCK_FEATURES).join(picks, "symbol", "left_semi"), 1)
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
                       for f in STOCK_FEATURES])
     values = newest.select("symbol", "trade_date", F.inline(pairs))
@@ -121,7 +132,7 @@ def _early_stop_marks(train: DataFrame, share: float = EARLY_STOP_SHARE) -> Data
 def cross_validate(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
                    n_folds: int = prep.N_FOLDS, predictions_dir: str | None = None) -> DataFrame:
     """Per-fold metrics of walk-forward validation; out-of-fold scores are written alongside."""
-    panel = _training_panel(spark, data_dir)
+    panel = training_rows(stored_panel(spark, data_dir))
     folds = materialize(prep.walk_forward_folds(panel.select("symbol", "trade_date", "horizon_date"), n_folds),
                         "folds")
     predictions_dir = predictions_dir or run_dir(spark, "oof_predictions")
