@@ -139,14 +139,16 @@ class Series:
     def strict_pct_rank(self, x, n: int) -> Column:
         """Average-tie rank of the current value among the window's n values.
 
-        ``(below + (equal + 1) / 2) / n`` where ``equal`` includes the value itself.
+        ``(below + (equal + 1) / 2) / n`` where ``equal`` includes the value
+        itself. Both counts use native array functions (a sort, a position and
+        a removal) rather than per-element lambdas.
         """
         frame = self.trailing(n)
         x = col(x)
         values = F.collect_list(x).over(frame)
-        below = F.size(F.filter(values, lambda v: v < x))
-        equal = F.size(F.filter(values, lambda v: v == x))
-        return F.when((F.count(x).over(frame) == n) & x.isNotNull(),
+        below = F.array_position(F.array_sort(values), x) - 1
+        equal = F.size(values) - F.size(F.array_remove(values, x))
+        return F.when((F.size(values) == n) & x.isNotNull(),
                       (below + (equal + 1) / 2.0) / F.lit(float(n)))
 
     def add_median_abs_dev(self, df: DataFrame, x, n: int, out: str) -> DataFrame:
