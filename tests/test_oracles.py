@@ -44,6 +44,13 @@ JOBS = {
     "signal_backtest": (signal_jobs.signal_backtest, ["model_version", "year"]),
     "historical_top_picks": (signal_jobs.historical_top_picks, ["model_version", "signal_date"]),
     "commentary_lines": (commentary_jobs.commentary_lines, ["doc_id", "line_no"]),
+    "relative_strength": (indicator_jobs.relative_strength, ["symbol", "trade_date"]),
+    "relative_momentum": (indicator_jobs.relative_momentum, ["symbol", "trade_date"]),
+    "walk_forward_folds": (outcome_jobs.walk_forward_folds, ["fold", "symbol", "trade_date"]),
+    "score_box_stats": (signal_jobs.score_box_stats, ["model_version", "run_date", "group_name"]),
+    "score_histogram": (signal_jobs.score_histogram, ["model_version", "run_date", "kind", "bin"]),
+    "ingest_quote_payloads": (bar_jobs.ingest_quote_payloads, ["payload_id", "position"]),
+    "ingest_kline_payloads": (bar_jobs.ingest_kline_payloads, ["payload_id", "position"]),
     "keyword_summary": (commentary_jobs.keyword_summary, ["doc_id"]),
 }
 
@@ -102,5 +109,5 @@ def test_job_matches_reference_sql(spark, small_dir, odd_dir, name, which):
 
 
 def test_every_statement_is_checked():
-    helpers = {"daily_bars", "member_names", "benchmark_returns", "signal_scores"}
+    helpers = {"daily_bars", "member_names", "benchmark_returns", "signal_scores", "index_closes"}
     assert set(reference_sql.available()) - helpers == set(JOBS)

@@ -13,7 +13,8 @@ from pathlib import Path
 
 _DIR = Path(__file__).parent
 _FRAGMENTS = {"daily_bars": "daily_bars", "labels": "stock_outcome_labels", "rankings": "run_rankings",
-              "scores": "signal_scores", "names": "member_names", "benchmark": "benchmark_returns"}
+              "scores": "signal_scores", "names": "member_names", "benchmark": "benchmark_returns",
+              "index_closes": "index_closes"}
 
 
 def _raw(name: str) -> str:
