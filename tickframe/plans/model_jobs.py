@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.nulls import finite
 from ..functions.ordinal import with_positions
+from ..functions.quantiles import exact_percentiles
 from ..operators import evaluation as ev
 from ..operators import labels as lab
 from ..operators import models as mdl
@@ -129,40 +131,73 @@ def _early_stop_marks(train: DataFrame, share: float = EARLY_STOP_SHARE) -> Data
     return ranked.withColumn("is_stop", F.col("_p") >= F.col("_n") * (1 - share)).drop("_p", "_n")
 
 
+def fold_statistics(train: DataFrame, features: list[str]) -> tuple[dict, dict]:
+    """Per fold, the imputation medians and the robust-scale ``(center, range)`` of every feature.
+
+    All folds are fitted in two passes over the long ``(fold, feature, value)``
+    table (medians, then percentiles of the imputed values) instead of two
+    passes per fold. The results are a few numbers per fold and feature.
+    """
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), finite(f).alias("value")) for f in features])
+    values = train.select("fold", F.inline(pairs))
+    med = exact_percentiles(values, ["fold", "feature"], "value", [0.5]).select(
+        "fold", "feature", F.col("p0").alias("median"))
+    medians: dict[int, dict[str, float]] = {}
+    for r in med.collect():
+        medians.setdefault(r["fold"], {})[r["feature"]] = float(r["median"]) if r["median"] is not None else 0.0
+    # One row per fold and feature.
+    filled = values.join(F.broadcast(med), ["fold", "feature"], "left").select(
+        "fold", "feature", F.least(F.greatest(F.coalesce("value", "median", F.lit(0.0)), F.lit(-prep.CLIP)),
+                                   F.lit(prep.CLIP)).alias("value"))
+    spread = exact_percentiles(filled, ["fold", "feature"], "value", [0.5, 0.05, 0.95])
+    params: dict[int, dict[str, tuple[float, float]]] = {}
+    for r in spread.collect():
+        rng = r["p2"] - r["p1"]
+        params.setdefault(r["fold"], {})[r["feature"]] = (float(r["p0"]), rng if rng != 0 else 1.0)
+    for fold in medians:
+        for f in features:
+            medians[fold].setdefault(f, 0.0)
+            params.setdefault(fold, {}).setdefault(f, (0.0, 1.0))
+    return medians, params
+
+
 def cross_validate(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
                    n_folds: int = prep.N_FOLDS, predictions_dir: str | None = None) -> DataFrame:
-    """Per-fold metrics of walk-forward validation; out-of-fold scores are written alongside."""
+    """Per-fold metrics of walk-forward validation; out-of-fold scores are written alongside.
+
+    Each fold's statistics, weights and model are fitted on its training rows
+    only, and no training row's outcome horizon reaches its validation dates.
+    """
     panel = training_rows(stored_panel(spark, data_dir))
     folds = materialize(prep.walk_forward_folds(panel.select("symbol", "trade_date", "horizon_date"), n_folds),
                         "folds")
+    members = panel.join(folds, ["symbol", "trade_date"])
+    train_all = members.where(F.col("role") == "train")
+    medians, params = fold_statistics(train_all, STOCK_FEATURES)
     predictions_dir = predictions_dir or run_dir(spark, "oof_predictions")
+    keep = ["symbol", "trade_date", "label", "fwd_ret", "benchmark_ret"]
     results = []
-    for k in range(n_folds):
-        members = folds.where(F.col("fold") == k)
-        train = panel.join(members.where(F.col("role") == "train").select("symbol", "trade_date"),
-                           ["symbol", "trade_date"], "left_semi")
-        valid = panel.join(members.where(F.col("role") == "valid").select("symbol", "trade_date"),
-                           ["symbol", "trade_date"], "left_semi")
-        if train.limit(1).count() == 0 or valid.limit(1).count() == 0:
-            continue
-        medians = prep.medians_dict(prep.feature_medians(train, STOCK_FEATURES))
-        train_c, valid_c = prep.sanitize(train, medians), prep.sanitize(valid, medians)
-        params = prep.robust_scale_params(train_c, STOCK_FEATURES)
-        train_s = prep.recency_weights(prep.robust_scale(train_c, params))
-        train_s = _early_stop_marks(train_s)
-        valid_s = prep.robust_scale(valid_c, params)
-        model = mdl.fit(train_s, STOCK_FEATURES, "stock", trees, weight_col="weight", validation_col="is_stop")
-        keep = ["symbol", "trade_date", "label", "fwd_ret", "benchmark_ret"]
-        scored_train = mdl.score(model, train_s).select(*keep, "score").withColumn("role", F.lit("train"))
-        scored_valid = mdl.score(model, valid_s).select(*keep, "score").withColumn("role", F.lit("valid"))
-        scored_valid.select(F.lit(k).alias("fold"), "symbol", "trade_date", "score").write.mode("append").parquet(
-            predictions_dir)
-        both = scored_train.unionByName(scored_valid)
-        metrics = ev.classification_metrics(both, ["role"]).collect()
-        by_role = {r["role"]: r for r in metrics}
-        picked = ev.top_fraction(scored_valid.withColumnRenamed("trade_date", "signal_date").withColumn("g", F.lit(1)),
-                                 ["g"], 0.1)
-        bt = ev.backtest_metrics(picked, scored_valid.withColumn("g", F.lit(1)).select("g"), ["g"]).first()
+    for k in sorted(medians):
+        train = prep.robust_scale(prep.sanitize(train_all.where(F.col("fold") == k), medians[k]), params[k])
+        valid = members.where((F.col("fold") == k) & (F.col("role") == "valid"))
+        valid = prep.robust_scale(prep.sanitize(valid, medians[k]), params[k])
+        train = _early_stop_marks(prep.recency_weights(train))
+        model = mdl.fit(train, STOCK_FEATURES, "stock", trees, weight_col="weight", validation_col="is_stop")
+        scored = (mdl.score(model, train).select(*keep, "score").withColumn("role", F.lit("train"))
+                  .unionByName(mdl.score(model, valid).select(*keep, "score").withColumn("role", F.lit("valid"))))
+        scored = scored.persist()
+        try:
+            out_of_fold = scored.where(F.col("role") == "valid")
+            if out_of_fold.limit(1).count() == 0:
+                continue
+            out_of_fold.select(F.lit(k).alias("fold"), "symbol", "trade_date", "score").write.mode("append").parquet(
+                predictions_dir)
+            by_role = {r["role"]: r for r in ev.classification_metrics(scored, ["role"]).collect()}
+            backtest_rows = out_of_fold.withColumnRenamed("trade_date", "signal_date").withColumn("fold", F.lit(k))
+            picked = ev.top_fraction(backtest_rows, ["fold"], 0.1)
+            bt = ev.backtest_metrics(picked, backtest_rows, ["fold"]).first()
+        finally:
+            scored.unpersist()
         results.append((k, int(by_role["train"]["n_rows"]), int(by_role["valid"]["n_rows"]),
                         by_role["train"]["accuracy"], by_role["valid"]["accuracy"],
                         by_role["train"]["auc"], by_role["valid"]["auc"],
