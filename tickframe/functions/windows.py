@@ -140,13 +140,13 @@ class Series:
         """Average-tie rank of the current value among the window's n values.
 
         ``(below + (equal + 1) / 2) / n`` where ``equal`` includes the value
-        itself. Both counts use native array functions (a sort, a position and
+        itself. Both counts use native array functions (a native sort, a position and
         a removal) rather than per-element lambdas.
         """
         frame = self.trailing(n)
         x = col(x)
         values = F.collect_list(x).over(frame)
-        below = F.array_position(F.array_sort(values), x) - 1
+        below = F.array_position(F.sort_array(values), x) - 1
         equal = F.size(values) - F.size(F.array_remove(values, x))
         return F.when((F.size(values) == n) & x.isNotNull(),
                       (below + (equal + 1) / 2.0) / F.lit(float(n)))
@@ -158,9 +158,9 @@ class Series:
         so each is evaluated once per row rather than inside another lambda.
         """
         vals, med, dev = f"{out}__vals", f"{out}__med", f"{out}__dev"
-        df = df.withColumn(vals, F.array_sort(F.collect_list(col(x)).over(self.trailing(n))))
+        df = df.withColumn(vals, F.sort_array(F.collect_list(col(x)).over(self.trailing(n))))
         df = df.withColumn(med, array_median(F.col(vals)))
-        df = df.withColumn(dev, F.array_sort(F.transform(vals, lambda v: F.abs(v - F.col(med)))))
+        df = df.withColumn(dev, F.sort_array(F.transform(vals, lambda v: F.abs(v - F.col(med)))))
         return df.withColumn(out, F.when(F.size(vals) == n, array_median(F.col(dev)))).drop(vals, med, dev)
 
     def add_mean_abs_dev(self, df: DataFrame, x, n: int, out: str) -> DataFrame:
