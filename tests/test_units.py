@@ -279,3 +279,23 @@ def test_commentary_lines_trim_and_count(spark):
     assert tags["tag"] == "buy"
     summary = keyword_summary(docs).collect()
     assert [(r["doc_id"], r["summary"], r["n_lines"]) for r in summary] == [(1, "🚀 600001 买入 仓位 9", 1)]
+
+
+def test_normalize_bars_renames_and_coerces(spark):
+    from tickframe.sources.tables import normalize_bars
+    # Made-up delivery with the original service's column names and some bad values.
+    rows = [("2024-01-02", "10", "11", "9", "10.5", "1200"), ("2024/01/03", "--", "11", "9", "x", ""),
+            ("not a date", "1", "1", "1", "1", "1")]
+    df = spark.createDataFrame(rows, "`日期` string, `开盘` string, `最高` string, `最低` string, `收盘` string, `成交量` string")
+    out = normalize_bars(df).orderBy("trade_date").collect()
+    assert [r["trade_date"] for r in out] == [dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+    assert out[0]["close"] == 10.5 and out[1]["open"] is None and out[1]["volume"] is None
+    with pytest.raises(ValueError):
+        normalize_bars(df.drop("收盘"))
+
+
+def test_scan_bars_filters_symbols_and_dates(spark, small_dir):
+    from tickframe.sources.tables import scan_bars
+    out = scan_bars(spark, small_dir, ["610002"], "2020-01-01", "2020-12-31")
+    rows = out.select("symbol", "trade_date").distinct().collect()
+    assert rows and all(r["symbol"] == "610002" and r["trade_date"].year == 2020 for r in rows)

@@ -61,3 +61,44 @@ def signal_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def commentary_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "commentary_docs").select(
         "doc_id", "index_code", "run_date", "written_at", "text")
+
+
+def scan_bars(spark: SparkSession, data_dir: str, symbols: list[str] | None = None, start=None,
+              end=None) -> DataFrame:
+    """Raw feed rows of some symbols within an inclusive date range.
+
+    The filters are written on the scan, so Parquet row groups outside the
+    range or symbol set are skipped.
+    """
+    df = bar_feed(spark, data_dir)
+    if symbols is not None:
+        df = df.where(F.col("symbol").isin(list(symbols)))
+    if start is not None:
+        df = df.where(F.col("trade_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        df = df.where(F.col("trade_date") <= F.lit(end).cast("date"))
+    return df
+
+
+# Column names of bar tables as the original quote services deliver them:
+# date, open, high, low, close, volume.
+SOURCE_COLUMN_NAMES = {"日期": "trade_date", "开盘": "open", "最高": "high", "最低": "low", "收盘": "close",
+                       "成交量": "volume"}
+REQUIRED_BAR_COLUMNS = ["trade_date", *PRICE_COLUMNS]
+
+
+def normalize_bars(df: DataFrame, names: dict[str, str] = SOURCE_COLUMN_NAMES) -> DataFrame:
+    """Bars with English column names, numbers as doubles and dates as dates.
+
+    A missing required column raises. Text that is not a number becomes NULL,
+    and rows whose date does not parse are dropped.
+    """
+    df = df.withColumnsRenamed({k: v for k, v in names.items() if k in df.columns})
+    missing = [c for c in REQUIRED_BAR_COLUMNS if c not in df.columns]
+    if missing:
+        raise ValueError(f"bar table lacks columns {missing}")
+    typed = {c: F.nanvl(F.col(c).cast("string").try_cast("double"), F.lit(None).cast("double"))
+             for c in PRICE_COLUMNS}
+    typed["trade_date"] = F.coalesce(F.col("trade_date").cast("string").try_cast("date"),
+                                     F.try_to_date(F.col("trade_date").cast("string"), "yyyy/MM/dd"))
+    return df.withColumns(typed).where(F.col("trade_date").isNotNull())
