@@ -3,10 +3,9 @@
 The benchmark table has a fixed size (one row per index trading day), so it is
 broadcast. Stock bars are aligned to it *as of* their date: the latest index
 day at or before the bar's day. Spark SQL has no as-of join, so the alignment
-is built on the calendar: the distinct bar dates (bounded by the length of the
-history, not by the number of bars) are merged with the index dates, the last
-index date is carried forward, and the resulting date map is broadcast back to
-the bars with an equi-join.
+is built on the calendar: every day of the index's span maps to the latest
+index date at or before it, and that small map is broadcast to the bars with an
+equi-join. The bars are never read a second time to build it.
 """
 
 from __future__ import annotations
@@ -31,30 +30,39 @@ def index_panel(index_bars: DataFrame) -> DataFrame:
     })
 
 
-def asof_date_map(bar_dates: DataFrame, index_dates: DataFrame) -> DataFrame:
-    """``(trade_date, index_date)``: the latest index date at or before each bar date.
+def calendar_asof_map(index_dates: DataFrame):
+    """``(day, index_date)`` for every calendar day of the index's span, and the span's last day.
 
-    Both inputs hold one ``trade_date`` column. The map has one row per distinct
-    bar date; ``index_date`` is NULL before the first index date.
+    ``index_date`` is the latest index date at or before ``day``. The map is
+    built from the index alone (one row per calendar day, a few thousand rows
+    for decades), so aligning bars never reads the bars a second time.
     """
-    bars = bar_dates.select("trade_date").distinct().select(
-        "trade_date", F.lit(1).alias("_is_bar"), F.lit(None).cast("date").alias("_index_date"))
-    index = index_dates.select("trade_date").distinct().select(
-        "trade_date", F.lit(0).alias("_is_bar"), F.col("trade_date").alias("_index_date"))
-    # One ordered pass over the calendar: its size is the number of distinct days.
-    calendar = Window.orderBy("trade_date", "_is_bar").rowsBetween(Window.unboundedPreceding, 0)
-    merged = bars.unionByName(index).withColumn(
-        "index_date", F.last("_index_date", ignorenulls=True).over(calendar))
-    return merged.where(F.col("_is_bar") == 1).select("trade_date", "index_date")
+    spark = index_dates.sparkSession
+    lo, hi = index_dates.agg(F.min("trade_date"), F.max("trade_date")).first()
+    if lo is None:
+        return None, None
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"))
+    marks = index_dates.select(F.col("trade_date").alias("day"), F.col("trade_date").alias("_mark")).distinct()
+    # The calendar is small and ordered once.
+    calendar = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    date_map = days.join(marks, "day", "left").select(
+        "day", F.last("_mark", ignorenulls=True).over(calendar).alias("index_date"))
+    return date_map, hi
 
 
 def attach_asof(bars: DataFrame, index_values: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``index_date`` and the index's ``columns`` as of each bar's date.
 
     ``index_values`` has one row per index ``trade_date`` and is broadcast; it
-    is the fixed-size benchmark series.
+    is the fixed-size benchmark series. Bars after the index's last day take
+    its last day; bars before its first day get NULL.
     """
-    date_map = asof_date_map(bars.select("trade_date"), index_values.select("trade_date"))
+    date_map, last_day = calendar_asof_map(index_values.select("trade_date"))
+    if date_map is None:
+        return bars.withColumn("index_date", F.lit(None).cast("date")).withColumns(
+            {c: F.lit(None).cast("double") for c in columns})
     values = index_values.select(F.col("trade_date").alias("index_date"), *columns)
-    return (bars.join(F.broadcast(date_map), "trade_date", "left")
-                .join(F.broadcast(values), "index_date", "left"))
+    keyed = bars.withColumn("_asof_day", F.least(F.col("trade_date"), F.lit(last_day)))
+    return (keyed.join(F.broadcast(date_map), keyed["_asof_day"] == date_map["day"], "left")
+                 .drop("_asof_day", "day")
+                 .join(F.broadcast(values), "index_date", "left"))

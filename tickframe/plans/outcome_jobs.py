@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import labels as lab
 from ..operators import prep
-from ..operators.benchmark import INDEXES, asof_date_map, index_panel
+from ..operators.benchmark import INDEXES, attach_asof, index_panel
 from ..operators.indicators import SYMBOLS
 from ..sources import tables
 from .indicator_jobs import volume_change_lags
@@ -37,11 +37,8 @@ def asof_benchmark_close(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = daily_bars(spark, data_dir).select("symbol", "trade_date")
     index = tables.index_bars(spark, data_dir, tables.BENCHMARK_INDEX)
     closes = index.where(F.col("close").isNotNull() & ~F.isnan("close")).select(
-        F.col("trade_date").alias("index_date"), F.col("close").alias("index_close"))
-    date_map = asof_date_map(bars.select("trade_date"), closes.select(F.col("index_date").alias("trade_date")))
-    return (bars.join(F.broadcast(date_map), "trade_date", "left")
-            .join(F.broadcast(closes), "index_date", "left")
-            .select("symbol", "trade_date", "index_date", "index_close"))
+        "trade_date", F.col("close").alias("index_close"))
+    return attach_asof(bars, closes, ["index_close"]).select("symbol", "trade_date", "index_date", "index_close")
 
 
 def labelled_bars(spark: SparkSession, data_dir: str, h: int = lab.HORIZON) -> DataFrame:
