@@ -45,6 +45,7 @@ JOBS = {
     "historical_top_picks": (signal_jobs.historical_top_picks, ["model_version", "signal_date"]),
     "commentary_lines": (commentary_jobs.commentary_lines, ["doc_id", "line_no"]),
     "relative_strength": (indicator_jobs.relative_strength, ["symbol", "trade_date"]),
+    "feature_medians": (outcome_jobs.feature_medians, ["feature"]),
     "relative_momentum": (indicator_jobs.relative_momentum, ["symbol", "trade_date"]),
     "walk_forward_folds": (outcome_jobs.walk_forward_folds, ["fold", "symbol", "trade_date"]),
     "score_box_stats": (signal_jobs.score_box_stats, ["model_version", "run_date", "group_name"]),

@@ -11,6 +11,7 @@ from ..operators import labels as lab
 from ..operators import prep
 from ..operators.benchmark import INDEXES, attach_asof, index_panel
 from ..operators.indicators import SYMBOLS
+from ..session import materialize
 from ..sources import tables
 from .indicator_jobs import volume_change_lags
 from .inputs import daily_bars
@@ -84,7 +85,9 @@ def index_direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_bars(spark, data_dir).where(F.col("label").isNotNull())
+    """Labelled bars, written once: the fold and weight jobs read them twice (counts, then rows)."""
+    rows = labelled_bars(spark, data_dir).where(F.col("label").isNotNull())
+    return materialize(rows.select("symbol", "trade_date", "horizon_date"), "labelled_rows")
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str, n_folds: int = prep.N_FOLDS) -> DataFrame:
@@ -111,8 +114,13 @@ def approx_feature_medians(spark: SparkSession, data_dir: str, cutoff: str = DEF
     return prep.approx_feature_medians(train, VOLUME_CHANGE_FEATURES)
 
 
+def _stored_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume change lags written once: statistics and the imputed output both read them."""
+    return materialize(volume_change_lags(spark, data_dir), "volume_change_lags")
+
+
 def sanitize_features(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    lags = volume_change_lags(spark, data_dir)
+    lags = _stored_lags(spark, data_dir)
     medians = prep.medians_dict(prep.feature_medians(_training_rows(lags, cutoff), VOLUME_CHANGE_FEATURES))
     return prep.sanitize(lags, medians).select("symbol", "trade_date", *VOLUME_CHANGE_FEATURES)
 

@@ -15,6 +15,7 @@ from ..functions.text import trim_unicode
 from ..operators import evaluation as ev
 from ..operators import ranking as rk
 from ..operators import reports as rep
+from ..session import materialize
 from ..sources import tables
 from .bar_jobs import attach_member_names
 from .outcome_jobs import stock_outcome_labels
@@ -83,11 +84,15 @@ def candidate_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_outcomes(spark: SparkSession, data_dir: str, labelled_only: bool = False) -> DataFrame:
-    """Deduplicated logged scores matched to the realised outcome of the scored bar."""
+    """Deduplicated logged scores matched to the realised outcome of the scored bar.
+
+    Written once to the shared folder: the metrics count it by score band
+    before reading its rows, and would otherwise recompute both inputs twice.
+    """
     labels = stock_outcome_labels(spark, data_dir).withColumnRenamed("trade_date", "signal_date")
     if labelled_only:
         labels = labels.where(F.col("label").isNotNull())
-    return signal_scores(spark, data_dir).join(labels, ["symbol", "signal_date"])
+    return materialize(signal_scores(spark, data_dir).join(labels, ["symbol", "signal_date"]), "scored_outcomes")
 
 
 def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +111,7 @@ def signal_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def historical_top_picks(spark: SparkSession, data_dir: str, step: int = 7, limit: int = 300) -> DataFrame:
-    scores = signal_scores(spark, data_dir)
+    scores = materialize(signal_scores(spark, data_dir), "signal_scores")
     dates = ev.sampled_dates(scores, ["model_version"], "signal_date", step, limit)
     picks = ev.best_per_date(scores.join(dates, ["model_version", "signal_date"], "left_semi"), ["model_version"])
     outcomes = stock_outcome_labels(spark, data_dir).select(
