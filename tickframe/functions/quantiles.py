@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 APPROX_ACCURACY = 10000
+# The exact path only needs a bracket that surely holds the wanted rank: a coarser
+# sketch is cheaper and leaves about 8 / BRACKET_ACCURACY of a group inside it.
+BRACKET_ACCURACY = 1000
 
 
 def approx_percentiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
@@ -29,7 +32,7 @@ def approx_percentiles(df: DataFrame, group_cols: list[str], value_col: str, pro
 
 
 def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
-                      accuracy: int = APPROX_ACCURACY) -> DataFrame:
+                      accuracy: int = BRACKET_ACCURACY) -> DataFrame:
     """``group_cols``, ``n`` and ``p0 .. pk``: exact interpolated percentiles of the non-null values.
 
     Groups are few (one per feature, say): their summary table is broadcast,
@@ -66,6 +69,8 @@ def _exact_percentiles(vals: DataFrame, group_cols: list[str], probs: list[float
         bounds[f"_lo{i}"] = lo
         bounds[f"_hi{i}"] = hi
     stats = stats.withColumns(bounds).drop("_q")
+    # One row per group: computed once here, then used by both passes below.
+    stats = vals.sparkSession.createDataFrame(stats.collect(), stats.schema)
 
     joined = vals.join(F.broadcast(stats), group_cols)
     below = joined.groupBy(*group_cols).agg(
