@@ -53,6 +53,8 @@ JOBS = {
     "ingest_quote_payloads": (bar_jobs.ingest_quote_payloads, ["payload_id", "position"]),
     "ingest_kline_payloads": (bar_jobs.ingest_kline_payloads, ["payload_id", "position"]),
     "keyword_summary": (commentary_jobs.keyword_summary, ["doc_id"]),
+    "tag_commentary": (commentary_jobs.tag_commentary, ["doc_id", "line_no"]),
+    "index_universe": (bar_jobs.index_universe, ["symbol"]),
 }
 
 
@@ -112,3 +114,12 @@ def test_job_matches_reference_sql(spark, small_dir, odd_dir, name, which):
 def test_every_statement_is_checked():
     helpers = {"daily_bars", "member_names", "benchmark_returns", "signal_scores", "index_closes"}
     assert set(reference_sql.available()) - helpers == set(JOBS)
+
+
+def test_index_universe_on_larger_tables(spark):
+    from conftest import data_root
+    data_dir = os.path.join(data_root(), "sf0.1")
+    got = bar_jobs.index_universe(spark, data_dir).toPandas()
+    want = duck(data_dir).execute(reference_sql.load("index_universe")).df()
+    assert len(got) > 0
+    assert_same(got, want, ["symbol"])
