@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.layers import layered
 from ..operators import indicators as ind
 from ..operators import momentum as mom
 from ..operators.benchmark import INDEXES, index_panel
@@ -18,10 +19,8 @@ from .inputs import benchmark_panel, output, prepared_bars, with_benchmark
 
 
 def _bars(spark, data_dir, *steps) -> DataFrame:
-    df = prepared_bars(spark, data_dir)
-    for step in steps:
-        df = step(df)
-    return df
+    """Prepared bars with the steps applied in dependency layers (one Window operator per depth)."""
+    return layered(prepared_bars(spark, data_dir), steps)
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
