@@ -21,6 +21,8 @@ from tickframe.llm.common import packed, uniform, unpacked
 from tickframe.session import materialize
 
 WEIGHTS = (5, 2, 1)
+#: Documents that may be added past the cut, to come closer to the target.
+FILLERS = 3
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5,
@@ -84,7 +86,7 @@ def mix_sources(docs: DataFrame, size: Column, key: str = "doc_id", source: str
     cuts = materialize(_cuts(narrow, sources), "mix-cuts")
 
     chosen = ranked.join(cuts.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    sampled = F.coalesce((F.col("rank") <= F.col("cut")) | (F.col("rank") == F.col("filler")), F.lit(False))
+    sampled = F.coalesce((F.col("rank") <= F.col("cut")) | F.array_contains("fillers", F.col("rank")), F.lit(False))
     copies = F.when(F.col("target") > 0, F.col("certain") + F.when(sampled & (F.col("budget") > 0), 1).otherwise(0)).otherwise(0)
     return chosen.select(*unpacked(docs.columns, {
         "size": F.col("size"), "source_size": F.col("source_size"), "target": F.col("target"),
@@ -92,10 +94,10 @@ def mix_sources(docs: DataFrame, size: Column, key: str = "doc_id", source: str
 
 
 def _cuts(narrow: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per source, the largest rank up to which the sizes fit the budget, and one more document to fill what is left.
+    """Per source, the largest rank up to which the sizes fit the budget, and a few more documents to fill what is left.
 
-    The filler is the document past the cut whose size comes nearest to the rest; it is null where
-    taking none comes nearer.
+    Each filler is the document past the cut whose size comes nearest to the rest, as long as taking
+    it comes nearer than taking none.
     """
     named = sources.withColumnRenamed("source", "_source")
     same = F.col("source").eqNullSafe(F.col("_source"))
@@ -119,12 +121,17 @@ def _cuts(narrow: DataFrame, sources: DataFrame) -> DataFrame:
         .agg(F.max(F.when(fits, F.col("rank"))).alias("in_band"), F.max(F.when(fits, F.col("through"))).alias("reached"))
         .select(F.col("source").alias("_source"), F.coalesce("in_band", "below").alias("cut"),
                 (F.col("budget") - F.coalesce("reached", "before")).alias("rest")), "mix-edges")
-    beyond = narrow.join(edge, same).filter(F.col("rank") > F.col("cut"))
+    filled = edge.withColumn("fillers", F.array().cast("array<double>"))
     off = F.abs(F.col("size") - F.col("rest"))
     nearest = off + F.col("rank") / 2  # among sizes equally near, the first in rank
-    fillers = (beyond.groupBy("source", "rest").agg(F.min_by("rank", nearest).alias("filler"), F.min_by(off, nearest).alias("off"))
-               .select(F.col("source").alias("_filled"), F.when(F.col("off") < F.col("rest"), F.col("filler")).alias("filler")))
+    for _ in range(FILLERS):
+        free = narrow.join(filled, same).filter((F.col("rank") > F.col("cut")) & ~F.array_contains("fillers", F.col("rank")))
+        best = (free.groupBy("source", "rest").agg(F.min_by("rank", nearest).alias("next"), F.min_by("size", nearest).alias("words"))
+                .filter(F.abs(F.col("words") - F.col("rest")) < F.col("rest")).select(F.col("source").alias("_filled"), "next", "words"))
+        filled = materialize(
+            filled.join(best, F.col("_source").eqNullSafe(F.col("_filled")), "left").select(
+                "_source", "cut", (F.col("rest") - F.coalesce("words", F.lit(0))).alias("rest"),
+                F.when(F.col("next").isNull(), F.col("fillers")).otherwise(F.array_append("fillers", F.col("next"))).alias("fillers")), "mix-edges")
     # A source without a crossing band is taken whole.
-    return (sources.join(edge, same, "left").drop("_source")
-            .join(fillers, F.col("source").eqNullSafe(F.col("_filled")), "left").drop("_filled")
+    return (sources.join(filled, same, "left").drop("_source", "rest")
             .withColumn("cut", F.coalesce("cut", F.lit(1.0))))
