@@ -40,7 +40,8 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     groups = near_duplicate_groups(docs.filter("doc_id is not null"), max_bits=2, shingle=3)
     first = materialize(groups.filter("doc_id = component_id").groupBy(F.col("doc_id").alias("_kept"))
                         .agg((F.count(F.lit(1)) > 1).alias("_repeated")), "kept-documents")
-    kept = (docs.select(packed(docs), F.col("doc_id").alias("id")).join(first, F.col("id") == F.col("_kept"), "left")
+    # The short side is hashed, so that the texts are moved but not sorted.
+    kept = (docs.select(packed(docs), F.col("doc_id").alias("id")).join(first.hint("shuffle_hash"), F.col("id") == F.col("_kept"), "left")
             .filter("id is null or _kept is not null"))
     if not first.filter("_repeated").isEmpty():
         once = kept.filter("_repeated").dropDuplicates(["id"])

@@ -141,7 +141,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     """Fit the model to labelled documents.
 
     At most about ``most`` labelled documents are used, chosen by a hash of the key;
-    their features are gathered on the Spark driver. Rows with a null key or label are
+    their keys are sent to all tasks and their features gathered on the Spark driver. Rows with a null key or label are
     not used. Without any labelled document every text scores 0.5.
     """
     known = labels.select(F.col(f"`{key}`").alias("id"), F.col(f"`{label}`").cast("double").alias("label")).dropna()
@@ -154,7 +154,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
             rows = [describe(t.as_py()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["label", "x"])
 
-    rows = texts.join(known, "id").select("label", "text").mapInArrow(features, "label double, x array<double>").toPandas()
+    rows = texts.join(F.broadcast(known), "id").select("label", "text").mapInArrow(features, "label double, x array<double>").toPandas()
     rows = rows.assign(x=rows["x"].map(tuple)).sort_values(["x", "label"])  # the same model whatever the order of the tasks
     return fit(np.array(rows["x"].tolist(), float).reshape(-1, len(FEATURES)), rows["label"].to_numpy())
 
