@@ -23,7 +23,7 @@ def quality_report(df: DataFrame, columns: list[str], large: float = LARGE) -> D
         aggs += [
             F.count_if(x.isNull() | F.isnan(x)).alias(f"{c}__missing"),
             F.count_if(is_inf(x)).alias(f"{c}__inf"),
-            F.count_if(F.abs(x) > large).alias(f"{c}__large"),
+            F.count_if(~F.isnan(x) & (F.abs(x) > large)).alias(f"{c}__large"),  # NaN compares as larger than any number
         ]
     summary = df.agg(*aggs)
     per_column = F.inline(F.array(*[

@@ -7,6 +7,8 @@ are left to Spark's size-checked broadcast decision (and AQE), never forced.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,3 +82,39 @@ def latest_rows(df: DataFrame, n: int, key: str = "symbol", order: str = "trade_
     """The last ``n`` rows of each key; ``recent_pos`` 1 is the newest."""
     w = Window.partitionBy(key).orderBy(F.col(order).desc())
     return df.withColumn(pos_col, F.row_number().over(w)).where(F.col(pos_col) <= n)
+
+
+def membership_days(members: DataFrame, days: DataFrame) -> DataFrame:
+    """``(index_code, trade_date, symbol)`` for every trading day of every stay; the exit date is no longer part of it."""
+    last = days.agg(F.max("trade_date")).first()[0]
+    until = F.least(F.date_sub("out_date", 1), F.lit(last).cast("date"))  # LEAST ignores a null exit date
+    stays = members.select("index_code", trim_unicode("symbol").alias("symbol"), "in_date", until.alias("until")).where("in_date <= until").distinct()
+    dates = stays.select("index_code", "symbol", F.explode(F.sequence("in_date", "until")).alias("trade_date")).distinct()
+    return dates.join(days, "trade_date", "left_semi").select("index_code", "trade_date", "symbol")
+
+
+def missing_spans(bars: DataFrame, days: DataFrame) -> DataFrame:
+    """Per symbol and bar, the trading days before the symbol's next bar (or the calendar's end), if there are any.
+
+    Trading days are numbered once, for every calendar day up to the last; bars then look up numbers, not days.
+    """
+    first, last = days.agg(F.min("trade_date"), F.max("trade_date")).first()
+    if first is None:
+        first = last = dt.date(1970, 1, 1)
+    calendar = days.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    # One row per calendar day: bounded by the calendar, not by the bars.
+    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    calendar = calendar.join(days, F.col("day") == F.col("trade_date"), "left").select(
+        "day", F.count("trade_date").over(upto).alias("n"), F.col("trade_date").isNotNull().cast("int").alias("open"))
+    dated = F.broadcast(calendar.where("open = 1").select(F.col("day").alias("first_missing"), F.col("n").alias("_first")))
+    until = F.broadcast(dated.toDF("last_missing", "_last"))
+    total = days.count()
+    number = lambda date, found: F.when(F.col(date) < F.lit(first), 0).otherwise(F.coalesce(found, F.lit(total)))
+    after = F.broadcast(calendar.select(F.col("day").alias("last_bar"), F.col("n").alias("_n")))
+    before = F.broadcast(calendar.select(F.col("day").alias("next_bar"), (F.col("n") - F.col("open")).alias("_m")))
+    pairs = bars.select("symbol", F.col("trade_date").alias("last_bar"),
+                        F.lead("trade_date").over(Window.partitionBy("symbol").orderBy("trade_date")).alias("next_bar"))
+    spans = (pairs.join(after, "last_bar", "left").join(before, "next_bar", "left")
+             .withColumn("_first", number("last_bar", F.col("_n")) + 1).withColumn("_last", number("next_bar", F.col("_m"))))
+    return (spans.where("_last >= _first").join(dated, "_first").join(until, "_last")
+            .select("symbol", "last_bar", "first_missing", "last_missing", (F.col("_last") - F.col("_first") + 1).cast("bigint").alias("n_missing"), "next_bar"))

@@ -57,40 +57,42 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- payloads -----------------------------------------------------------------
-def ingest_quote_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars parsed from the primary feed's responses."""
     return pay.parse_quote_payloads(tables.quote_payloads(spark, data_dir)).select(*pay.BAR_ROW_COLUMNS)
 
 
-def ingest_kline_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def kline_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars parsed from the fallback feed's responses."""
     return pay.parse_kline_payloads(tables.kline_payloads(spark, data_dir)).select(*pay.BAR_ROW_COLUMNS)
 
 
-def quote_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = tables.quote_payloads(spark, data_dir)
-    return pay.quote_quarantine(raw, pay.parse_quote_payloads(raw))
+def ingest_quote_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the primary feed's bars (``bars``) and the payloads without any (``quarantine``); return the bars."""
+    return _ingest(quote_bars(spark, data_dir), tables.quote_payloads(spark, data_dir), pay.quote_quarantine,
+                   out_dir or run_dir(spark, "quote_ingest"))
 
 
-def kline_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = tables.kline_payloads(spark, data_dir)
-    return pay.kline_quarantine(raw, pay.parse_kline_payloads(raw))
+def ingest_kline_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the fallback feed's bars (``bars``) and the payloads without any (``quarantine``); return the bars."""
+    return _ingest(kline_bars(spark, data_dir), tables.kline_payloads(spark, data_dir), pay.kline_quarantine,
+                   out_dir or run_dir(spark, "kline_ingest"))
 
 
-def write_ingested_payloads(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write parsed bars of both feeds and their quarantine tables under ``out_dir``."""
-    out = out_dir.rstrip("/")
-    ingest_quote_payloads(spark, data_dir).write.mode("overwrite").parquet(f"{out}/quote_bars")
-    quote_payload_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out}/quote_quarantine")
-    ingest_kline_payloads(spark, data_dir).write.mode("overwrite").parquet(f"{out}/kline_bars")
-    kline_payload_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out}/kline_quarantine")
+def _ingest(bars: DataFrame, payloads: DataFrame, quarantine, out_dir: str) -> DataFrame:
+    bars.write.parquet(f"{out_dir}/bars")
+    stored = bars.sparkSession.read.parquet(f"{out_dir}/bars")
+    quarantine(payloads, stored).write.parquet(f"{out_dir}/quarantine")
+    return stored
 
 
-def merge_fetch_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pay.merge_sources(ingest_quote_payloads(spark, data_dir), ingest_kline_payloads(spark, data_dir))
-
-
-def fetch_source_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed chosen for each fetch run and symbol."""
-    return pay.chosen_sources(merge_fetch_sources(spark, data_dir))
+def merge_fetch_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the chosen bars (``bars``) and each run's choice of feed per symbol (``choices``); return the bars."""
+    out_dir = out_dir or run_dir(spark, "merged_fetches")
+    pay.merge_sources(quote_bars(spark, data_dir), kline_bars(spark, data_dir)).write.parquet(f"{out_dir}/bars")
+    merged = spark.read.parquet(f"{out_dir}/bars")
+    pay.chosen_sources(merged).write.parquet(f"{out_dir}/choices")
+    return merged
 
 
 # ---- symbols and membership ---------------------------------------------------
@@ -129,3 +131,17 @@ def latest_trading_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def min_history_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return uni.history_lengths(daily_bars_view(spark, data_dir))
+
+
+def universe_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every index's members on each trading day, by their entry and exit dates."""
+    return uni.membership_days(tables.index_members(spark, data_dir), _trading_days(spark, data_dir))
+
+
+def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of trading days after each bar for which its symbol has no bar."""
+    return uni.missing_spans(daily_bars_view(spark, data_dir).select("symbol", "trade_date"), _trading_days(spark, data_dir))
+
+
+def _trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.index_bars(spark, data_dir).select("trade_date").distinct()

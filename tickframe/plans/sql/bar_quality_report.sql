@@ -10,7 +10,7 @@ WITH cells AS (
            COUNT(*) AS n_rows,
            COUNT(*) FILTER (WHERE x IS NULL OR isnan(x)) AS n_missing,
            COUNT(*) FILTER (WHERE isinf(x)) AS n_inf,
-           COUNT(*) FILTER (WHERE abs(x) > 1e6) AS n_large
+           COUNT(*) FILTER (WHERE abs(x) > 1e6 AND NOT isnan(x)) AS n_large
     FROM cells GROUP BY column_name
 )
 SELECT column_name, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_missing AS BIGINT) AS n_missing,
