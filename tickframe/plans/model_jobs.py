@@ -9,6 +9,7 @@ Fits are distributed by MLlib; the driver only loops over folds and indexes.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ from .outcome_jobs import benchmark_returns, index_direction_labels
 
 EARLY_STOP_SHARE = 0.1
 TOP_PICKS = 30
+FOLD_METRICS = {"n_train": "bigint", "n_valid": "bigint", "train_accuracy": "double", "valid_accuracy": "double",
+                "train_auc": "double", "valid_auc": "double", "excess_return": "double", "win_rate": "double"}
 
 
 def labelled_panel(spark: SparkSession, data_dir: str, h: int = lab.HORIZON) -> DataFrame:
@@ -162,11 +165,12 @@ def fold_statistics(train: DataFrame, features: list[str]) -> tuple[dict, dict]:
 
 
 def cross_validate(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
-                   n_folds: int = prep.N_FOLDS, predictions_dir: str | None = None) -> DataFrame:
+                   n_folds: int = prep.N_FOLDS, predictions_dir: str | None = None, parallelism: int = 4) -> DataFrame:
     """Per-fold metrics of walk-forward validation; out-of-fold scores are written alongside.
 
     Each fold's statistics, weights and model are fitted on its training rows
-    only, and no training row's outcome horizon reaches its validation dates.
+    only, and no training row's outcome horizon reaches its validation dates. There is
+    one row per fold; a fold without training rows has null metrics.
     """
     panel = training_rows(stored_panel(spark, data_dir))
     folds = materialize(prep.walk_forward_folds(panel.select("symbol", "trade_date", "horizon_date"), n_folds),
@@ -176,35 +180,37 @@ def cross_validate(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_
     medians, params = fold_statistics(train_all, STOCK_FEATURES)
     predictions_dir = predictions_dir or run_dir(spark, "oof_predictions")
     keep = ["symbol", "trade_date", "label", "fwd_ret", "benchmark_ret"]
-    results = []
-    for k in sorted(medians):
-        train = prep.robust_scale(prep.sanitize(train_all.where(F.col("fold") == k), medians[k]), params[k])
-        valid = members.where((F.col("fold") == k) & (F.col("role") == "valid"))
-        valid = prep.robust_scale(prep.sanitize(valid, medians[k]), params[k])
-        train = _early_stop_marks(prep.recency_weights(train))
+    scores_dir = run_dir(spark, "fold_scores")
+
+    def run_fold(k: int) -> str:
+        prepared = lambda rows: prep.robust_scale(prep.sanitize(rows, medians[k]), params[k])
+        # Boosting reads its rows once per level of every tree, so they are stored ready to fit.
+        train = materialize(_early_stop_marks(prep.recency_weights(prepared(train_all.where(F.col("fold") == k))))
+                            .select(*keep, F.lit("train").alias("role"), *STOCK_FEATURES, "weight", "is_stop"), "fold_train")
         model = mdl.fit(train, STOCK_FEATURES, "stock", trees, weight_col="weight", validation_col="is_stop")
-        scored = (mdl.score(model, train).select(*keep, "score").withColumn("role", F.lit("train"))
-                  .unionByName(mdl.score(model, valid).select(*keep, "score").withColumn("role", F.lit("valid"))))
-        scored = scored.persist()
-        try:
-            out_of_fold = scored.where(F.col("role") == "valid")
-            if out_of_fold.limit(1).count() == 0:
-                continue
-            out_of_fold.select(F.lit(k).alias("fold"), "symbol", "trade_date", "score").write.mode("append").parquet(
-                predictions_dir)
-            by_role = {r["role"]: r for r in ev.classification_metrics(scored, ["role"]).collect()}
-            backtest_rows = out_of_fold.withColumnRenamed("trade_date", "signal_date").withColumn("fold", F.lit(k))
-            picked = ev.top_fraction(backtest_rows, ["fold"], 0.1)
-            bt = ev.backtest_metrics(picked, backtest_rows, ["fold"]).first()
-        finally:
-            scored.unpersist()
-        results.append((k, int(by_role["train"]["n_rows"]), int(by_role["valid"]["n_rows"]),
-                        by_role["train"]["accuracy"], by_role["valid"]["accuracy"],
-                        by_role["train"]["auc"], by_role["valid"]["auc"],
-                        float(bt["excess_return"]), float(bt["win_rate"])))
-    schema = ("fold int, n_train bigint, n_valid bigint, train_accuracy double, valid_accuracy double, "
-              "train_auc double, valid_auc double, excess_return double, win_rate double")
-    return spark.createDataFrame(results, schema)
+        valid = prepared(members.where((F.col("fold") == k) & (F.col("role") == "valid")))
+        rows = train.drop("weight", "is_stop").unionByName(valid.select(*keep, "role", *STOCK_FEATURES))
+        mdl.score(model, rows).select(F.lit(k).alias("fold"), "role", *keep, "score").write.parquet(f"{scores_dir}/{k}")
+        return f"{scores_dir}/{k}"
+
+    # The driver only plans and waits here, so several folds can share the cluster.
+    with ThreadPoolExecutor(parallelism) as pool:
+        written = list(pool.map(run_fold, sorted(medians)))
+    wanted = spark.range(n_folds).select(F.col("id").cast("int").alias("fold"))
+    if not medians:
+        return wanted.select("fold", *[F.lit(None).cast(t).alias(c) for c, t in FOLD_METRICS.items()])
+    scored = spark.read.parquet(*written)
+    out_of_fold = scored.where(F.col("role") == "valid")
+    out_of_fold.select("fold", "symbol", "trade_date", "score").write.mode("append").parquet(predictions_dir)
+
+    metrics = ev.classification_metrics(scored, ["fold", "role"])
+    by_role = metrics.groupBy("fold").agg(*[
+        F.max(F.when(F.col("role") == role, F.col(source))).alias(name)
+        for role in ("train", "valid") for source, name in (("n_rows", f"n_{role}"), ("accuracy", f"{role}_accuracy"), ("auc", f"{role}_auc"))])
+    signals = out_of_fold.withColumnRenamed("trade_date", "signal_date")
+    backtest = ev.backtest_metrics(ev.top_fraction(signals, ["fold"], 0.1), signals, ["fold"])
+    return (wanted.join(by_role, "fold", "left").join(backtest.select("fold", "excess_return", "win_rate"), "fold", "left")
+            .select("fold", *[F.col(c).cast(t).alias(c) for c, t in FOLD_METRICS.items()]))
 
 
 def cross_validate_stock_model(spark: SparkSession, data_dir: str) -> DataFrame:
