@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "tickframe",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE and no web UI."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE and no web UI.
+
+    ``shuffle_partitions`` is left to Spark's configuration unless given.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -21,6 +24,8 @@ def build_session(master: str = "local[*]", app: str = "tickframe",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -30,8 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     """Root of the cluster-shared folder for tables, models and checkpoints.
 
     It is ``spark.checkpoint.dir`` when the session names one, otherwise the
-    checkpoint folder set on the context, otherwise the SQL warehouse folder,
-    which on a cluster also lives on shared storage.
+    checkpoint folder set on the context. Only a local session may do without:
+    it uses its warehouse folder. Elsewhere a folder on one machine would lose data.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -39,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tickframe"
 
 
@@ -47,12 +54,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared folder if nothing is set."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
-
-
 def materialize(df, name: str):
     """Write ``df`` to a fresh folder under the shared root and read it back.
 
