@@ -46,3 +46,16 @@ def test_saved_model_scores_identically(spark, planted):
     a = mdl.score(model, prep.sanitize(probe, medians)).select("t", "score").orderBy("t").collect()
     b = mdl.score(loaded, prep.sanitize(probe, loaded_medians)).select("t", "score").orderBy("t").collect()
     assert a == b
+
+
+def test_forecast_has_a_row_for_an_index_without_history(spark, tmp_path):
+    import datetime as dt
+
+    from tickframe.plans.model_jobs import forecast_index
+
+    rows = [("000300", dt.date(2024, 1, d), 1.0, 1.0, 1.0, 1.0, 5.0) for d in (2, 3, 4)] + [("000905", dt.date(2024, 1, 2), *[None] * 5)]
+    schema = "index_code string, trade_date date, open double, high double, low double, close double, volume double"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/index_bars.parquet")
+    got = {r.index_code: r for r in forecast_index(spark, str(tmp_path)).collect()}
+    assert set(got) == {"000300", "000905"} and got["000905"].latest_date is None
+    assert got["000300"].latest_date == dt.date(2024, 1, 4) and got["000300"].prob_up is None

@@ -219,7 +219,10 @@ def cross_validate_stock_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_index(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
                    lookback_days: int = 1000, gap_days: int = 30) -> DataFrame:
-    """Per index: probability of a rise over the next five rows, from a model fitted on its own history."""
+    """Per index: probability of a rise over the next five rows, from a model fitted on its own history.
+
+    An index without enough history has a row with null results.
+    """
     features = materialize(index_feature_panel(spark, data_dir), "index_features")
     labels = index_direction_labels(spark, data_dir).select("index_code", "trade_date", "label")
     labelled = features.join(labels, ["index_code", "trade_date"])
@@ -228,10 +231,12 @@ def forecast_index(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_
     for row in ends:
         code, end = row["index_code"], row["latest_date"]
         if end is None:
+            results.append((code, None, None, None, None))
             continue
         start, stop = end - dt.timedelta(days=lookback_days), end - dt.timedelta(days=gap_days)
         rows = labelled.where((F.col("index_code") == code) & F.col("trade_date").between(start, stop))
         if rows.limit(1).count() == 0:
+            results.append((code, end, None, None, None))
             continue
         medians = prep.medians_dict(prep.feature_medians(rows, INDEX_FEATURES))
         split = prep.stratified_split(prep.sanitize(rows, medians), ["index_code", "trade_date"])
@@ -240,9 +245,7 @@ def forecast_index(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_
         acc = test.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
         latest = features.where((F.col("index_code") == code) & (F.col("trade_date") == end))
         prob = mdl.score(model, prep.sanitize(latest, medians)).select("score").first()
-        if prob is None:
-            continue
-        p = float(prob["score"])
-        results.append((code, end, p, "up" if p > 0.5 else "down", acc))
+        p = None if prob is None else float(prob["score"])
+        results.append((code, end, p, p if p is None else "up" if p > 0.5 else "down", acc))
     schema = "index_code string, latest_date date, prob_up double, direction string, test_accuracy double"
     return spark.createDataFrame(results, schema)
