@@ -14,35 +14,57 @@ from ..operators.quality import quality_report
 from ..session import run_dir
 from ..sources import payloads as pay
 from ..sources import tables
-from ..sources.daily_bars import (DAILY_BAR_COLUMNS, bar_symbols, bars_from_state, clean_bars, merge_states,
+from ..sources.daily_bars import (DAILY_BAR_COLUMNS, STATE_SCHEMA, bar_symbols, bars_from_state, clean_bars, merge_states,
                                   normalized_deliveries, reduce_deliveries)
-from ..sources.versioned import VersionedTable, input_batch_id, upsert
+from ..sources.versioned import FILE_PATH, VersionedTable, source_files
 
 
 # ---- daily bars ---------------------------------------------------------------
-def upsert_daily_bars(feed: DataFrame, table: VersionedTable, batch_id: str) -> bool:
-    """Merge a batch of feed rows into the stored daily-bar state; a batch already merged is skipped."""
-    batch = reduce_deliveries(normalized_deliveries(feed))
-    return upsert(table, batch, batch_id, lambda current, new: merge_states(current, new))
+def upsert_daily_bars(feed: DataFrame, table: VersionedTable, arrived: list[str] | None = None) -> bool:
+    """Merge the files of ``feed`` that the table lacks into it; False if there are none.
+
+    ``arrived`` limits the merge to files with these paths. Only the years with new
+    deliveries are rewritten. A file that was replaced since it was merged makes the
+    table start again from the whole feed, because its old deliveries cannot be taken
+    out; that is refused if other merged files have left the feed.
+    """
+    merged = table.merged_files()
+    files = source_files(feed if arrived is None else feed.where(F.col(FILE_PATH).isin(arrived)))
+    restart = any(path in merged and merged[path] != seen for path, seen in files.items())
+    if restart:
+        files = source_files(feed)
+        if gone := merged.keys() - files.keys():
+            raise ValueError(f"a merged file was replaced, but {len(gone)} others are no longer in the feed, such as {min(gone)}")
+        rows = feed
+    else:
+        files = {path: seen for path, seen in files.items() if path not in merged}
+        rows = feed.where(F.col(FILE_PATH).isin(list(files)))
+    if not files:
+        return False
+    year = F.year("trade_date")
+    changed = {str(r[0]) for r in rows.where("trade_date is not null").select(year).distinct().collect()}
+    state = reduce_deliveries(normalized_deliveries(rows))
+    stored = None if restart else table.read(changed)
+    table.commit(state if stored is None else merge_states(stored, state), year, changed, files, restart)
+    return True
 
 
 def read_daily_bars(table: VersionedTable) -> DataFrame:
+    """The bars of a stored table; none if it is empty or new."""
     state = table.read()
     if state is None:
-        raise ValueError(f"no committed daily bars under {table.path}")
+        state = table.spark.createDataFrame([], STATE_SCHEMA)
     return bars_from_state(state).select(*DAILY_BAR_COLUMNS)
 
 
 def clean_daily_bars(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """One authoritative bar per (symbol, trade_date), kept as an upserted table.
 
-    The feed's files form one batch, identified by their names, so rerunning
-    after a stop merges nothing twice. ``table_dir`` defaults to a fresh folder
-    under the session's shared folder.
+    Each file of the feed is merged once, so later runs on the same ``table_dir`` add
+    only new deliveries. It defaults to a fresh folder under the session's shared folder.
     """
-    feed = tables.bar_feed(spark, data_dir)
     table = VersionedTable(spark, table_dir or run_dir(spark, "daily_bars"))
-    upsert_daily_bars(feed, table, input_batch_id(feed))
+    upsert_daily_bars(tables.bar_feed(spark, data_dir), table)
     return read_daily_bars(table)
 
 

@@ -26,6 +26,9 @@ from .tables import BAR_VALUE_COLUMNS
 # Tie order for deliveries of the same bar: latest arrival, then these values, greatest first.
 TIE_ORDER = ["received_at", "close", "volume", "open", "high", "low", "amount"]
 DAILY_BAR_COLUMNS = ["symbol", "trade_date", *BAR_VALUE_COLUMNS, "source", "received_at", "n_deliveries"]
+_BEST = f"struct<received_at: timestamp, {', '.join(f'{c}: double' for c in TIE_ORDER[1:])}, source: string>"
+#: What :func:`reduce_deliveries` returns.
+STATE_SCHEMA = f"symbol string, trade_date date, n_deliveries bigint, best_primary {_BEST}, best_fallback {_BEST}"
 
 
 def normalized_deliveries(feed: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ uses, so the table after the last batch equals the batch result over the same
 rows. Deliveries can arrive any time after their trading day: the state lives
 in the table, not in a watermarked operator, so nothing is dropped as late.
 
-Progress is checkpointed by Structured Streaming, and every commit records its
-micro-batch id. A batch that is replayed after a stop is recognised and
-skipped, so restarts neither lose nor duplicate deliveries.
+The stream finds the files that arrived; the merge reads them and records them in
+the table. A file that is seen again, after a stop or with a new checkpoint, is
+recognised there, so restarts neither lose nor duplicate deliveries.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..plans.bar_jobs import read_daily_bars, upsert_daily_bars
 from ..session import run_dir
 from ..sources import tables
-from ..sources.versioned import VersionedTable
+from ..sources.versioned import FILE_PATH, VersionedTable
 
 
 def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
@@ -32,19 +32,23 @@ def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
 
 
 def start_daily_bars_stream(spark: SparkSession, feed_path: str, table: VersionedTable, checkpoint: str,
-                            files_per_trigger: int = 1, available_now: bool = True):
-    """Start the stream from ``feed_path`` into ``table``; returns the running query."""
+                            files_per_trigger: int = 1000, available_now: bool = True):
+    """Start the stream from ``feed_path`` into ``table``; returns the running query.
+
+    Each commit rewrites the years that it touches, so a trigger takes many files.
+    """
     schema = spark.read.parquet(feed_path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     folder, name = _stream_location(spark, feed_path)
     if name:
         reader = reader.option("pathGlobFilter", name)
-    feed = reader.parquet(folder).select("symbol", "trade_date", *tables.BAR_VALUE_COLUMNS, "source", "received_at")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_daily_bars(batch, table, f"stream-batch-{batch_id}")
+        arrived = [r[0] for r in batch.distinct().collect()]
+        upsert_daily_bars(spark.read.schema(schema).parquet(feed_path), table, arrived)
 
-    writer = feed.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    writer = reader.parquet(folder).select(FILE_PATH).writeStream.foreachBatch(merge_batch)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
