@@ -31,7 +31,9 @@ def test_planted_signal_is_found(spark, planted):
     assert acc > 0.9
     lo, hi = scored.agg(F.min("score"), F.max("score")).first()
     assert 0.0 <= lo <= hi <= 1.0
-    splits = {r["feature"]: r["splits"] for r in mdl.split_counts(model, FEATURES, tempfile.mkdtemp()).collect()}
+    path = tempfile.mkdtemp(prefix="model-")
+    mdl.save(model, {}, path)
+    splits = {r["feature"]: r["splits"] for r in mdl.split_counts(FEATURES, path).collect()}
     assert splits["signal"] == max(splits.values()) and all(v > 0 for v in splits.values())
 
 
@@ -48,6 +50,29 @@ def test_saved_model_scores_identically(spark, planted):
     assert a == b
 
 
+def test_saved_model_serves_the_stock_jobs(spark, tiny_dir, tmp_path, monkeypatch):
+    from tickframe.plans import bar_jobs, model_jobs
+
+    path = str(tmp_path / "model")
+    splits = {r.feature: r.splits for r in model_jobs.train_stock_model(spark, tiny_dir, 3, path).collect()}
+    monkeypatch.setattr(mdl, "fit", None)  # from here on only the saved model may be used
+    shares = model_jobs.importance_share(spark, tiny_dir, model_dir=path).collect()
+    assert {r.feature: r.splits for r in shares}.items() <= splits.items()
+    assert sum(r.share or 0 for r in shares) == pytest.approx(1 if len(splits) >= 10 else 0)
+
+    ranks = sorted(model_jobs.rank_stocks(spark, tiny_dir, model_dir=path).collect(), key=lambda r: r["rank"])
+    history = bar_jobs.min_history_symbols(spark, tiny_dir).where("eligible = 1").collect()
+    assert {r.symbol for r in ranks} == {r.symbol for r in history}
+    assert [r["rank"] for r in ranks] == list(range(1, len(ranks) + 1))
+    assert ranks == sorted(ranks, key=lambda r: (-r.weighted_score, r.symbol))
+    for r in ranks:
+        assert r.weighted_score == pytest.approx(0.1 * r.d1_score + 0.2 * r.d2_score + 0.7 * r.d3_score)
+
+    picks = model_jobs.explain_picks(spark, tiny_dir, top=2, model_dir=path).collect()
+    assert {(r.symbol, r["rank"]) for r in picks} == {(r.symbol, r["rank"]) for r in ranks[:2]}
+    assert len(picks) == 2 * len(splits) and all(splits[r.feature] == r.splits for r in picks)
+
+
 def test_forecast_has_a_row_for_an_index_without_history(spark, tmp_path):
     import datetime as dt
 

@@ -315,3 +315,13 @@ def test_layers_group_by_dependency_depth(spark):
     assert windows(out) - windows(df) <= 2
     with pytest.raises(ValueError):
         Layers().withColumn("a", F.lit(1)).withColumn("a", F.lit(2))
+
+
+def test_scan_finds_symbols_in_any_spelling(spark, odd_dir):
+    from tickframe.functions.text import normalize_symbol
+    from tickframe.sources.tables import bar_feed, scan_bars
+
+    raw = bar_feed(spark, odd_dir).withColumn("plain", normalize_symbol("symbol"))
+    symbol = raw.where("symbol <> plain").first().plain
+    want = raw.where((F.col("plain") == symbol) & F.col("trade_date").between("2023-01-01", "2023-12-31")).count()
+    assert scan_bars(spark, odd_dir, [symbol], "2023-01-01", "2023-12-31").count() == want > 0

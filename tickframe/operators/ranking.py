@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.ordinal import score_bucket, with_positions
+
 # Oldest-to-newest weights by how many recent scores a symbol has.
 RECENCY_WEIGHTS = {3: (0.1, 0.2, 0.7), 2: (0.2, 0.8), 1: (1.0,)}
 HISTORY = 3
@@ -58,7 +60,14 @@ def rank_within(df: DataFrame, run: list[str], score: str = "weighted_score", ra
     return df.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
-def latest_run(rankings: DataFrame, by: list[str], run_date: str = "run_date") -> DataFrame:
+def rank_all(df: DataFrame, score: str = "weighted_score", rank_col: str = "rank") -> DataFrame:
+    """Rank all rows together, best first, ties to the smaller symbol; no task sorts them all."""
+    order = [F.col(score).desc(), F.col("symbol")]
+    placed = with_positions(df, [], score_bucket(score, descending=True), order, rank_col, None)
+    return placed.withColumn(rank_col, (F.col(rank_col) + 1).cast("int"))
+
+
+def latest_run(rows: DataFrame, by: list[str], run_date: str = "run_date") -> DataFrame:
     """Rows of each group's newest run."""
-    newest = rankings.groupBy(*by).agg(F.max(run_date).alias(run_date))
-    return rankings.join(newest, [*by, run_date], "left_semi")
+    newest = rows.groupBy(*by).agg(F.max(run_date).alias(run_date))
+    return rows.join(newest, [*by, run_date], "left_semi")

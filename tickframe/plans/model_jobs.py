@@ -29,7 +29,6 @@ from ..session import materialize, run_dir
 from ..sources import tables
 from .bar_jobs import attach_member_names
 from .features import INDEX_FEATURES, STOCK_FEATURES, index_feature_panel, stock_panel
-from .inputs import daily_bars
 from .outcome_jobs import benchmark_returns, index_direction_labels
 
 EARLY_STOP_SHARE = 0.1
@@ -64,58 +63,66 @@ def training_rows(panel: DataFrame) -> DataFrame:
     return panel.where(F.col("label").isNotNull())
 
 
-def fit_final_model(spark: SparkSession, panel: DataFrame, trees: int = mdl.DEFAULT_TREES,
-                    model_dir: str | None = None):
-    """Fit the final stock model on every labelled row; returns ``(model, medians, model_dir)``."""
+def fit_final_model(panel: DataFrame, trees: int, model_dir: str) -> None:
+    """Fit the final stock model on every labelled row and save it with its medians."""
     train = training_rows(panel)
     medians = prep.medians_dict(prep.feature_medians(train, STOCK_FEATURES))
-    model = mdl.fit(prep.sanitize(train, medians), STOCK_FEATURES, "stock", trees)
-    model_dir = model_dir or run_dir(spark, "stock_model")
-    mdl.save(model, medians, model_dir)
-    return model, medians, model_dir
-
+    mdl.save(mdl.fit(prep.sanitize(train, medians), STOCK_FEATURES, "stock", trees), medians, model_dir)
 
-def train_stock_model(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES) -> DataFrame:
-    """Split-count importance of the final stock model (saved with its medians)."""
-    model, _, model_dir = fit_final_model(spark, stored_panel(spark, data_dir), trees)
-    return mdl.split_counts(model, STOCK_FEATURES, f"{model_dir}/trees")
 
+def train_stock_model(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
+                      model_dir: str | None = None) -> DataFrame:
+    """Fit the final stock model, save it under ``model_dir`` and return its split-count importance.
 
-def importance_share(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES) -> DataFrame:
-    return rep.importance_share(train_stock_model(spark, data_dir, trees))
+    The jobs below take the same folder as ``model_dir`` to use the saved model; without one they fit their own.
+    """
+    model_dir = model_dir or run_dir(spark, "stock_model")
+    fit_final_model(stored_panel(spark, data_dir), trees, model_dir)
+    return mdl.split_counts(STOCK_FEATURES, model_dir)
 
 
-def _recent_scores(spark: SparkSession, data_dir: str, panel: DataFrame, model, medians) -> DataFrame:
-    """Each eligible symbol's newest three bars scored by the model."""
-    panel = panel.select("symbol", "trade_date", *STOCK_FEATURES)
-    eligible = uni.history_lengths(daily_bars(spark, data_dir)).where(F.col("eligible") == 1)
-    recent = uni.latest_rows(panel.join(eligible.select("symbol"), "symbol", "left_semi"), rk.HISTORY)
-    return mdl.score(model, prep.sanitize(recent, medians))
+def importance_share(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
+                     model_dir: str | None = None) -> DataFrame:
+    """The 20 features with the most splits, and the shares of the first ten."""
+    splits = mdl.split_counts(STOCK_FEATURES, model_dir) if model_dir else train_stock_model(spark, data_dir, trees)
+    return rep.importance_share(splits)
 
 
-def ranked_stocks(spark: SparkSession, data_dir: str, panel: DataFrame, model, medians) -> DataFrame:
-    scored = _recent_scores(spark, data_dir, panel, model, medians)
+def _panel_and_model(spark: SparkSession, data_dir: str, trees: int, model_dir: str | None) -> tuple[DataFrame, str]:
+    panel = stored_panel(spark, data_dir)
+    if model_dir is None:
+        model_dir = run_dir(spark, "stock_model")
+        fit_final_model(panel, trees, model_dir)
+    return panel, model_dir
+
+
+def ranked_stocks(spark: SparkSession, data_dir: str, panel: DataFrame, model_dir: str) -> DataFrame:
+    """Symbols with enough history, ranked by the model's scores of their newest three bars."""
+    model, medians = mdl.load(model_dir)
+    eligible = uni.history_lengths(panel).where(F.col("eligible") == 1)
+    rows = panel.select("symbol", "trade_date", *STOCK_FEATURES).join(eligible.select("symbol"), "symbol", "left_semi")
+    scored = mdl.score(model, prep.sanitize(uni.latest_rows(rows, rk.HISTORY), medians))
     blended = rk.weighted_recent(scored.select("symbol", "trade_date", "score"), ["symbol"], "trade_date")
     named = blended.join(attach_member_names(spark, data_dir), "symbol", "left").withColumn(
         "name", F.coalesce("name", F.lit(uni.UNKNOWN_NAME)))
-    return rk.rank_within(named, []).select(
+    # Stored, because ranking counts the rows before it places them.
+    return rk.rank_all(materialize(named, "stock_scores")).select(
         "symbol", "name", "weighted_score", "d1_score", "d1_date", "d2_score", "d2_date", "d3_score", "d3_date",
         "rank")
 
 
-def rank_stocks(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES) -> DataFrame:
-    panel = stored_panel(spark, data_dir)
-    model, medians, _ = fit_final_model(spark, panel, trees)
-    return ranked_stocks(spark, data_dir, panel, model, medians)
+def rank_stocks(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
+                model_dir: str | None = None) -> DataFrame:
+    """Rank today's symbols by the final model, or by the one saved under ``model_dir``."""
+    return ranked_stocks(spark, data_dir, *_panel_and_model(spark, data_dir, trees, model_dir))
 
 
 def explain_picks(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
-                  top: int = TOP_PICKS) -> DataFrame:
+                  top: int = TOP_PICKS, model_dir: str | None = None) -> DataFrame:
     """Each top pick's newest feature values, listed in the model's split-count order."""
-    panel = stored_panel(spark, data_dir)
-    model, medians, model_dir = fit_final_model(spark, panel, trees)
-    picks = ranked_stocks(spark, data_dir, panel, model, medians).where(F.col("rank") <= top).select("symbol", "rank")
-    importance = mdl.split_counts(model, STOCK_FEATURES, f"{model_dir}/trees")
+    panel, model_dir = _panel_and_model(spark, data_dir, trees, model_dir)
+    picks = ranked_stocks(spark, data_dir, panel, model_dir).where(F.col("rank") <= top).select("symbol", "rank")
+    importance = mdl.split_counts(STOCK_FEATURES, model_dir)
     # One row per model feature.
     importance = importance.withColumn("importance_rank", F.row_number().over(
         Window.orderBy(F.col("splits").desc(), "feature")))

@@ -30,9 +30,15 @@ def logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.withColumn("symbol", trim_unicode("symbol"))
 
 
-def run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One score per (model_version, run_date, symbol, signal_date): the latest emission."""
-    return rk.latest_emissions(logged_scores(spark, data_dir), [*RUN, "symbol", "signal_date"])
+def run_scores(spark: SparkSession, data_dir: str, newest: bool = False) -> DataFrame:
+    """One score per (model_version, run_date, symbol, signal_date): the latest emission.
+
+    With ``newest`` only of each version's newest run that has scores.
+    """
+    log = logged_scores(spark, data_dir)
+    if newest:
+        log = rk.latest_run(log, ["model_version"])
+    return rk.latest_emissions(log, [*RUN, "symbol", "signal_date"])
 
 
 def signal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +47,12 @@ def signal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    blended = rk.weighted_recent(run_scores(spark, data_dir), [*RUN, "symbol"])
+    """Every run's symbols ranked by their recency-weighted score."""
+    return _ranked(spark, data_dir, run_scores(spark, data_dir))
+
+
+def _ranked(spark: SparkSession, data_dir: str, scores: DataFrame) -> DataFrame:
+    blended = rk.weighted_recent(scores, [*RUN, "symbol"])
     names = attach_member_names(spark, data_dir)
     named = blended.join(names, "symbol", "left").withColumn(
         "name", F.coalesce("name", F.lit("unknown")))
@@ -49,12 +60,12 @@ def run_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_k_picks(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
-    latest = rk.latest_run(run_rankings(spark, data_dir), ["model_version"])
+    latest = _ranked(spark, data_dir, run_scores(spark, data_dir, newest=True))
     return latest.where(F.col("rank") <= k).select(*RUN, "symbol", "name", "weighted_score", "rank")
 
 
 def bottom_k_picks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    latest = rk.latest_run(run_rankings(spark, data_dir), ["model_version"])
+    latest = _ranked(spark, data_dir, run_scores(spark, data_dir, newest=True))
     return rep.bottom_list(latest, RUN, k).select(*RUN, "symbol", "name", "weighted_score", "bottom_rank")
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import normalize_symbol
+
 PRICE_COLUMNS = ["open", "high", "low", "close", "volume"]
 BAR_VALUE_COLUMNS = PRICE_COLUMNS + ["amount"]
 
@@ -65,12 +67,11 @@ def commentary_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_bars(spark: SparkSession, data_dir: str, symbols: list[str] | None = None, start=None,
               end=None) -> DataFrame:
-    """Raw feed rows of some symbols within an inclusive date range.
+    """Feed rows of some symbols within an inclusive date range, with symbols normalized.
 
-    The filters are written on the scan, so Parquet row groups outside the
-    range or symbol set are skipped.
+    The date filters reach the Parquet reader, so row groups outside the range are skipped.
     """
-    df = bar_feed(spark, data_dir)
+    df = bar_feed(spark, data_dir).withColumn("symbol", normalize_symbol("symbol"))
     if symbols is not None:
         df = df.where(F.col("symbol").isin(list(symbols)))
     if start is not None:
