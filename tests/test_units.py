@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickframe.functions.ordinal import with_positions
-from tickframe.functions.quantiles import exact_percentiles
+from tickframe.functions.quantiles import column_percentiles
 from tickframe.functions.windows import Series, add_ewm
 from tickframe.operators import evaluation as ev
 from tickframe.operators import indicators as ind
@@ -260,11 +260,34 @@ def test_exact_percentiles_match_numpy(spark):
     rng = np.random.default_rng(5)
     groups = {"a": np.round(rng.normal(size=30001), 2), "b": rng.normal(size=4), "c": np.zeros(50)}
     groups["a"][:12000] = 0.0
-    rows = [(g, float(v)) for g, vals in groups.items() for v in vals]
-    df = spark.createDataFrame(rows, "g string, x double")
-    got = {r["g"]: [r["p0"], r["p1"], r["p2"]] for r in exact_percentiles(df, ["g"], "x", [0.05, 0.5, 0.95]).collect()}
-    for g, vals in groups.items():
-        assert got[g] == pytest.approx(list(np.quantile(vals, [0.05, 0.5, 0.95])), rel=1e-12, abs=1e-12)
+    rows = [(g, float(v), float(v) ** 3 * 1e9 if i % 3 else None) for g, vals in groups.items() for i, v in enumerate(vals)]
+    rows.append(("d", None, None))
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    probs = [0.05, 0.5, 0.95, 1.0]
+    for accuracy in (1000, 7):  # a coarse sketch leaves most values inside the brackets
+        got = column_percentiles(df, {"x": F.col("x"), "y": F.col("y")}, probs, "g", accuracy)
+        assert set(got) == set(groups)
+        for g in groups:
+            for i, column in enumerate("xy", start=1):
+                vals = [r[i] for r in rows if r[0] == g and r[i] is not None]
+                n, found = got[g][column]
+                assert n == len(vals) and found == pytest.approx(list(np.quantile(vals, probs)), rel=1e-12, abs=1e-12)
+    whole = column_percentiles(df, {"x": F.col("x")}, [0.5])
+    assert whole == {None: {"x": (30055, [np.median(np.concatenate(list(groups.values())))])}}
+    assert column_percentiles(df.where("g = 'd'"), {"x": F.col("x")}, [0.5]) == {}
+
+
+def test_percentile_outside_its_bracket_is_found(spark, monkeypatch):
+    from tickframe.functions import quantiles
+
+    sketch = quantiles._sketch
+
+    def wrong(*args):  # a sketch that brackets only the smallest values
+        return [(g, [{"n": s["n"], "q": s["q"][:2] + s["q"][:1] * (len(s["q"]) - 2)} for s in stats]) for g, stats in sketch(*args)]
+
+    monkeypatch.setattr(quantiles, "_sketch", wrong)
+    df = spark.range(1, 1001).select(F.col("id").cast("double").alias("x"))
+    assert column_percentiles(df, {"x": F.col("x")}, [0.25, 0.5]) == {None: {"x": (1000, [250.75, 500.5])}}
 
 
 def test_commentary_lines_trim_and_count(spark):

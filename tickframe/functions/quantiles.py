@@ -1,119 +1,118 @@
-"""Exact and approximate percentiles per group, computed without one task per group.
+"""Exact percentiles of many columns at once, without one task per column or group.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-buffer. :func:`exact_percentiles` instead brackets each wanted rank with
-``percentile_approx`` (a bounded sketch whose rank error is at most
-``n / accuracy``), counts the values below the bracket exactly, and ranks
-only the distinct values inside the bracket. Those are a small, fixed share
-of the group, however large it grows. Percentiles are linearly interpolated
-at position ``p (n - 1)`` of the sorted values, as in NumPy's default.
+buffer. Here one aggregate over the wide rows sketches each column and so brackets
+every wanted rank. A second pass counts the values below a bracket and keeps only the
+distinct values inside it, a small share of the column. Those are cut into bins, and only
+the bins that hold a wanted rank are sorted: about one value in 100,000 per task.
+Percentiles are linearly interpolated at position ``p (n - 1)`` of the sorted
+values, as in NumPy's default.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 APPROX_ACCURACY = 10000
 # The exact path only needs a bracket that surely holds the wanted rank: a coarser
-# sketch is cheaper and leaves about 8 / BRACKET_ACCURACY of a group inside it.
+# sketch is cheaper and leaves about 8 / BRACKET_ACCURACY of a column inside it.
 BRACKET_ACCURACY = 1000
+BINS = 1024
 
 
-def approx_percentiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
-                       accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """``group_cols``, ``n`` and ``p0 .. pk`` from ``percentile_approx``: values of the group
-    whose rank is within ``n / accuracy`` of the exact one."""
-    x = F.col(value_col)
-    approx = F.percentile_approx(x, list(probs), accuracy)
-    out = df.where(x.isNotNull()).groupBy(*group_cols).agg(F.count(x).alias("n"), approx.alias("_q"))
-    return out.select(*group_cols, "n", *[F.col("_q")[i].alias(f"p{i}") for i in range(len(probs))])
+def _sketch(df: DataFrame, columns: dict[str, Column], probs: list[float], by: str | None, accuracy: int) -> list[tuple]:
+    """Per group, ``(group, [(n, percentiles) of each column])`` from one aggregate."""
+    parts = [F.struct(F.count(x).alias("n"), F.percentile_approx(x, probs, accuracy).alias("q")) for x in columns.values()]
+    grouped = df.groupBy(F.col(by) if by else F.lit(0).alias("_all"))
+    return [(r[0] if by else None, r[1]) for r in grouped.agg(F.array(*parts).alias("stats")).collect()]
 
 
-def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
-                      accuracy: int = BRACKET_ACCURACY) -> DataFrame:
-    """``group_cols``, ``n`` and ``p0 .. pk``: exact interpolated percentiles of the non-null values.
+def approx_column_percentiles(df: DataFrame, columns: dict[str, Column], probs: list[float],
+                              accuracy: int = APPROX_ACCURACY) -> dict[str, tuple[int, list[float]]]:
+    """Per column, the number of non-null values and, for each of ``probs``, a value whose rank is within ``n / accuracy``."""
+    found = _sketch(df, columns, list(probs), None, accuracy)
+    return {name: (s["n"], s["q"]) for _, stats in found for name, s in zip(columns, stats, strict=True) if s["n"]}
 
-    Groups are few (one per feature, say): their summary table is broadcast,
-    and the result (one row per group) is computed here and returned as a
-    small DataFrame. The values are persisted while the three passes over
-    them run, so their lineage is evaluated once.
-    """
-    group_cols = list(group_cols)
-    x = F.col("_x")
-    vals = df.select(*group_cols, F.col(value_col).alias("_x")).where(x.isNotNull())
-    vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        result = _exact_percentiles(vals, group_cols, list(probs), accuracy)
-        rows = result.collect()
-        return df.sparkSession.createDataFrame(rows, result.schema)
-    finally:
-        vals.unpersist()
 
+def column_percentiles(df: DataFrame, columns: dict[str, Column], probs: list[float], by: str | None = None,
+                       accuracy: int = BRACKET_ACCURACY) -> dict:
+    """``{group: {column: (n, [percentile for each of probs])}}``, exact, over non-null values without NaN.
 
-def _exact_percentiles(vals: DataFrame, group_cols: list[str], probs: list[float], accuracy: int) -> DataFrame:
-    k = len(probs)
+    Without ``by`` the only group is None. Columns without values are left out. ``df`` is read
+    three times or less, so callers store it if it is expensive. The result is a few
+    numbers for each group and column.
+    """
     slack = 4.0 / accuracy
-    x = F.col("_x")
-
-    lo_probs = [max(p - slack, 0.0) for p in probs]
-    hi_probs = [min(p + slack, 1.0) for p in probs]
-    sketch = F.percentile_approx(x, lo_probs + hi_probs, accuracy)
-    stats = vals.groupBy(*group_cols).agg(
-        F.count(x).alias("n"), F.min(x).alias("_min"), F.max(x).alias("_max"), sketch.alias("_q"))
-    bounds = {}
-    for i in range(k):
-        lo = F.col("_min") if lo_probs[i] == 0.0 else F.col("_q")[i]
-        hi = F.col("_max") if hi_probs[i] == 1.0 else F.col("_q")[k + i]
-        bounds[f"_lo{i}"] = lo
-        bounds[f"_hi{i}"] = hi
-    stats = stats.withColumns(bounds).drop("_q")
-    # One row per group: computed once here, then used by both passes below.
-    stats = vals.sparkSession.createDataFrame(stats.collect(), stats.schema)
-
-    joined = vals.join(F.broadcast(stats), group_cols)
-    below = joined.groupBy(*group_cols).agg(
-        *[F.count_if(x < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(k)])
-
-    # Distinct values inside each bracket with their multiplicity: ties collapse first.
-    inside = F.filter(
-        F.array(*[F.when((x >= F.col(f"_lo{i}")) & (x <= F.col(f"_hi{i}")), F.lit(i)) for i in range(k)]),
-        lambda e: e.isNotNull())
-    bracket = (joined.select(*group_cols, x, F.explode(inside).alias("_i"))
-               .groupBy(*group_cols, "_i", "_x").agg(F.count(F.lit(1)).alias("_cnt")))
-    w = Window.partitionBy(*group_cols, "_i").orderBy("_x").rowsBetween(Window.unboundedPreceding, -1)
-    bracket = bracket.withColumn("_cum", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-
-    probs_table = F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)])
-    targets = (stats.select(*group_cols, "n").join(below, group_cols)
-               .select("*", F.inline(probs_table)))
-    below_i = F.element_at(F.array(*[F.col(f"_below{i}") for i in range(k)]), F.col("_i") + 1)
-    pos = F.col("_p") * (F.col("n") - 1)
-    targets = targets.select(
-        *group_cols, "n", "_i", "_p",
-        (F.floor(pos) - below_i).alias("_t0"), (F.ceil(pos) - below_i).alias("_t1"),
-        (pos - F.floor(pos)).alias("_frac"))
-
-    b = bracket.alias("b")
-    t = targets.alias("t")
-    keys = [F.col(f"b.{c}") == F.col(f"t.{c}") for c in group_cols] + [F.col("b._i") == F.col("t._i")]
-    hit0 = (F.col("b._cum") <= F.col("t._t0")) & (F.col("t._t0") < F.col("b._cum") + F.col("b._cnt"))
-    hit1 = (F.col("b._cum") <= F.col("t._t1")) & (F.col("t._t1") < F.col("b._cum") + F.col("b._cnt"))
-    picked = (t.join(b, keys, "left")
-              .groupBy(*[F.col(f"t.{c}").alias(c) for c in group_cols], F.col("t.n").alias("n"),
-                       F.col("t._i").alias("_i"), F.col("t._frac").alias("_frac"))
-              .agg(F.max(F.when(hit0, F.col("b._x"))).alias("_v0"),
-                   F.max(F.when(hit1, F.col("b._x"))).alias("_v1")))
-    picked = picked.withColumn("_v", F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0")))
-
-    # A bracket that missed its rank (the sketch's bound failed) is recomputed exactly.
-    missed = picked.where(F.col("_v").isNull()).select(*group_cols).distinct()
-    exact = (vals.join(missed, group_cols, "left_semi").groupBy(*group_cols)
-             .agg(F.percentile(x, list(probs)).alias("_e")))
-    picked = picked.join(exact, group_cols, "left").withColumn(
-        "_v", F.coalesce(F.col("_v"), F.element_at(F.col("_e"), F.col("_i") + 1)))
-
-    out = picked.groupBy(*group_cols, "n").agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(f"p{i}") for i in range(k)])
-    return out
+    # The sketch keeps the smallest and the largest value, so 0 and 1 are exact.
+    edges = [0.0, 1.0, *[e for p in probs for e in (max(p - slack, 0.0), min(p + slack, 1.0))]]
+    counts, wanted = {}, {}
+    for group, stats in _sketch(df, columns, edges, by, accuracy):
+        for c, s in enumerate(stats):
+            counts[group, c] = s["n"]
+            for i, p in enumerate(probs):
+                if s["n"]:
+                    at = p * (s["n"] - 1)
+                    lo, hi = s["q"][2 * i + 2:2 * i + 4]
+                    wanted[group, c * len(probs) + i] = (lo, hi, math.floor(at), math.ceil(at), *s["q"][:2])
+    found = _values_at(df, columns, len(probs), wanted, by)
+    # Where the sketch missed a rank the bracket is the whole range.
+    missed = {k: (*w[4:], *w[2:]) for k, w in wanted.items() if None in found.get(k, (None,))}
+    if missed:
+        found |= _values_at(df, columns, len(probs), missed, by)
+    result: dict = {}
+    for (group, c), n in counts.items():
+        if n:
+            values = []
+            for i, p in enumerate(probs):
+                low, high = found[group, c * len(probs) + i]
+                at = p * (n - 1)
+                values.append(low + (at - math.floor(at)) * (high - low))
+            result.setdefault(group, {})[list(columns)[c]] = (n, values)
+    return result
+
+
+def _values_at(df: DataFrame, columns: dict[str, Column], k: int, wanted: dict, by: str | None) -> dict:
+    """The values at two ranks of each (group, slot), given a bracket ``(lo, hi, rank, rank, ...)`` that holds them.
+
+    Slot ``c * k + i`` is the i-th percentile of column c.
+    """
+    if not wanted:
+        return {}
+    spark, size = df.sparkSession, len(columns) * k
+    group_type = df.schema[by].dataType.simpleString() if by else "int"
+    groups = sorted({g for g, _ in wanted}, key=str)
+    bounds = [(g if by else 0, *[[wanted[g, s][e] if (g, s) in wanted else None for s in range(size)] for e in (0, 1)]) for g in groups]
+    # One row per group, with a bracket for each slot; and one row per bracket.
+    brackets = spark.createDataFrame(bounds, f"_g {group_type}, _lo array<double>, _hi array<double>")
+    ranks = spark.createDataFrame([(g if by else 0, s, *map(float, w[:2]), *w[2:4]) for (g, s), w in wanted.items()],
+                                  f"_g {group_type}, _s int, _lo double, _hi double, _t0 long, _t1 long")
+
+    # Values below a bracket are counted under null, those inside by value, and those above have no slot.
+    # Columns become rows before they meet their brackets, which keeps the generated code small.
+    values = F.array(*[x.cast("double") for x in columns.values()])
+    rows = df.select((F.col(by) if by else F.lit(0)).alias("_g"), F.posexplode(values).alias("_c", "_x")).where("_x is not null")
+    slot = [F.col("_c") * k + i for i in range(k)]
+    slots = F.array(*[F.struct(F.when(F.col("_x") <= F.get("_hi", s), s).alias("_s"), F.when(F.col("_x") >= F.get("_lo", s), F.col("_x")).alias("_x"))
+                      for s in slot])
+    inside = (rows.join(F.broadcast(brackets), "_g").select("_g", F.inline(slots)).where("_s is not null")
+              .groupBy("_g", "_s", "_x").agg(F.count(F.lit(1)).alias("_n")))
+    width = F.col("_hi") - F.col("_lo")
+    share = F.when(width > 0, (F.col("_x") - F.col("_lo")) / width * (BINS - 1)).otherwise(0.0)
+    inside = inside.join(F.broadcast(ranks), ["_g", "_s"]).withColumn("_bin", F.coalesce(F.floor(share), F.lit(-1)))
+    inside = inside.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bins = inside.groupBy("_g", "_s", "_bin", "_t0", "_t1").agg(F.sum("_n").alias("_n"))
+        before = lambda *keys: Window.partitionBy("_g", "_s", *keys).rowsBetween(Window.unboundedPreceding, -1)
+        start = F.coalesce(F.sum("_n").over(before().orderBy("_bin")), F.lit(0))
+        holds = lambda t: (F.col("_from") <= F.col(t)) & (F.col(t) < F.col("_from") + F.col("_n"))
+        bins = bins.withColumn("_from", start).where(holds("_t0") | holds("_t1")).select("_g", "_s", "_bin", F.col("_from").alias("_start"))
+        place = F.col("_start") + F.coalesce(F.sum("_n").over(before("_bin").orderBy("_x")), F.lit(0))
+        hits = inside.join(bins, ["_g", "_s", "_bin"]).withColumn("_from", place).groupBy("_g", "_s").agg(
+            *[F.max(F.when(holds(t), F.col("_x"))) for t in ("_t0", "_t1")])
+        return {(r[0] if by else None, r[1]): (r[2], r[3]) for r in hits.collect()}
+    finally:
+        inside.unpersist()

@@ -15,37 +15,30 @@ from pyspark.sql import functions as F
 
 from ..functions.nulls import finite
 from ..functions.ordinal import with_positions
-from ..functions.quantiles import approx_percentiles, exact_percentiles
+from ..functions.quantiles import approx_column_percentiles, column_percentiles
 
 CLIP = 1e10
 N_FOLDS = 10
 
 
-def long_features(df: DataFrame, features: list[str]) -> DataFrame:
-    """``(feature, value)`` rows, infinities and NaN as NULL."""
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), finite(f).alias("value")) for f in features])
-    return df.select(F.inline(pairs))
+def _finite(features: list[str]) -> dict[str, Column]:
+    return {f: finite(f) for f in features}
 
 
-def _per_feature(spark, features: list[str], stats: DataFrame, cols: list[str]) -> DataFrame:
-    names = spark.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, _ord int")
-    return names.join(stats, "feature", "left").orderBy("_ord").select("feature", *cols)
+def _medians(spark, features: list[str], found: dict) -> DataFrame:
+    rows = [(f, float(found[f][1][0]), found[f][0]) if f in found else (f, 0.0, 0) for f in features]
+    return spark.createDataFrame(rows, "feature string, median double, n_values bigint")
 
 
 def feature_medians(train: DataFrame, features: list[str]) -> DataFrame:
     """``(feature, median, n_values)``: exact median of each feature's finite training values, 0 if none."""
-    stats = exact_percentiles(long_features(train, features), ["feature"], "value", [0.5])
-    out = _per_feature(train.sparkSession, features, stats, ["p0", "n"])
-    return out.select("feature", F.coalesce("p0", F.lit(0.0)).alias("median"),
-                      F.coalesce("n", F.lit(0)).cast("bigint").alias("n_values"))
+    found = column_percentiles(train, _finite(features), [0.5])
+    return _medians(train.sparkSession, features, found.get(None, {}))
 
 
 def approx_feature_medians(train: DataFrame, features: list[str], accuracy: int = 10000) -> DataFrame:
     """Like :func:`feature_medians`, with a median whose rank is within ``n / accuracy`` of exact."""
-    stats = approx_percentiles(long_features(train, features), ["feature"], "value", [0.5], accuracy)
-    out = _per_feature(train.sparkSession, features, stats, ["p0", "n"])
-    return out.select("feature", F.coalesce("p0", F.lit(0.0)).alias("median"),
-                      F.coalesce("n", F.lit(0)).cast("bigint").alias("n_values"))
+    return _medians(train.sparkSession, features, approx_column_percentiles(train, _finite(features), [0.5], accuracy))
 
 
 def medians_dict(medians: DataFrame) -> dict[str, float]:
@@ -62,13 +55,15 @@ def sanitize(df: DataFrame, medians: dict[str, float], clip: float = CLIP) -> Da
 def robust_scale_params(train: DataFrame, features: list[str], lo: float = 0.05,
                         hi: float = 0.95) -> dict[str, tuple[float, float]]:
     """Per feature, ``(center, range)``: the median and the ``hi - lo`` percentile range (0 becomes 1)."""
-    stats = exact_percentiles(long_features(train, features), ["feature"], "value", [0.5, lo, hi])
+    return scale_params(column_percentiles(train, _finite(features), [0.5, lo, hi]).get(None, {}), features)
+
+
+def scale_params(found: dict, features: list[str]) -> dict[str, tuple[float, float]]:
+    """``(center, range)`` of each feature from its median, low and high percentile; (0, 1) without values."""
     params = {}
-    for r in stats.collect():
-        spread = (r["p2"] - r["p1"]) if r["p1"] is not None else 0.0
-        params[r["feature"]] = (float(r["p0"]), spread if spread != 0 else 1.0)
     for f in features:
-        params.setdefault(f, (0.0, 1.0))
+        _, (center, low, high) = found.get(f, (0, (0.0, 0.0, 0.0)))
+        params[f] = (float(center), float(high - low) or 1.0)
     return params
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.nulls import finite
 from ..functions.ordinal import with_positions
-from ..functions.quantiles import exact_percentiles
+from ..functions.quantiles import column_percentiles
 from ..operators import evaluation as ev
 from ..operators import labels as lab
 from ..operators import models as mdl
@@ -144,31 +144,18 @@ def _early_stop_marks(train: DataFrame, share: float = EARLY_STOP_SHARE) -> Data
 def fold_statistics(train: DataFrame, features: list[str]) -> tuple[dict, dict]:
     """Per fold, the imputation medians and the robust-scale ``(center, range)`` of every feature.
 
-    All folds are fitted in two passes over the long ``(fold, feature, value)``
-    table (medians, then percentiles of the imputed values) instead of two
-    passes per fold. The results are a few numbers per fold and feature.
+    All folds are fitted together. The results are a few numbers per fold and feature.
     """
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), finite(f).alias("value")) for f in features])
-    values = train.select("fold", F.inline(pairs))
-    med = exact_percentiles(values, ["fold", "feature"], "value", [0.5]).select(
-        "fold", "feature", F.col("p0").alias("median"))
-    medians: dict[int, dict[str, float]] = {}
-    for r in med.collect():
-        medians.setdefault(r["fold"], {})[r["feature"]] = float(r["median"]) if r["median"] is not None else 0.0
-    # One row per fold and feature.
-    filled = values.join(F.broadcast(med), ["fold", "feature"], "left").select(
-        "fold", "feature", F.least(F.greatest(F.coalesce("value", "median", F.lit(0.0)), F.lit(-prep.CLIP)),
-                                   F.lit(prep.CLIP)).alias("value"))
-    spread = exact_percentiles(filled, ["fold", "feature"], "value", [0.5, 0.05, 0.95])
-    params: dict[int, dict[str, tuple[float, float]]] = {}
-    for r in spread.collect():
-        rng = r["p2"] - r["p1"]
-        params.setdefault(r["fold"], {})[r["feature"]] = (float(r["p0"]), rng if rng != 0 else 1.0)
-    for fold in medians:
-        for f in features:
-            medians[fold].setdefault(f, 0.0)
-            params.setdefault(fold, {}).setdefault(f, (0.0, 1.0))
-    return medians, params
+    found = column_percentiles(train, {f: finite(f) for f in features}, [0.5], "fold")
+    medians = {k: {f: float(of[f][1][0]) if f in of else 0.0 for f in features} for k, of in found.items()}
+    if not medians:
+        return {}, {}
+    # One row per fold.
+    fills = train.sparkSession.createDataFrame([(k, list(m.values())) for k, m in medians.items()], "fold int, fill array<double>")
+    filled = {f: F.least(F.greatest(F.coalesce(finite(f), F.col("fill")[i]), F.lit(-prep.CLIP)), F.lit(prep.CLIP))
+              for i, f in enumerate(features)}
+    spread = column_percentiles(train.join(F.broadcast(fills), "fold"), filled, [0.5, 0.05, 0.95], "fold")
+    return medians, {k: prep.scale_params(spread[k], features) for k in medians}
 
 
 def cross_validate(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
@@ -180,10 +167,13 @@ def cross_validate(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_
     one row per fold; a fold without training rows has null metrics.
     """
     panel = training_rows(stored_panel(spark, data_dir))
-    folds = materialize(prep.walk_forward_folds(panel.select("symbol", "trade_date", "horizon_date"), n_folds),
-                        "folds")
-    members = panel.join(folds, ["symbol", "trade_date"])
-    train_all = members.where(F.col("role") == "train")
+    folds = prep.walk_forward_folds(panel.select("symbol", "trade_date", "horizon_date"), n_folds)
+    in_role = lambda role: F.collect_list(F.when(F.col("role") == role, F.col("fold"))).alias(f"{role}_folds")
+    # A row is stored once, with the folds it belongs to, and repeated only while a pass reads it.
+    placed = folds.groupBy("symbol", "trade_date").agg(in_role("train"), in_role("valid"))
+    members = materialize(panel.join(placed, ["symbol", "trade_date"]), "fold_members")
+    of_fold = lambda role, k: members.where(F.array_contains(f"{role}_folds", F.lit(k)))
+    train_all = members.withColumn("fold", F.explode("train_folds"))
     medians, params = fold_statistics(train_all, STOCK_FEATURES)
     predictions_dir = predictions_dir or run_dir(spark, "oof_predictions")
     keep = ["symbol", "trade_date", "label", "fwd_ret", "benchmark_ret"]
@@ -192,10 +182,10 @@ def cross_validate(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_
     def run_fold(k: int) -> str:
         prepared = lambda rows: prep.robust_scale(prep.sanitize(rows, medians[k]), params[k])
         # Boosting reads its rows once per level of every tree, so they are stored ready to fit.
-        train = materialize(_early_stop_marks(prep.recency_weights(prepared(train_all.where(F.col("fold") == k))))
+        train = materialize(_early_stop_marks(prep.recency_weights(prepared(of_fold("train", k))))
                             .select(*keep, F.lit("train").alias("role"), *STOCK_FEATURES, "weight", "is_stop"), "fold_train")
         model = mdl.fit(train, STOCK_FEATURES, "stock", trees, weight_col="weight", validation_col="is_stop")
-        valid = prepared(members.where((F.col("fold") == k) & (F.col("role") == "valid")))
+        valid = prepared(of_fold("valid", k)).withColumn("role", F.lit("valid"))
         rows = train.drop("weight", "is_stop").unionByName(valid.select(*keep, "role", *STOCK_FEATURES))
         mdl.score(model, rows).select(F.lit(k).alias("fold"), "role", *keep, "score").write.parquet(f"{scores_dir}/{k}")
         return f"{scores_dir}/{k}"

@@ -105,7 +105,7 @@ def _training_rows(df: DataFrame, cutoff: str) -> DataFrame:
 
 
 def feature_medians(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    train = _training_rows(volume_change_lags(spark, data_dir), cutoff)
+    train = _training_rows(_stored_lags(spark, data_dir), cutoff)
     return prep.feature_medians(train, VOLUME_CHANGE_FEATURES)
 
 
