@@ -52,6 +52,39 @@ def test_shared_passages_are_found_whole(spark):
     assert passages.repeated_passages(table(spark, texts).limit(0)).count() == 0
 
 
+def repeated_windows(texts, shortest):
+    """Brute force: every stretch of words that lies in windows which another text has too."""
+    owners = {}
+    lines = [text.split() for text in texts]
+    for i, words in enumerate(lines):
+        for at in range(len(words) - shortest + 1):
+            owners.setdefault(tuple(words[at:at + shortest]), set()).add(i)
+    found = []
+    for i, words in enumerate(lines):
+        for at in range(len(words) - shortest + 1):
+            if len(owners[tuple(words[at:at + shortest])]) > 1:
+                if found and found[-1][0] == i and at <= found[-1][2]:
+                    found[-1][2] = at + shortest
+                else:
+                    found.append([i, at, at + shortest])
+    return found
+
+
+def test_short_passages_in_many_documents_are_all_found(spark):
+    rng = random.Random(12)
+    common = prose(rng, 80).split()
+    texts = []
+    for length in (50, 51, 55, 62, 80):  # different parts of one passage, each in many documents
+        for _ in range(30):
+            at = rng.randint(0, 80 - length)
+            texts.append(" ".join([prose(rng, rng.randint(1, 40)), *common[at:at + length], prose(rng, rng.randint(1, 40))]))
+    texts.append(" ".join(prose(rng, 9) + " " + " ".join(common[:52]) for _ in range(30)))
+    expected = repeated_windows(texts, 50)
+    rows = passages.repeated_passages(table(spark, texts)).collect()
+    assert sorted([r.doc_id, r.start, r.end] for r in rows) == expected
+    assert all(r.other_id != r.doc_id for r in rows)
+
+
 def test_languages_of_texts_not_learned_from(spark):
     rng = random.Random(7)
     kinds = {"aa": SYLLABLES, "bb": ["sch", "ung", "ei", "ver", "ö", "tz"], "цц": ["ста", "про", "ни", "ко", "во"]}

@@ -4,12 +4,14 @@ A text is a sequence of words, and a suffix starts at each word. Only suffixes
 at minimisers are kept: positions whose next few words have the smallest hash
 within a window, so equal passages keep the same suffixes. All suffixes are
 sorted by the words that follow, neighbours in that order are compared, and
-their matches are extended to the left and right.
+their matches are extended to the left and right. Where more suffixes share
+their next words than are compared, the remaining passages are found by equality.
 
 A match of the shortest length must share the words right after the suffix's
 start, whatever it shares to the left. These words take part as one 64-bit hash;
-the words around them, which decide where a match ends, as one byte each. An end
-may therefore rarely (one time in 255) be taken one word too far.
+the words around them, which decide where a match ends, as two bytes each. An end
+may therefore rarely be taken one word too far: one time in 65,535 for each document
+that shares the passage.
 """
 
 from __future__ import annotations
@@ -19,12 +21,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.session import materialize
 
 GRAM, WINDOW, NEIGHBOURS = 4, 20, 8
+#: Bytes that stand for a suffix's surroundings.
+AROUND = 8 + 4 * WINDOW
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -64,42 +68,61 @@ def _heads(hashes: np.ndarray, at: np.ndarray, words: int) -> np.ndarray:
 def suffixes(text: bytes | None, shortest: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of a text's kept suffixes and, for each, what is compared.
 
-    That is 8 bytes for the next ``shortest - WINDOW`` words, and a byte for each of the
+    That is 8 bytes for the next ``shortest - WINDOW`` words, and 2 for each of the
     ``WINDOW`` words after them and before the suffix, nearest first; 0 is past the text.
     Surroundings that a text repeats are given once. Short texts have none.
     """
     words, head = (text or b"").translate(_LOWER).split(), shortest - WINDOW
     if len(words) < shortest:
-        return np.zeros(0, np.int64), np.zeros((0, 8 + 2 * WINDOW), np.uint8)
+        return np.zeros(0, np.int64), np.zeros((0, AROUND), np.uint8)
     hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
     at = minimisers(hashes)
     at = at[np.minimum(at, WINDOW) + np.minimum(len(words) - at, shortest) >= shortest]
-    line = np.zeros(len(words) + 2 * WINDOW, np.uint8)
-    line[WINDOW:-WINDOW] = (hashes * np.uint64(0x9E3779B1) >> np.uint64(13)) % np.uint64(255) + np.uint64(1)
+    line = np.zeros(len(words) + 2 * WINDOW, np.uint16)
+    line[WINDOW:-WINDOW] = (hashes * np.uint64(0x9E3779B1) >> np.uint64(13)) % np.uint64(65535) + np.uint64(1)
     near = np.lib.stride_tricks.sliding_window_view(line, WINDOW)
-    heads = _heads(hashes, at, head).view(np.uint8).reshape(-1, 8)
-    around = np.ascontiguousarray(np.concatenate((heads, near[at + head + WINDOW], near[at][:, ::-1]), axis=1))
-    _, first = np.unique(around.view(f"S{around.shape[1]}").ravel(), return_index=True)
+    heads = _heads(hashes, at, head).view(np.uint16).reshape(-1, 4)
+    around = np.ascontiguousarray(np.concatenate((heads, near[at + head + WINDOW], near[at][:, ::-1]), axis=1)).view(np.uint8)
+    _, first = np.unique(around.view(f"S{AROUND}").ravel(), return_index=True)
     return at[first], around[first]
 
 
-def compare_neighbours(around: np.ndarray, owner: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compare_neighbours(around: np.ndarray, owner: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For sorted suffixes: words shared onwards and backwards with the best neighbour of another document, and its row.
 
-    The row is -1 where no neighbour shares ``shortest`` words.
+    The row is -1 where no neighbour shares ``shortest`` words. Last comes whether the
+    best match may not be all: a suffix that shares its next words with the last of the
+    neighbours compared, or has matches that reach further on one side, has more to find.
+    Of suffixes with equal surroundings the first and last stand for all.
     """
     n = len(around)
     right, left, partner = np.zeros(n, np.int64), np.zeros(n, np.int64), np.full(n, -1)
     heads = np.ascontiguousarray(around[:, :8]).view(np.uint64).ravel()
+    near = np.ascontiguousarray(around[:, 8:]).view(np.uint16)
+    matches = []
     for away in range(1, min(NEIGHBOURS, n - 1) + 1):
         a = np.flatnonzero((heads[:-away] == heads[away:]) & (owner[:-away] != owner[away:]))
-        same = (around[a, 8:] == around[a + away, 8:]) & (around[a, 8:] != 0)
+        same = (near[a] == near[a + away]) & (near[a] != 0)
         after, back = (np.pad(side, ((0, 0), (0, 1))).argmin(axis=1) for side in (same[:, :WINDOW], same[:, WINDOW:]))
         onwards = shortest - WINDOW + after
+        long = onwards + back >= shortest
+        a, onwards, back = a[long], onwards[long], back[long]
+        matches.append((a, a + away, onwards, back))
         for row, other in ((a, a + away), (a + away, a)):
-            better = (onwards + back >= shortest) & (onwards + back > right[row] + left[row])
+            better = onwards + back > right[row] + left[row]
             right[row[better]], left[row[better]], partner[row[better]] = onwards[better], back[better], other[better]
-    return right, left, partner
+
+    rows = np.arange(n)
+    crowded = (heads == heads[np.maximum(rows - NEIGHBOURS, 0)]) | (heads == heads[np.minimum(rows + NEIGHBOURS, n - 1)])
+    known = near != 0
+    whole = ((partner >= 0) & (right == shortest - WINDOW + known[:, :WINDOW].sum(axis=1))
+             & (left >= np.minimum(known[:, WINDOW:].sum(axis=1), WINDOW - 1)))
+    changes = np.concatenate(([True], (around[1:] != around[:-1]).any(axis=1), [True]))
+    more = crowded & (~whole | changes[:-1] | changes[1:])
+    for a, b, onwards, back in matches:
+        further = (onwards > right[a]) | (back > left[a]) | (onwards > right[b]) | (back > left[b])
+        more[a[further]] = more[b[further]] = True
+    return right, left, partner, more
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", shortest: int = 50) -> DataFrame:
@@ -110,10 +133,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Overlapping matches are joined. White space and the case of A to Z do not count.
     A passage that a document repeats within itself is reported once.
 
-    Every passage of ``shortest + WINDOW - 1`` words or more is found; a shorter one is
-    missed only if more than ``NEIGHBOURS`` others sort between its two places. Null and
-    short texts have no passages; ``shortest`` must exceed ``WINDOW + GRAM``. The key must be a whole number; rows that repeat a key
-    count as one document, and rows with a null key are left out. Other columns are ignored.
+    Every such passage is found, however many documents hold it. Null and short texts have
+    no passages; ``shortest`` must exceed ``WINDOW + GRAM``. The key must be a whole number; rows
+    that repeat a key count as one document, and rows with a null key are left out. Other
+    columns are ignored.
     """
     if shortest <= WINDOW + GRAM:
         raise ValueError(f"passages must have more than {WINDOW + GRAM} words")
@@ -133,12 +156,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     texts = docs.select(F.col(f"`{key}`").cast("bigint").alias("id"), F.col(f"`{text}`").cast("binary").alias("text")).filter("id is not null")
     array = texts.mapInArrow(cut, "around binary, id bigint, at int").repartitionByRange("around", "id", "at").sortWithinPartitions("around", "id", "at")
-    schema = "id bigint, start int, end int, other bigint, at int, around binary"
-    found = materialize(array.mapInArrow(lambda b: _matches(b, shortest, True), schema), "suffix-matches")
-    # Neighbours on either side of a partition's end: a few rows of each partition.
-    ends = found.filter("around is not null").select("around", "id", "at").distinct().coalesce(1).sortWithinPartitions("around", "id", "at")
-    matches = found.filter("other is not null").select("id", "start", "end", "other").union(
-        ends.mapInArrow(lambda b: _matches(b, shortest, False), schema).select("id", "start", "end", "other"))
+    found = materialize(array.mapInArrow(lambda b: _matches(b, shortest), "id bigint, start int, end int, other bigint, at int, around binary"),
+                        "suffix-matches")
+    matches = found.filter("other is not null").select("id", "start", "end", "other").union(_equal_windows(found, shortest))
 
     along = Window.partitionBy("id").orderBy("start", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
@@ -147,41 +167,63 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
             .select(F.col("id").alias(key), "start", "end", (F.col("end") - F.col("start")).alias("words"), "other_id"))
 
 
+def _equal_windows(found: DataFrame, shortest: int) -> DataFrame:
+    """Passages of ``shortest`` words around the suffixes with more to find, beyond the matches they have.
+
+    Each such passage starts fewer than ``WINDOW`` words before its suffix. All that start
+    equally far before it are grouped by their words; only the smallest and largest
+    document of a group are kept, so no group gathers in one task.
+    """
+    def window(before: int) -> Column:
+        middle = 8 + 2 * WINDOW
+        onwards, back = F.substring("around", 1, middle - 2 * before), F.substring("around", middle + 1, 2 * before)
+        inside = F.substring("around", middle - 2 * before - 1, 2) != F.lit(b"\0\0")
+        if before:
+            inside &= F.substring("around", middle + 2 * before - 1, 2) != F.lit(b"\0\0")
+        return F.struct(F.lit(before).alias("before"), F.when(inside, F.concat(onwards, back)).alias("words"))
+
+    windows = (found.filter("around is not null")
+               .select("id", "at", "start", "end", F.explode(F.array(*[window(n) for n in range(WINDOW)])).alias("window"))
+               .select("id", "at", "start", "end", "window.*").filter("words is not null"))
+    shared = materialize(windows.groupBy("before", "words").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high"),
+                         "shared-windows")
+    start = F.col("at") - F.col("before")
+    fresh = windows.filter(F.col("start").isNull() | (start < F.col("start")) | (start + shortest > F.col("end")))
+    return fresh.join(shared, ["before", "words"]).select(
+        "id", start.alias("start"), (start + shortest).alias("end"), F.when(F.col("id") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other"))
+
+
 def _suffix_batch(rows: list[tuple]) -> pa.RecordBatch:
     ids, at, around = (np.concatenate(column) for column in zip(*rows, strict=True))
     packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(around.shape[1]), len(around), [None, pa.py_buffer(np.ascontiguousarray(around))])
     return pa.RecordBatch.from_arrays([packed.cast(pa.binary()), pa.array(ids, pa.int64()), pa.array(at, pa.int32())], ["around", "id", "at"])
 
 
-def _matches(batches: Iterator[pa.RecordBatch], shortest: int, mark_ends: bool) -> Iterator[pa.RecordBatch]:
-    """Matches among sorted suffixes; the partition's first and last rows are also passed on if asked."""
-    around, ids, at = np.zeros((0, 8 + 2 * WINDOW), np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    done, first = 0, True  # rows before `done` were reported and stay only as neighbours
+def _matches(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
+    """Matches among sorted suffixes; those with more to find also pass on their surroundings."""
+    around, ids, at = np.zeros((0, AROUND), np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    done = 0  # rows before it were reported and stay only as neighbours
 
-    def report(upto: int, last: bool) -> pa.RecordBatch:
-        right, left, partner = compare_neighbours(around, ids, shortest)
+    def report(upto: int) -> pa.RecordBatch:
+        right, left, partner, more = compare_neighbours(around, ids, shortest)
         rows = np.arange(done, upto)
-        end = np.zeros(len(around), bool)
-        if mark_ends:
-            end[:NEIGHBOURS] |= first
-            end[-NEIGHBOURS:] |= last
-        rows = rows[(partner[rows] >= 0) | end[rows]]
-        found, edge = partner[rows] >= 0, end[rows]
-        column = lambda values, kind, known: pa.array(values, kind, mask=~known)
+        rows = rows[(partner[rows] >= 0) | more[rows]]
+        found = partner[rows] >= 0
+        column = lambda values, kind: pa.array(values, kind, mask=~found)
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids[rows]), column((at - left)[rows], pa.int32(), found), column((at + right)[rows], pa.int32(), found),
-             column(ids[partner[rows]], pa.int64(), found), pa.array(at[rows], pa.int32()),
-             pa.array([around[r].tobytes() if e else None for r, e in zip(rows, edge, strict=True)], pa.binary())],
+            [pa.array(ids[rows]), column((at - left)[rows], pa.int32()), column((at + right)[rows], pa.int32()),
+             column(ids[partner[rows]], pa.int64()), pa.array(at[rows], pa.int32()),
+             pa.array([around[r].tobytes() if more[r] else None for r in rows], pa.binary())],
             ["id", "start", "end", "other", "at", "around"])
 
     for batch in batches:
-        more = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(-1, 8 + 2 * WINDOW)
-        around = np.concatenate((around, more))
+        new = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(-1, AROUND)
+        around = np.concatenate((around, new))
         ids, at = np.concatenate((ids, batch.column(1).to_numpy())), np.concatenate((at, batch.column(2).to_numpy()))
         if len(around) > 4 * NEIGHBOURS:
-            upto = len(around) - NEIGHBOURS
-            yield report(upto, False)
-            keep, first = max(0, upto - NEIGHBOURS), False
+            upto = len(around) - 2 * NEIGHBOURS
+            yield report(upto)
+            keep = max(0, upto - 2 * NEIGHBOURS)
             around, ids, at, done = around[keep:], ids[keep:], at[keep:], upto - keep
     if len(around):
-        yield report(len(around), True)
+        yield report(len(around))
