@@ -1,12 +1,17 @@
-"""Payload parsing on malformed responses, quality flags, membership days and bar gaps, by hand-made rows."""
+"""Payload parsing on malformed responses, feed comparison, chosen bars, membership days, bar gaps and portfolios."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from tickframe.operators import quality
+import pytest
+from pyspark.sql import functions as F
+
+from tickframe.operators import evaluation, quality
 from tickframe.operators import universe as uni
+from tickframe.plans import bar_jobs
 from tickframe.sources import payloads as pay
+from tickframe.sources.daily_bars import normalized_deliveries, reduce_deliveries
 
 BAR = '{"day":"2024-01-02","open":"10","high":" 1e1 ","low":"10d","close":"--","volume":"5"}'
 
@@ -63,3 +68,66 @@ def test_missing_spans_match_a_plain_count(spark):
     rows = spark.createDataFrame([(s, day(d)) for s, own in bars.items() for d in own], "symbol string, trade_date date")
     got = uni.missing_spans(rows, spark.createDataFrame([(day(d),) for d in days], "trade_date date"))
     assert {tuple(r) for r in got.collect()} == want
+
+
+def test_feed_coverage(spark):
+    # Made-up responses of both feeds for one run.
+    quotes = [("a", f"[{BAR}]"), ("a", "<html>"), ("b", " null "), ("b", "oops"), ("c", "[] x"), ("d", "[]"), (" e ", '[{"day":"x"}]')]
+    line = '"2024-01-02,1,2,3,4,5"'
+    klines = [("1.a", '{"data":{"klines":[]}}'), ("1.b", f'{{"data":{{"klines":[{line}]}}}}'), ("1.c", '{"data":{"klines":["x"]}}'), ("1.f", "{}"),
+              ("1.g", '{"data":[ ]}'), ("1.h", '{"data":null}'), ("1.i", '{"data":{"klines":null}}'), ("1.j", "[]"), ("1.k", '{"data":7}'), ("1.l", None), ("m", "{}")]
+    sent = spark.createDataFrame([(i, 1, s, None, 200, b) for i, (s, b) in enumerate(quotes)],
+                                 "payload_id long, run_id long, symbol string, requested_at timestamp, http_status int, body string")
+    other = spark.createDataFrame([(i, 1, s, None, b) for i, (s, b) in enumerate(klines)],
+                                  "payload_id long, run_id long, secid string, requested_at timestamp, body string")
+    got = {r.symbol: (r.primary_status, r.fallback_status, r.source) for r in pay.feed_coverage(sent, other).collect()}
+    none = "not_requested"
+    assert got == {
+        "a": ("answered", "empty", "primary"), "b": ("empty", "answered", "fallback"), "c": ("failed", "failed", None), "d": ("empty", none, None),
+        "e": ("failed", none, None), "f": (none, "empty", None), "g": (none, "empty", None), "h": (none, "empty", None), "i": (none, "empty", None),
+        "j": (none, "failed", None), "k": (none, "failed", None), "l": (none, "failed", None)}
+
+
+def test_coverage_names_the_feed_that_the_merge_takes(spark, small_dir):
+    covered = bar_jobs.quote_feed_coverage(spark, small_dir).where("source is not null").select("run_id", "symbol", "source")
+    taken = bar_jobs.merge_fetch_sources(spark, small_dir).select("run_id", "symbol", "source").distinct()
+    assert covered.count() == taken.count() > 0 and covered.subtract(taken).isEmpty()
+
+
+def test_feed_comparison(spark):
+    nan = float("nan")
+    rows = [("sha", 2, "primary", 1, 10.0), ("a", 2, "primary", 2, 20.0), ("a", 2, "fallback", 1, 10.0), ("a", 3, "primary", 1, 4.0), ("a", 3, "fallback", 1, 8.0),
+            ("a", 4, "primary", 1, 5.0), ("a", 4, "primary", 2, nan), ("a", 4, "fallback", 1, 5.0), ("a", 5, "primary", 1, 0.0), ("a", 5, "fallback", 1, 5.0),
+            ("b", 2, "fallback", 1, 5.0)]
+    feed = spark.createDataFrame([(s, day(d), c, c, c, c, c, c, f, dt.datetime(2024, 2, at)) for s, d, f, at, c in rows],
+                                 "symbol string, trade_date date, open double, high double, low double, close double, volume double, amount double, source string, received_at timestamp")
+    got = {tuple(r) for r in quality.compare_feeds(reduce_deliveries(normalized_deliveries(feed))).collect()}
+    assert got == {("a", 2024, 4, 4, 2, 0.5, 1.25, 2.0), ("b", 2024, 0, 1, 0, None, None, None)}
+
+
+def test_symbol_bars_are_the_clean_bars_of_those_symbols(spark, small_dir):
+    bars = bar_jobs.daily_bars_view(spark, small_dir).select("symbol", "trade_date", "open", "high", "low", "close", "volume")
+    some = [r.symbol for r in bars.select("symbol").distinct().orderBy("symbol").limit(3).collect()]
+    asked = [f" {some[0]} ", f"SH{some[1]}", f"sz{some[1]}", some[2], "none"]
+    got = bar_jobs.symbol_bars(spark, small_dir, asked, "2021-01-04", "2021-12-31")
+    want = bars.where(F.col("symbol").isin(some) & F.col("trade_date").between("2021-01-04", "2021-12-31"))
+    assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
+    assert bar_jobs.symbol_bars(spark, small_dir, []).isEmpty()
+
+    last = bar_jobs.latest_trading_date(spark, small_dir).where("index_code = '000300'").first().latest_date
+    start, end = last - dt.timedelta(2000), last - dt.timedelta(20)
+    members = bar_jobs.universe_history(spark, small_dir).where(F.col("trade_date").between(start, end)).select("symbol").distinct()
+    default = bar_jobs.symbol_bars(spark, small_dir)
+    want = bars.where(F.col("trade_date").between(start, end)).join(members, "symbol", "left_semi")
+    assert default.count() == want.count() > 0 and default.exceptAll(want).isEmpty()
+
+
+def test_portfolio_history(spark):
+    rows = [("m", 1, "a", 0.1001, 0.02), ("m", 1, "b", None, None), ("m", 2, "a", -0.4999, 0.0), ("m", 2, "c", -0.4999, 0.1), ("m", 3, "b", None, None), ("n", 2, "a", 0.0001, 0.5)]
+    picks = spark.createDataFrame([(m, day(d), s, r, b) for m, d, s, r, b in rows],
+                                  "model_version string, run_date date, symbol string, fwd_ret double, benchmark_ret double")
+    got = {(r.model_version, r.run_date.day): tuple(r)[2:] for r in evaluation.portfolio_history(picks).collect()}
+    assert got["m", 1] == pytest.approx((2, 1, 1.0, 0.1, 0.02, 1.1, 1.02, 0.0))
+    assert got["m", 2] == pytest.approx((2, 2, 0.5, -0.5, 0.05, 0.55, 1.071, -0.5))
+    assert got["m", 3][:5] == (1, 0, 1.0, None, None) and got["m", 3][5:] == pytest.approx((0.55, 1.071, -0.5))
+    assert got["n", 2] == pytest.approx((1, 1, 1.0, 0.0, 0.5, 1.0, 1.5, 0.0))

@@ -313,8 +313,16 @@ def test_normalize_bars_renames_and_coerces(spark):
     out = normalize_bars(df).orderBy("trade_date").collect()
     assert [r["trade_date"] for r in out] == [dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
     assert out[0]["close"] == 10.5 and out[1]["open"] is None and out[1]["volume"] is None
-    with pytest.raises(ValueError):
+    with pytest.raises(ValueError, match="收盘"):
         normalize_bars(df.drop("收盘"))
+    english = df.toDF("date", "open", "high", "low", "close", "volume").selectExpr("'x' extra", "volume", "close", "' a' symbol", "open", "high", "low", "date")
+    again = normalize_bars(english, keep=("symbol",))
+    assert again.columns == ["symbol", *normalize_bars(df).columns]
+    assert again.drop("symbol").orderBy("trade_date").collect() == out and again.first().symbol == " a"
+    with pytest.raises(ValueError, match="symbol"):
+        normalize_bars(df, keep=("symbol",))
+    odd = english.selectExpr("symbol", "date", "'Infinity' open", "'NaN' high", "'-Infinity' low", "'10d' close", "'1.5E3' volume")
+    assert tuple(normalize_bars(odd).first())[1:] == (float("inf"), None, float("-inf"), None, 1500.0)
 
 
 def test_scan_bars_filters_symbols_and_dates(spark, small_dir):

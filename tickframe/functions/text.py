@@ -10,6 +10,8 @@ from .nulls import col
 # (?U) makes \s the Unicode White_Space class: tabs, CR/LF, NBSP, ideographic space ...
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 _EXCHANGE_PREFIX = r"^(?i)(sh|sz)"
+_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+_INFINITY = r"(?i)^\s*[+-]?inf(inity)?\s*$"
 
 
 def trim_unicode(c) -> Column:
@@ -22,6 +24,13 @@ def normalize_symbol(c) -> Column:
     return F.regexp_replace(trim_unicode(c), _EXCHANGE_PREFIX, "")
 
 
+def parse_number(c, infinite: bool = False) -> Column:
+    """A double from text; empty, dashes or other non-numeric text give NULL, as do infinities unless allowed."""
+    c = col(c)
+    number = c.rlike(_NUMBER) | c.rlike(_INFINITY) if infinite else c.rlike(_NUMBER)
+    return F.when(number, c.try_cast("double"))
+
+
 def blank_to_null(c) -> Column:
     c = col(c)
     return F.when(F.length(c) == 0, F.lit(None).cast("string")).otherwise(c)

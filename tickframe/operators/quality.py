@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.nulls import is_inf
+from ..functions.nulls import finite, is_inf
 
 LARGE = 1e6
 
@@ -44,3 +44,17 @@ def quality_report(df: DataFrame, columns: list[str], large: float = LARGE) -> D
         F.col("total_missing").cast("bigint").alias("total_missing"),
         F.try_divide(F.col("total_missing"), n * len(columns)).cast("double").alias("total_missing_share"),
     )
+
+
+def compare_feeds(state: DataFrame) -> DataFrame:
+    """Per symbol and year: days from each feed, and the range of the fallback's close over the primary's.
+
+    ``state`` holds each day's best row of both feeds. Only days with two finite closes
+    are compared, and none whose primary close is 0.
+    """
+    primary, fallback = finite("best_primary.close"), finite("best_fallback.close")
+    ratio = F.when(primary != 0, fallback / F.nullif(primary, F.lit(0.0)))
+    days = state.select("symbol", F.year("trade_date").alias("year"), "best_primary", "best_fallback", ratio.alias("ratio"))
+    return days.groupBy("symbol", "year").agg(  # a year of one symbol: few enough days for an exact median
+        F.count("best_primary").alias("n_primary"), F.count("best_fallback").alias("n_fallback"), F.count("ratio").alias("n_compared"),
+        F.min("ratio").alias("min_ratio"), F.median("ratio").alias("median_ratio"), F.max("ratio").alias("max_ratio"))

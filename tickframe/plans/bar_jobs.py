@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import normalize_symbol
 from ..operators import universe as uni
-from ..operators.quality import quality_report
+from ..operators.quality import compare_feeds, quality_report
 from ..session import run_dir
 from ..sources import payloads as pay
 from ..sources import tables
@@ -73,6 +74,34 @@ def daily_bars_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(tables.bar_feed(spark, data_dir)).select(*DAILY_BAR_COLUMNS)
 
 
+def symbol_bars(spark: SparkSession, data_dir: str, symbols: list[str] | None = None, start=None, end=None) -> DataFrame:
+    """Daily bars of chosen symbols from ``start`` to ``end``, both included.
+
+    Symbols may carry white space or an exchange prefix. By default these are all that
+    were members of any index within the range, and the range is the one models are
+    trained on: 2,000 to 20 calendar days before the benchmark's latest close.
+    """
+    latest = F.lit(latest_trading_date(spark, data_dir).where(F.col("index_code") == tables.BENCHMARK_INDEX)
+                   .agg(F.max("latest_date")).first()[0]).cast("date")
+    start = F.date_sub(latest, 2000) if start is None else F.lit(start).cast("date")
+    end = F.date_sub(latest, 20) if end is None else F.lit(end).cast("date")
+    feed, symbol = tables.bar_feed(spark, data_dir), normalize_symbol("symbol")
+    if symbols is None:
+        days = _trading_days(spark, data_dir).where(F.col("trade_date").between(start, end))
+        members = uni.membership_days(tables.index_members(spark, data_dir), days).select(F.col("symbol").alias("member")).distinct()
+        feed = feed.join(members, symbol == F.col("member"), "left_semi")
+    else:
+        feed = feed.where(symbol.isin(*[normalize_symbol(F.lit(s)) for s in symbols]) if symbols else F.lit(False))
+    # Dates are filtered last: whether a symbol has primary bars is decided on its whole history.
+    return clean_bars(feed).where(F.col("trade_date").between(start, end)).select("symbol", "trade_date", *tables.PRICE_COLUMNS)
+
+
+def feed_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds' days and the ratio of their closes, per symbol and year."""
+    feed = tables.bar_feed(spark, data_dir).where(F.col("source").isin("primary", "fallback"))
+    return compare_feeds(reduce_deliveries(normalized_deliveries(feed)))
+
+
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = tables.bar_feed(spark, data_dir)
     return quality_report(feed, tables.BAR_VALUE_COLUMNS)
@@ -117,6 +146,11 @@ def merge_fetch_sources(spark: SparkSession, data_dir: str, out_dir: str | None
     return merged
 
 
+def quote_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feed answered for every symbol of every fetch run, and which one is used."""
+    return pay.feed_coverage(tables.quote_payloads(spark, data_dir), tables.kline_payloads(spark, data_dir))
+
+
 # ---- symbols and membership ---------------------------------------------------
 def traded_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_symbols(tables.bar_feed(spark, data_dir))

@@ -69,6 +69,15 @@ def bottom_k_picks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     return rep.bottom_list(latest, RUN, k).select(*RUN, "symbol", "name", "weighted_score", "bottom_rank")
 
 
+def picks_portfolio(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+    """The value over time of a portfolio that buys the ``k`` best symbols of each run, against the benchmark."""
+    scores = run_scores(spark, data_dir)
+    newest = scores.groupBy(*RUN, "symbol").agg(F.max("signal_date").alias("trade_date"))
+    picks = _ranked(spark, data_dir, scores).where(F.col("rank") <= k).select(*RUN, "symbol").join(newest, [*RUN, "symbol"])
+    outcomes = stock_outcome_labels(spark, data_dir).select("symbol", "trade_date", "fwd_ret", "benchmark_ret")
+    return ev.portfolio_history(materialize(picks.join(outcomes, ["symbol", "trade_date"], "left"), "picks"))
+
+
 def run_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.score_summary(run_rankings(spark, data_dir), RUN).select(
         *RUN, "n_top", "mean_top", "median_top", "max_top", "min_bottom")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import normalize_symbol
+from ..functions.text import normalize_symbol, parse_number
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "volume"]
 BAR_VALUE_COLUMNS = PRICE_COLUMNS + ["amount"]
@@ -81,25 +81,29 @@ def scan_bars(spark: SparkSession, data_dir: str, symbols: list[str] | None = No
     return df
 
 
-# Column names of bar tables as the original quote services deliver them:
-# date, open, high, low, close, volume.
-SOURCE_COLUMN_NAMES = {"日期": "trade_date", "开盘": "open", "最高": "high", "最低": "low", "收盘": "close",
-                       "成交量": "volume"}
-REQUIRED_BAR_COLUMNS = ["trade_date", *PRICE_COLUMNS]
+# Headings that quote services give the columns of a bar table.
+BAR_HEADINGS = {
+    "trade_date": ("日期", "date", "trade_date"),
+    "open": ("开盘", "open"),
+    "high": ("最高", "high"),
+    "low": ("最低", "low"),
+    "close": ("收盘", "close"),
+    "volume": ("成交量", "volume"),
+}
 
 
-def normalize_bars(df: DataFrame, names: dict[str, str] = SOURCE_COLUMN_NAMES) -> DataFrame:
-    """Bars with English column names, numbers as doubles and dates as dates.
+def normalize_bars(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """A vendor's bar table with typed columns under the library's names, after the columns to ``keep`` as they are.
 
-    A missing required column raises. Text that is not a number becomes NULL,
-    and rows whose date does not parse are dropped.
+    A missing column raises and is named. Text that is not a number, and NaN, become
+    NULL; infinities stay. Rows whose date does not parse are dropped, further columns too.
     """
-    df = df.withColumnsRenamed({k: v for k, v in names.items() if k in df.columns})
-    missing = [c for c in REQUIRED_BAR_COLUMNS if c not in df.columns]
+    found = {name: next((h for h in headings if h in df.columns), None) for name, headings in BAR_HEADINGS.items()}
+    missing = [" or ".join(BAR_HEADINGS[name]) for name, heading in found.items() if heading is None]
+    missing += [name for name in keep if name not in df.columns]
     if missing:
-        raise ValueError(f"bar table lacks columns {missing}")
-    typed = {c: F.nanvl(F.col(c).cast("string").try_cast("double"), F.lit(None).cast("double"))
-             for c in PRICE_COLUMNS}
-    typed["trade_date"] = F.coalesce(F.col("trade_date").cast("string").try_cast("date"),
-                                     F.try_to_date(F.col("trade_date").cast("string"), "yyyy/MM/dd"))
-    return df.withColumns(typed).where(F.col("trade_date").isNotNull())
+        raise ValueError(f"bar table lacks columns: {', '.join(missing)}")
+    text = {name: F.col(f"`{heading}`").cast("string") for name, heading in found.items()}
+    date = F.coalesce(text["trade_date"].try_cast("date"), F.try_to_date(text["trade_date"], "yyyy/MM/dd"))
+    return df.select(*keep, date.alias("trade_date"),
+                     *[parse_number(text[c], infinite=True).alias(c) for c in PRICE_COLUMNS]).where("trade_date is not null")
