@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tickframe.operators import evaluation as ev
 from tickframe.operators import models as mdl
 from tickframe.operators import prep
+from tickframe.plans import model_jobs
 
 FEATURES = ["signal", "noise_a", "noise_b"]
 
@@ -51,7 +54,7 @@ def test_saved_model_scores_identically(spark, planted):
 
 
 def test_saved_model_serves_the_stock_jobs(spark, tiny_dir, tmp_path, monkeypatch):
-    from tickframe.plans import bar_jobs, model_jobs
+    from tickframe.plans import bar_jobs
 
     path = str(tmp_path / "model")
     splits = {r.feature: r.splits for r in model_jobs.train_stock_model(spark, tiny_dir, 3, path).collect()}
@@ -84,3 +87,36 @@ def test_forecast_has_a_row_for_an_index_without_history(spark, tmp_path):
     got = {r.index_code: r for r in forecast_index(spark, str(tmp_path)).collect()}
     assert set(got) == {"000300", "000905"} and got["000905"].latest_date is None
     assert got["000300"].latest_date == dt.date(2024, 1, 4) and got["000300"].prob_up is None
+
+
+def test_rank_correlations_match_a_plain_computation(spark):
+    rng = np.random.default_rng(4)
+    nan, inf = float("nan"), float("inf")
+    rows = []
+    for n, size in enumerate([1, 2, 9, 30]):
+        for _ in range(size):
+            a = [inf, -inf, None, nan][rng.integers(4)] if rng.random() < 0.3 else float(rng.integers(5))
+            rows.append((dt.date(2024, 1, n + 1), a, 7, None if rng.random() < 0.2 else float(rng.integers(6))))
+    panel = spark.createDataFrame(rows, "trade_date date, a double, b int, later double")
+    got = {(r.feature, r.trade_date): r.ic for r in ev.daily_rank_correlations(panel, ["a", "b"], "later").collect()}
+    want = {}
+    for date in {r[0] for r in rows}:
+        pairs = [(r[1], r[3]) for r in rows if r[0] == date and r[3] is not None and r[1] is not None and r[1] == r[1]]
+        x, y = ([sum(w < v for w in side) + sum(w == v for w in side) / 2 for v in side] for side in zip(*pairs, strict=True)) if pairs else ([], [])
+        if len(set(x)) > 1 and len(set(y)) > 1:
+            want["a", date] = np.corrcoef(x, y)[0, 1]
+    assert len(want) >= 2 and got == pytest.approx(want)
+    summary = {r.feature: r for r in ev.correlation_summary(ev.daily_rank_correlations(panel, ["a", "b"], "later"), ["a", "b"]).collect()}
+    assert summary["a"].n_dates == len(want) and summary["a"].mean_ic == pytest.approx(np.mean(list(want.values())))
+    assert tuple(summary["b"]) == ("b", 0, None, None, None, None)
+
+
+def test_recent_bars_are_scored_by_a_saved_model_and_logged(spark, tiny_dir):
+    folder = tempfile.mkdtemp(prefix="scores-")
+    model_jobs.train_stock_model(spark, tiny_dir, trees=2, model_dir=f"{folder}/model")
+    runs = [model_jobs.score_recent_bars(spark, tiny_dir, model_dir=f"{folder}/model", log_dir=f"{folder}/log") for _ in range(2)]
+    first, second = (sorted(map(tuple, run.collect())) for run in runs)
+    assert first == second and all(0 <= r[3] <= 1 for r in first)
+    assert len({r[:3] for r in first}) == len(first) > 0
+    assert spark.read.parquet(f"{folder}/log").count() == 2 * len(first)
+    assert all(0 <= (r[0] - r[2]).days <= 60 for r in first)

@@ -27,7 +27,7 @@ from ..operators import universe as uni
 from ..operators.indicators import SYMBOLS
 from ..session import materialize, run_dir
 from ..sources import tables
-from .bar_jobs import attach_member_names
+from .bar_jobs import attach_member_names, latest_trading_date
 from .features import INDEX_FEATURES, STOCK_FEATURES, index_feature_panel, stock_panel
 from .outcome_jobs import benchmark_returns, index_direction_labels
 
@@ -117,6 +117,35 @@ def rank_stocks(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TRE
     return ranked_stocks(spark, data_dir, *_panel_and_model(spark, data_dir, trees, model_dir))
 
 
+def score_recent_bars(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES, model_dir: str | None = None,
+                      log_dir: str | None = None) -> DataFrame:
+    """Score the bars of the last 60 calendar days with a saved model and append the scores to a log.
+
+    Without ``model_dir`` a model is first fitted to the labelled rows from 2,000 to 20
+    calendar days before the benchmark's latest close, and saved. ``log_dir`` is a
+    Parquet table that collects the scores of all runs; each run adds its own.
+    """
+    end = F.lit(latest_trading_date(spark, data_dir).where(F.col("index_code") == tables.BENCHMARK_INDEX)
+                .agg(F.max("latest_date")).first()[0]).cast("date")
+    panel = stored_panel(spark, data_dir)
+    if model_dir is None:
+        model_dir = run_dir(spark, "stock_model")
+        fit_final_model(panel.where(F.col("trade_date").between(F.date_sub(end, 2000), F.date_sub(end, 20))), trees, model_dir)
+    model, medians = mdl.load(model_dir)
+    eligible = uni.history_lengths(panel).where("eligible = 1").select("symbol")
+    recent = panel.where(F.col("trade_date").between(F.date_sub(end, 60), end)).select("symbol", "trade_date", *STOCK_FEATURES)
+    scored = mdl.score(model, prep.sanitize(recent.join(eligible, "symbol", "left_semi"), medians))
+    scores = materialize(scored.select(end.alias("run_date"), "symbol", F.col("trade_date").alias("signal_date"), "score"), "recent_scores")
+    scores.write.mode("append").parquet(log_dir or run_dir(spark, "score_log"))
+    return scores
+
+
+def feature_rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each stock feature ranks stocks by their later return, day by day."""
+    panel = stored_panel(spark, data_dir).where("fwd_ret is not null and drawdown is not null and benchmark_ret is not null")
+    return ev.correlation_summary(ev.daily_rank_correlations(panel, STOCK_FEATURES, "fwd_ret"), STOCK_FEATURES)
+
+
 def explain_picks(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
                   top: int = TOP_PICKS, model_dir: str | None = None) -> DataFrame:
     """Each top pick's newest feature values, listed in the model's split-count order."""
