@@ -85,6 +85,17 @@ def test_short_passages_in_many_documents_are_all_found(spark):
     assert all(r.other_id != r.doc_id for r in rows)
 
 
+def test_shared_passages_are_found_at_every_place_in_a_document(spark):
+    rng = random.Random(13)
+    long, line, common = prose(rng, 200), prose(rng, 7), prose(rng, 75)
+    texts = [" ".join([long, prose(rng, 30), long, long, prose(rng, 5), long]), prose(rng, 20) + " " + long,
+             " ".join([line] * 40), prose(rng, 9) + " " + " ".join([line] * 12), " ".join([prose(rng, 60)] * 4)]
+    texts += [" ".join([common, prose(rng, 8), common, prose(rng, 8)] * rng.randint(1, 3)) for _ in range(25)]
+    rows = passages.repeated_passages(table(spark, texts)).collect()
+    assert sorted([r.doc_id, r.start, r.end] for r in rows) == repeated_windows(texts, 50)
+    assert all(r.other_id != r.doc_id for r in rows)
+
+
 def test_languages_of_texts_not_learned_from(spark):
     rng = random.Random(7)
     kinds = {"aa": SYLLABLES, "bb": ["sch", "ung", "ei", "ver", "ö", "tz"], "цц": ["ста", "про", "ни", "ко", "во"]}

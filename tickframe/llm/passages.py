@@ -65,16 +65,17 @@ def _heads(hashes: np.ndarray, at: np.ndarray, words: int) -> np.ndarray:
     return (sums[at + words] - sums[at]) * down[at]
 
 
-def suffixes(text: bytes | None, shortest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of a text's kept suffixes and, for each, what is compared.
+def suffixes(text: bytes | None, shortest: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Positions of a text's kept suffixes and, for each, what is compared and where it comes again.
 
     That is 8 bytes for the next ``shortest - WINDOW`` words, and 2 for each of the
     ``WINDOW`` words after them and before the suffix, nearest first; 0 is past the text.
-    Surroundings that a text repeats are given once. Short texts have none.
+    Surroundings that a text repeats are given once, with the distances from their first
+    position to the later ones. Short texts have none.
     """
     words, head = (text or b"").translate(_LOWER).split(), shortest - WINDOW
     if len(words) < shortest:
-        return np.zeros(0, np.int64), np.zeros((0, AROUND), np.uint8)
+        return np.zeros(0, np.int64), np.zeros((0, AROUND), np.uint8), []
     hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
     at = minimisers(hashes)
     at = at[np.minimum(at, WINDOW) + np.minimum(len(words) - at, shortest) >= shortest]
@@ -83,8 +84,15 @@ def suffixes(text: bytes | None, shortest: int) -> tuple[np.ndarray, np.ndarray]
     near = np.lib.stride_tricks.sliding_window_view(line, WINDOW)
     heads = _heads(hashes, at, head).view(np.uint16).reshape(-1, 4)
     around = np.ascontiguousarray(np.concatenate((heads, near[at + head + WINDOW], near[at][:, ::-1]), axis=1)).view(np.uint8)
-    _, first = np.unique(around.view(f"S{AROUND}").ravel(), return_index=True)
-    return at[first], around[first]
+    _, first, group = np.unique(around.view(f"S{AROUND}").ravel(), return_index=True, return_inverse=True)
+    again = [at[:0]] * len(first)
+    if len(first) < len(at):
+        order = np.argsort(group, kind="stable")
+        sizes = np.bincount(group)
+        ends = np.cumsum(sizes)
+        for i in np.flatnonzero(sizes > 1):
+            again[i] = at[order[ends[i] - sizes[i] + 1:ends[i]]] - at[first[i]]
+    return at[first], around[first], again
 
 
 def compare_neighbours(around: np.ndarray, owner: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -131,7 +139,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Returns one row per passage: ``key``, ``start`` and ``end`` (word numbers, the end
     exclusive), ``words`` and ``other_id`` (a document that shares some of it).
     Overlapping matches are joined. White space and the case of A to Z do not count.
-    A passage that a document repeats within itself is reported once.
+    A passage that a document repeats within itself is reported at each of its places.
 
     Every such passage is found, however many documents hold it. Null and short texts have
     no passages; ``shortest`` must exceed ``WINDOW + GRAM``. The key must be a whole number; rows
@@ -145,8 +153,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         for batch in batches:
             ids, rows, held = batch.column(0).to_pylist(), [], 0
             for number, value in zip(ids, batch.column(1), strict=True):
-                at, around = suffixes(value.as_py(), shortest)
-                rows.append((np.full(len(at), number), at, around))
+                at, around, again = suffixes(value.as_py(), shortest)
+                rows.append((np.full(len(at), number), at, around, again))
                 held += len(at)
                 if held > 100_000:
                     yield _suffix_batch(rows)
@@ -155,10 +163,12 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 yield _suffix_batch(rows)
 
     texts = docs.select(F.col(f"`{key}`").cast("bigint").alias("id"), F.col(f"`{text}`").cast("binary").alias("text")).filter("id is not null")
-    array = texts.mapInArrow(cut, "around binary, id bigint, at int").repartitionByRange("around", "id", "at").sortWithinPartitions("around", "id", "at")
-    found = materialize(array.mapInArrow(lambda b: _matches(b, shortest), "id bigint, start int, end int, other bigint, at int, around binary"),
-                        "suffix-matches")
-    matches = found.filter("other is not null").select("id", "start", "end", "other").union(_equal_windows(found, shortest))
+    array = texts.mapInArrow(cut, "around binary, id bigint, at int, again array<int>").repartitionByRange("around", "id", "at").sortWithinPartitions("around", "id", "at")
+    found = materialize(array.mapInArrow(lambda b: _matches(b, shortest),
+                                         "id bigint, start int, end int, other bigint, at int, again array<int>, around binary"), "suffix-matches")
+    once = found.filter("other is not null").select("id", "start", "end", "other", "again").union(_equal_windows(found, shortest))
+    matches = (once.withColumn("further", F.explode(F.concat(F.array(F.lit(0)), "again")))
+               .select("id", (F.col("start") + F.col("further")).alias("start"), (F.col("end") + F.col("further")).alias("end"), "other"))
 
     along = Window.partitionBy("id").orderBy("start", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
@@ -183,25 +193,32 @@ def _equal_windows(found: DataFrame, shortest: int) -> DataFrame:
         return F.struct(F.lit(before).alias("before"), F.when(inside, F.concat(onwards, back)).alias("words"))
 
     windows = (found.filter("around is not null")
-               .select("id", "at", "start", "end", F.explode(F.array(*[window(n) for n in range(WINDOW)])).alias("window"))
-               .select("id", "at", "start", "end", "window.*").filter("words is not null"))
+               .select("id", "at", "again", "start", "end", F.explode(F.array(*[window(n) for n in range(WINDOW)])).alias("window"))
+               .select("id", "at", "again", "start", "end", "window.*").filter("words is not null"))
     shared = materialize(windows.groupBy("before", "words").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high"),
                          "shared-windows")
     start = F.col("at") - F.col("before")
     fresh = windows.filter(F.col("start").isNull() | (start < F.col("start")) | (start + shortest > F.col("end")))
     return fresh.join(shared, ["before", "words"]).select(
-        "id", start.alias("start"), (start + shortest).alias("end"), F.when(F.col("id") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other"))
+        "id", start.alias("start"), (start + shortest).alias("end"), F.when(F.col("id") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other"),
+        "again")
 
 
 def _suffix_batch(rows: list[tuple]) -> pa.RecordBatch:
-    ids, at, around = (np.concatenate(column) for column in zip(*rows, strict=True))
+    *columns, places = zip(*rows, strict=True)
+    ids, at, around = (np.concatenate(column) for column in columns)
+    places = [some for own in places for some in own]
+    ends = np.cumsum([0, *map(len, places)])
+    again = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([at[:0], *places]), pa.int32()))
     packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(around.shape[1]), len(around), [None, pa.py_buffer(np.ascontiguousarray(around))])
-    return pa.RecordBatch.from_arrays([packed.cast(pa.binary()), pa.array(ids, pa.int64()), pa.array(at, pa.int32())], ["around", "id", "at"])
+    return pa.RecordBatch.from_arrays([packed.cast(pa.binary()), pa.array(ids, pa.int64()), pa.array(at, pa.int32()), again],
+                                      ["around", "id", "at", "again"])
 
 
 def _matches(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
     """Matches among sorted suffixes; those with more to find also pass on their surroundings."""
     around, ids, at = np.zeros((0, AROUND), np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    again = pa.array([], pa.list_(pa.int32()))
     done = 0  # rows before it were reported and stay only as neighbours
 
     def report(upto: int) -> pa.RecordBatch:
@@ -212,18 +229,19 @@ def _matches(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.Re
         column = lambda values, kind: pa.array(values, kind, mask=~found)
         return pa.RecordBatch.from_arrays(
             [pa.array(ids[rows]), column((at - left)[rows], pa.int32()), column((at + right)[rows], pa.int32()),
-             column(ids[partner[rows]], pa.int64()), pa.array(at[rows], pa.int32()),
+             column(ids[partner[rows]], pa.int64()), pa.array(at[rows], pa.int32()), again.take(pa.array(rows)),
              pa.array([around[r].tobytes() if more[r] else None for r in rows], pa.binary())],
-            ["id", "start", "end", "other", "at", "around"])
+            ["id", "start", "end", "other", "at", "again", "around"])
 
     for batch in batches:
         new = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(-1, AROUND)
         around = np.concatenate((around, new))
         ids, at = np.concatenate((ids, batch.column(1).to_numpy())), np.concatenate((at, batch.column(2).to_numpy()))
+        again = pa.concat_arrays([again, batch.column(3).cast(again.type)])
         if len(around) > 4 * NEIGHBOURS:
             upto = len(around) - 2 * NEIGHBOURS
             yield report(upto)
             keep = max(0, upto - 2 * NEIGHBOURS)
-            around, ids, at, done = around[keep:], ids[keep:], at[keep:], upto - keep
+            around, ids, at, again, done = around[keep:], ids[keep:], at[keep:], again[keep:], upto - keep
     if len(around):
         yield report(len(around))
