@@ -32,16 +32,34 @@ def test_edited_and_partial_benchmark_items_are_found(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     docs = table(spark, texts)
     rows = decontaminate.find_passages(docs, benchmark).collect()
-    assert sorted((r.doc_id, r.item_id) for r in rows) == [(1, 0), (2, 1), (3, 6), (8, 3)]
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(1, 0), (2, 1), (3, 6), (7, 7), (8, 3)]
     exact = next(r for r in rows if r.doc_id == 1)
     assert exact.edits == 0 and abs(exact.end - exact.start - len(items[0])) <= 1
     in_blocks = decontaminate.find_passages(docs, benchmark, block_chars=300)
-    assert sorted((r.doc_id, r.item_id) for r in in_blocks.collect()) == [(1, 0), (2, 1), (3, 6), (8, 3)]
+    assert sorted((r.doc_id, r.item_id) for r in in_blocks.collect()) == [(1, 0), (2, 1), (3, 6), (7, 7), (8, 3)]
     clean = decontaminate.remove_contaminated(docs, benchmark)
-    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [0, 4, 5, 6, 7]
+    assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [0, 4, 5, 6]
     assert decontaminate.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_any_copied_stretch_of_an_item_is_found(spark):
+    rng = random.Random(14)
+    items = [prose(rng, 120), prose(rng, 30)[:190], prose(rng, 30)[:100]]
+    copies = [(i, item[at:at + 64]) for i, item in enumerate(items) for at in (*range(0, len(item) - 64, 7), len(item) - 64)]
+    docs = table(spark, [prose(rng, 40) + copy + prose(rng, 40) for _, copy in copies])
+    rows = decontaminate.find_passages(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(n, i) for n, (i, _) in enumerate(copies)]
+
+
+def test_short_items_are_found_unchanged_between_word_boundaries(spark):
+    items = ["What is 2 + 2?", " Why so ", "why so", "no", "東京", " ", ""]
+    texts = ["He asked: what is\n2 + 2? Four.", "(WHY SO)", "why soon", "what is 2 + 3?", "no", "know nor", "私は東京に行く", " ", "no, why so"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = decontaminate.find_passages(table(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(0, 0), (1, 1), (1, 2), (4, 3), (6, 4), (8, 1), (8, 2), (8, 3)]
+    assert [(r.edits, r.start, r.end) for r in rows if r.doc_id == 0] == [(0, 10, 24)]
+
+
 def test_shared_passages_are_found_whole(spark):
     rng = random.Random(6)
     shared, short = prose(rng, 90), prose(rng, 40)

@@ -5,9 +5,13 @@ m + 1 - q - kq of its character q-grams with the place where it occurs, all of
 them on diagonals no further than k apart. Shared q-grams are therefore counted
 in overlapping bands of diagonals, only bands that reach this number are kept,
 and those are verified by an alignment that stays within the band.
+
+Shorter parts of items are found where they were copied unchanged, by the hash of
+every stretch of a fixed length. Items too short for edits are looked up as they are, between word boundaries.
 """
 
 import sys
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -35,7 +39,15 @@ def _folding() -> np.ndarray:
     return table
 
 
-_FOLD = _folding()
+def _joining() -> np.ndarray:
+    """Whether a character forms words with its neighbours; in scripts written without spaces none does."""
+    table = np.zeros(0x2001, bool)
+    for c in (*range(0xE00), *range(0x10A0, 0x1100), *range(0x1200, 0x1400), *range(0x1E00, 0x2000)):
+        table[c] = unicodedata.category(chr(c))[0] in "LMN"
+    return table
+
+
+_FOLD, _JOINS = _folding(), _joining()
 
 
 def codes(text: str) -> np.ndarray:
@@ -52,6 +64,17 @@ def grams(line: np.ndarray) -> np.ndarray:
     return h
 
 
+def running_hash(line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums and factors: ``(sums[b] - sums[a]) * factors[a]`` is a hash of the characters from a to b."""
+    factor = 0x9E3779B97F4A7C15
+    up, down = np.full(len(line) + 1, factor, np.uint64), np.full(len(line) + 1, pow(factor, -1, 1 << 64), np.uint64)
+    up[0] = down[0] = 1
+    spread = (line.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+    spread ^= spread >> np.uint64(32)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(spread * np.cumprod(up)[:-1], dtype=np.uint64)))
+    return sums, np.cumprod(down)
+
+
 @dataclass
 class Index:
     """Passages of a block of benchmark items and where their q-grams occur."""
@@ -65,18 +88,31 @@ class Index:
     owner: np.ndarray
     offset: np.ndarray
     seen: np.ndarray
+    short: dict[int, tuple[np.ndarray, list]]
+    part: int
+    stretches: np.ndarray
+    source: np.ndarray
 
     @classmethod
-    def build(cls, items: list[tuple[int, str]], error: float, passage: int, shortest: int) -> Self:
-        owners, texts = [], []
+    def build(cls, items: list[tuple[int, str]], error: float, passage: int, part: int, shortest: int) -> Self:
+        owners, texts, short, stretches, source = [], [], {}, [np.zeros(0, np.uint64)], []
         for item, text in items:
             line = codes(text)
+            if len(line) < shortest:
+                filled = np.flatnonzero(line != 32)
+                if len(filled):
+                    line = line[filled[0]:filled[-1] + 1]
+                    sums, _ = running_hash(line)
+                    short.setdefault(len(line), []).append((int(sums[-1]), line, item))
+                continue
             starts = range(0, max(1, len(line) - passage // 2), passage // 2) if len(line) > passage else [0]
             for start in starts:
-                piece = line[start:start + passage]
-                if len(piece) >= shortest:
-                    owners.append(item)
-                    texts.append(piece)
+                owners.append(item)
+                texts.append(line[start:start + passage])
+            if len(line) >= part:
+                sums, factors = running_hash(line)
+                stretches.append((sums[part:] - sums[:-part]) * factors[:-part])
+                source.append(item)
         sizes = np.array([len(t) for t in texts], np.int64)
         edits = np.minimum((sizes * error).astype(np.int64), np.maximum((sizes - Q) // Q, 0))
         found = [grams(t) for t in texts]
@@ -87,8 +123,15 @@ class Index:
         distinct, first = np.unique(hashes[order], return_index=True)
         seen = np.zeros(1 << 22, bool)
         seen[(distinct >> np.uint64(42)).astype(np.int64)] = True
+        for length, known in short.items():
+            known.sort(key=lambda entry: entry[0])
+            short[length] = np.array([entry[0] for entry in known], np.uint64), known
+        source = np.repeat(np.array(source), [len(some) for some in stretches[1:]])
+        stretches = np.concatenate(stretches)
+        by_hash = np.argsort(stretches, kind="stable")
         return cls(owners, texts, edits, np.maximum(sizes + 1 - Q - edits * Q, 1), distinct,
-                   np.append(first, len(hashes)), owner[order], offset[order], seen)
+                   np.append(first, len(hashes)), owner[order], offset[order], seen, short,
+                   part, stretches[by_hash], source[by_hash])
 
     def search(self, texts: list[str]) -> list[tuple]:
         """(Number of the text, item, edits, start, end) of every item found."""
@@ -106,8 +149,9 @@ class Index:
         return out
 
     def _search_line(self, line: np.ndarray, starts: np.ndarray) -> list[tuple]:
-        best: dict[tuple, tuple] = {}
-        owner, diagonal, width = self.regions(line)
+        best: dict[tuple, tuple] = {}  # whole passages tell the edits, parts only where no whole one is found
+        at, slot = self.known(line)
+        owner, diagonal, width = self.regions(at, slot)
         for some in range(0, len(owner), 256):
             part = slice(some, some + 256)
             edits, ends = self.verify(line, owner[part], diagonal[part], width[part])
@@ -116,20 +160,65 @@ class Index:
                     doc = int(np.searchsorted(starts, end - 1, side="right")) - 1
                     end -= int(starts[doc])
                     place = (doc, self.items[o])
-                    old = best.get(place, (k, end, end))
-                    best[place] = (min(k, old[0]), min(max(0, end - len(self.texts[o])), old[1]), max(end, old[2]))
-        return [(*place, *rest) for place, rest in best.items()]
-
-    def regions(self, line: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Passage, first diagonal and band width of the bands that share enough q-grams with ``line``."""
+                    rank = (False, k)
+                    old = best.get(place, (rank, end, end))
+                    best[place] = (min(rank, old[0]), min(max(0, end - len(self.texts[o])), old[1]), max(end, old[2]))
+        unchanged = [(False, *found) for found in self.exact(line)] + [(True, *found) for found in self.copied(line, at)]
+        for partial, item, start, end in unchanged:
+            doc = int(np.searchsorted(starts, start, side="right")) - 1
+            start, end = start - int(starts[doc]), end - int(starts[doc])
+            rank, low, high = best.get((doc, item), ((partial, 0), start, end))
+            best[doc, item] = (min(rank, (partial, 0)), min(start, low), max(end, high))
+        return [(*place, k, start, end) for place, ((_, k), start, end) in best.items()]
+
+    def exact(self, line: np.ndarray) -> Iterator[tuple]:
+        """(Item, start, end) of every short item that stands in ``line`` unchanged, between word boundaries."""
+        if not self.short:
+            return
+        joins = _JOINS[np.minimum(line, len(_JOINS) - 1)]
+        edge = np.concatenate(([True], ~(joins[1:] & joins[:-1]), [True]))
+        begins = np.flatnonzero(edge[:-1] & (line != 32) & (line != _GAP))
+        sums, factors = running_hash(line)
+        for length, (hashes, known) in self.short.items():
+            at = begins[:np.searchsorted(begins, len(line) - length, side="right")]
+            at = at[edge[at + length]]
+            found = (sums[at + length] - sums[at]) * factors[at]
+            slot, ends = np.searchsorted(hashes, found), np.searchsorted(hashes, hashes, side="right")
+            same = hashes[np.minimum(slot, len(hashes) - 1)] == found
+            for start, i in zip(at[same].tolist(), slot[same].tolist(), strict=True):
+                for _, text, item in known[i:ends[i]]:
+                    if np.array_equal(text, line[start:start + length]):
+                        yield item, start, start + length
+
+    def copied(self, line: np.ndarray, at: np.ndarray) -> Iterator[tuple]:
+        """(Item, start, end) of every stretch of ``part`` characters that an item has too; ``at`` are the known q-grams."""
+        run = self.part - Q
+        begins = at[:max(0, len(at) - run)]
+        begins = begins[at[run:] - begins == run]  # all q-grams of the stretch are known
+        if not len(begins) or not len(self.stretches):
+            return
+        sums, factors = running_hash(line)
+        found = (sums[begins + self.part] - sums[begins]) * factors[begins]
+        low, high = np.searchsorted(self.stretches, found), np.searchsorted(self.stretches, found, side="right")
+        for start, first, last in zip(begins.tolist(), low.tolist(), high.tolist(), strict=True):
+            for item in self.source[first:last].tolist():
+                yield item, start, start + self.part
+
+    def known(self, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``line`` of q-grams that passages have too, and their places in ``hashes``."""
         h = grams(line)
         at = np.flatnonzero(self.seen[(h >> np.uint64(42)).astype(np.int64)])
         if not len(at) or not len(self.hashes):
-            return (np.zeros(0, np.int64),) * 3
-        # A stretch as long as the shortest passage must hold as many known q-grams as any passage needs.
+            return (np.zeros(0, np.int64),) * 2
         slot = np.minimum(np.searchsorted(self.hashes, h[at]), len(self.hashes) - 1)
         same = self.hashes[slot] == h[at]
-        at, slot = at[same], slot[same]
+        return at[same], slot[same]
+
+    def regions(self, at: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passage, first diagonal and band width of the bands that hold enough of the known q-grams."""
+        if not len(at):
+            return (np.zeros(0, np.int64),) * 3
+        # A stretch as long as the shortest passage must hold as many known q-grams as any passage needs.
         least, reach = int(self.need.min()), int(max(len(t) for t in self.texts) + self.edits.max())
         ahead = np.searchsorted(at, at + reach) - np.arange(len(at))
         behind = np.arange(len(at)) - np.searchsorted(at, at - reach)
@@ -182,29 +271,30 @@ class Index:
 
 
 def index_blocks(benchmark: DataFrame, item: str = "item_id", text: str = "text", error: float = 0.1, passage: int = 200,
-                 shortest: int = 48, block_chars: int = 5_000_000) -> Iterator[Broadcast]:
+                 part: int = 64, shortest: int = 48, block_chars: int = 4_000_000) -> Iterator[Broadcast]:
     """The benchmark's passages, indexed in blocks of about ``block_chars`` characters and sent to all tasks.
 
     There is one block at least. Items longer than ``passage`` characters are cut into
-    overlapping passages, so that a part of an item is found too. Items shorter than
-    ``shortest`` would match by chance and are left out, as are null texts.
+    overlapping passages. Any stretch of at least ``part`` characters that was copied
+    unchanged from an item is found too. Items shorter than ``shortest`` would match by chance if edited:
+    they must occur unchanged, between word boundaries. Null and blank texts are left out.
     """
     context = benchmark.sparkSession.sparkContext
-    items = benchmark.select(F.col(f"`{item}`").alias("item"), F.col(f"`{text}`").alias("text")).filter(F.length("text") >= shortest).distinct()
+    items = benchmark.select(F.col(f"`{item}`").alias("item"), F.col(f"`{text}`").alias("text")).filter("text is not null").distinct()
     block, size, blocks = [], 0, 0
     for row in items.toLocalIterator():
         block.append((row["item"], row["text"]))
         size += len(row["text"])
         if size >= block_chars:
-            yield context.broadcast(Index.build(block, error, passage, shortest))
+            yield context.broadcast(Index.build(block, error, passage, part, shortest))
             block, size, blocks = [], 0, blocks + 1
     if block or not blocks:
-        yield context.broadcast(Index.build(block, error, passage, shortest))
+        yield context.broadcast(Index.build(block, error, passage, part, shortest))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
                   **options) -> DataFrame:
-    """Occurrences of benchmark passages in documents, with at most 10 % of their characters edited.
+    """Occurrences of benchmark items and parts of them in documents, with at most 10 % of their characters edited.
 
     Returns one row per document and item found: ``key``, ``item``, ``edits`` (of the
     best passage), ``start`` and ``end`` (characters of the document that the found
