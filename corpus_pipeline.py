@@ -33,20 +33,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies.
+    """One row, the one with the smallest id, of each group of near copies.
 
-    Of rows that repeat an id one stays. Documents without an id stay.
+    Every row counts by itself: rows that share an id but not their text stay. Of rows
+    with equal ids the first one written stays; those without an id come last.
     """
-    groups = near_duplicate_groups(docs.filter("doc_id is not null"), max_bits=2, shingle=3)
-    first = materialize(groups.filter("doc_id = component_id").groupBy(F.col("doc_id").alias("_kept"))
-                        .agg((F.count(F.lit(1)) > 1).alias("_repeated")), "kept-documents")
+    # Row numbers are written, since they could differ when computed again.
+    numbered = materialize(docs.select(packed(docs), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
+    groups = near_duplicate_groups(numbered.select(order.alias("place"), F.col("doc.text").alias("text")), max_bits=2, shingle=3, key="place")
+    first = materialize(groups.filter("place = component_id").select(F.col("place.row").alias("_kept")), "kept-documents")
     # The short side is hashed, so that the texts are moved but not sorted.
-    kept = (docs.select(packed(docs), F.col("doc_id").alias("id")).join(first.hint("shuffle_hash"), F.col("id") == F.col("_kept"), "left")
-            .filter("id is null or _kept is not null"))
-    if not first.filter("_repeated").isEmpty():
-        once = kept.filter("_repeated").dropDuplicates(["id"])
-        kept = kept.filter("_repeated is null or not _repeated").union(once)
-    return kept.select(*unpacked(docs.columns, {}))
+    return numbered.join(first.hint("shuffle_hash"), F.col("row") == F.col("_kept")).select(*unpacked(docs.columns, {}))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

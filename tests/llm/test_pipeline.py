@@ -23,4 +23,11 @@ def test_stages_accept_odd_documents(spark, odd_dir, empty):
 def test_one_of_each_group_stays(spark, small_dir):
     docs = spark.createDataFrame([(1, "a b c d"), (2, "A b  c d"), (3, "x"), (3, "x"), (None, "x"), (4, None), (5, "")], "doc_id long, text string")
     kept = corpus_pipeline.keep_one_near_copy(spark, docs, small_dir).collect()
-    assert sorted(r.doc_id or 0 for r in kept) == [0, 1, 3, 4]
+    assert sorted(r.doc_id or 0 for r in kept) == [1, 3, 4]
+
+
+def test_rows_with_one_id_or_none_are_compared_by_their_texts(spark, small_dir):
+    docs = spark.createDataFrame([(1, "a b c d"), (1, "e f g h"), (1, "e f g h"), (None, "i j k l"), (None, "i j k l"), (None, "a b c d")],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_near_copy(spark, docs, small_dir).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "i j k l"), (1, "a b c d"), (1, "e f g h")]
