@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import decontaminate, exact_dedup, language, mixing, passages, quality, sharding, simhash, warc
+from tickframe.llm import (decontaminate, exact_dedup, language, link_trust, mixing, passages, quality, sharding, simhash,
+                           vector_codes, warc)
 from tickframe.llm.common import is_held_out, word_count
 from tickframe.session import materialize
 
@@ -88,3 +89,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with others."""
     return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def vector_codes_with_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with what the code loses, also in total per label."""
+    vectors = _table(spark, data_dir, "embeddings")
+    books = vector_codes.learn_codebooks(vectors)
+    coded = materialize(vector_codes.encode_vectors(vectors.select("vec_id", "embedding", "label"), books).drop("embedding"), "vector-codes")
+    totals = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by its URL and by the hosts that its host links to."""
+    judged = link_trust.judge_pages(_table(spark, data_dir, "pages"))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
