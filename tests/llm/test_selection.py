@@ -44,6 +44,15 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     assert mixing.mix_sources(docs.limit(0), words.cast("long")).count() == 0
 
 
+def test_sources_without_words_take_nothing(spark):
+    docs = spark.createDataFrame([(1, "a", None), (2, "a", 0), (3, "b", 7), (4, "b", 3), (5, None, 0)], "doc_id long, source string, size long")
+    taken = {r.doc_id: r.taken for r in mixing.mix_sources(docs, F.col("size")).collect()}
+    assert taken[1] == taken[2] == taken[5] == 0
+    assert taken[3] + taken[4] in (13, 17)  # 15 words are wanted
+    blank = mixing.mix_sources(docs.filter("size is null or size = 0"), F.col("size")).collect()
+    assert len(blank) == 3 and all(r.taken == r.target == 0 for r in blank)
+
+
 def test_matrix_sums_and_law():
     matrix = sharding.communication_matrix([5, 0, 70, 25], [34, 33, 33], seed=3)
     assert matrix.sum(axis=1).tolist() == [5, 0, 70, 25] and matrix.sum(axis=0).tolist() == [34, 33, 33]

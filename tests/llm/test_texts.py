@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +53,44 @@ def test_any_copied_stretch_of_an_item_is_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in rows) == [(n, i) for n, (i, _) in enumerate(copies)]
 
 
+def plain_edits(pattern: str, text: str) -> int:
+    """Fewest edits with which ``pattern`` occurs anywhere in ``text``."""
+    row = [0] * (len(text) + 1)
+    for i, p in enumerate(pattern, 1):
+        last, row = row, [i]
+        for j, t in enumerate(text, 1):
+            row.append(min(last[j - 1] + (p != t), last[j] + 1, row[j - 1] + 1))
+    return min(row)
+
+
+def test_search_equals_plain_edit_distances():
+    rng = random.Random(4)
+    items = ["".join(rng.choice("abcde ") for _ in range(60)).strip().replace("  ", " x") for _ in range(12)]
+    items = [re.sub(" +", " ", item) for item in items]
+    texts = []
+    for _ in range(150):
+        copy = list(rng.choice(items))
+        for _ in range(rng.randint(0, 9)):
+            copy[rng.randrange(len(copy))] = rng.choice("abcdexyz")
+        texts.append("pre " + "".join(copy) + " post")
+    index = decontaminate.Index.build(list(enumerate(items)), 0.1, 200, 64, 48)
+    found = {(row, item): edits for row, item, edits, _, _ in index.search(texts)}
+    expected = {(row, i): k for row, text in enumerate(texts) for i, item in enumerate(items)
+                if (k := plain_edits(item, text)) <= len(item) // 10}
+    assert found == expected and 30 < len(found) < 150
+
+
+def test_repetitive_texts_take_little_work(spark):
+    code = "".join("    " * (i % 7) + f"value_{i * 7 % 13} = count + {i % 5}\n" for i in range(900))
+    benchmark = spark.createDataFrame([(i, code[i * 40:i * 40 + 700]) for i in range(200)] + [(900, "-" * 180 + " the end of the table comes after this long ruler")], "item_id long, text string")
+    other = "".join("\t" * (i % 9) + f"if (left{i % 11} > right) {{ offset -= {i % 3}; }}\n" for i in range(3000))
+    texts = ["-" * 80_000, other, "x = 1\n" + "-" * 300 + " the  end of the\ttable comes after this long ruler", " " * 50_000, "=-" * 30_000]
+    started = time.monotonic()
+    found = decontaminate.find_passages(table(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(2, 900)}
+    assert time.monotonic() - started < 60
+
+
 def test_short_items_are_found_unchanged_between_word_boundaries(spark):
     items = ["What is 2 + 2?", " Why so ", "why so", "no", "東京", " ", ""]
     texts = ["He asked: what is\n2 + 2? Four.", "(WHY SO)", "why soon", "what is 2 + 3?", "no", "know nor", "私は東京に行く", " ", "no, why so"]

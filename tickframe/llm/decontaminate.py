@@ -8,6 +8,9 @@ and those are verified by an alignment that stays within the band.
 
 Shorter parts of items are found where they were copied unchanged, by the hash of
 every stretch of a fixed length. Items too short for edits are looked up as they are, between word boundaries.
+
+White space counts as one space, and a pattern of a few characters that goes on repeating is cut short, in
+documents and items alike. Indents, rulers and empty tables would otherwise share all their q-grams with each other.
 """
 
 import sys
@@ -25,6 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Q = 8
+#: Patterns of up to this many characters are cut short where they repeat.
+PERIOD = 32
+#: Pairs of equal q-grams compared at once.
+PAIRS = 4_000_000
 _GAP = 0xFFFFFFFF  # stands between texts; no character has this code
 
 
@@ -50,9 +57,25 @@ def _joining() -> np.ndarray:
 _FOLD, _JOINS = _folding(), _joining()
 
 
-def codes(text: str) -> np.ndarray:
-    """The text's folded characters as numbers, at unchanged positions."""
-    return _FOLD[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
+def codes(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The text's folded characters as numbers, without needless repeats, and their positions in the text.
+
+    A character goes if a pattern of up to ``PERIOD`` characters ends there for the third time in a row.
+    """
+    line = _FOLD[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
+    blank = line == 32
+    places = np.flatnonzero(~(blank & np.concatenate(([False], blank[:-1]))))
+    line = line[places]
+    h = grams(line)
+    repeated = np.zeros(len(line), bool)
+    for period in range(1, min(PERIOD, len(h) - 1) + 1):
+        same = np.flatnonzero(h[period:] == h[:-period])
+        run = max(0, 2 * period - Q)  # so many q-grams before it must repeat as well
+        last = same[run:]
+        repeated[last[last - same[:len(last)] == run] + period + Q - 1] = True
+    if repeated.any():
+        places, line = places[~repeated], line[~repeated]
+    return line, places
 
 
 def grams(line: np.ndarray) -> np.ndarray:
@@ -97,7 +120,7 @@ class Index:
     def build(cls, items: list[tuple[int, str]], error: float, passage: int, part: int, shortest: int) -> Self:
         owners, texts, short, stretches, source = [], [], {}, [np.zeros(0, np.uint64)], []
         for item, text in items:
-            line = codes(text)
+            line, _ = codes(text)
             if len(line) < shortest:
                 filled = np.flatnonzero(line != 32)
                 if len(filled):
@@ -137,14 +160,17 @@ class Index:
         """(Number of the text, item, edits, start, end) of every item found."""
         out, row = [], 0
         while row < len(texts):  # some texts at a time, joined, with a gap between them
-            lines, starts, length = [], [], 0
+            lines, starts, places, length = [], [], [], 0
             while row + len(starts) < len(texts) and length < 500_000:
-                line = codes(texts[row + len(starts)])
+                line, at = codes(texts[row + len(starts)])
                 starts.append(length)
+                places.append(at)
                 lines += [line, np.full(Q, _GAP, np.uint32)]
                 length += len(line) + Q
             found = self._search_line(np.concatenate(lines), np.array(starts))
-            out += [(row + doc, *rest) for doc, *rest in found]
+            for doc, item, edits, start, end in found:
+                at = places[doc]
+                out.append((row + doc, item, edits, int(at[start]), int(at[min(end, len(at)) - 1]) + 1))
             row += len(starts)
         return out
 
@@ -224,20 +250,28 @@ class Index:
         behind = np.arange(len(at)) - np.searchsorted(at, at - reach)
         dense = ahead + behind >= least
         at, slot = at[dense], slot[dense]
+        pairs = np.concatenate(([0], np.cumsum(self.first[slot + 1] - self.first[slot])))
+        found, begin = [], 0
+        while begin < len(at):
+            # Parts of the text overlap by the longest place, so that every place lies within one of them.
+            end = max(np.searchsorted(pairs, pairs[begin] + PAIRS, side="right") - 1, np.searchsorted(at, at[begin] + 2 * reach), begin + 1)
+            found.append(self._bands(at[begin:end], slot[begin:end]))
+            begin = len(at) if end >= len(at) else np.searchsorted(at, at[end] - reach)
+        key = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+        owner, band = key >> 40, key & ((1 << 40) - 1)
+        step = self.edits[owner] + 1
+        return owner, band * step - (1 << 12), 2 * step
+
+    def _bands(self, at: np.ndarray, slot: np.ndarray) -> np.ndarray:
+        """Passage and number, in one key, of the bands that hold as many of the q-grams at ``at`` as the passage needs."""
         times = self.first[slot + 1] - self.first[slot]
         entry = np.repeat(self.first[slot] - np.concatenate(([0], np.cumsum(times)[:-1])), times) + np.arange(times.sum())
         passage, diagonal = self.owner[entry], np.repeat(at, times) - self.offset[entry]
-        step = self.edits[passage] + 1
-        base = diagonal + (1 << 12)  # passages are shorter, so this is never negative
-        band = base // step
+        # Passages are shorter than what is added, so that this is never negative.
+        band = (diagonal + (1 << 12)) // (self.edits[passage] + 1)
         # Bands are two steps wide and start every step: each hit lies in two of them.
-        key = np.concatenate((passage << 40 | band, passage << 40 | (band - 1)))
-        found, counts = np.unique(key, return_counts=True)
-        owner, band = found >> 40, found & ((1 << 40) - 1)
-        keep = counts >= self.need[owner]
-        owner, band = owner[keep], band[keep]
-        width = 2 * (self.edits[owner] + 1)
-        return owner, band * (self.edits[owner] + 1) - (1 << 12), width
+        found, counts = np.unique(np.concatenate((passage << 40 | band, passage << 40 | (band - 1))), return_counts=True)
+        return found[counts >= self.need[found >> 40]]
 
     def verify(self, line: np.ndarray, owner: np.ndarray, diagonal: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Fewest edits with which each passage occurs within its band, and where it then ends.

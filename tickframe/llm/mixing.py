@@ -6,6 +6,10 @@ fixed size. For that sample each document draws random odds, which are divided
 by the document's odds of inclusion, and the smallest quotients are taken until
 the remaining words are used up.
 
+The same is drawn several times with other odds, and each source keeps the draw whose
+words come nearest to its target. Only small sources gain by that; a large one is as
+near as half a document in any draw.
+
 The order is never sorted as a whole. Ranks fall into about sqrt(n) bands per
 source; running sums over the bands find the band that holds the cut, and only
 that band is sorted. What remains is one threshold per source, so documents are
@@ -21,8 +25,8 @@ from tickframe.llm.common import packed, uniform, unpacked
 from tickframe.session import materialize
 
 WEIGHTS = (5, 2, 1)
-#: Documents that may be added past the cut, to come closer to the target.
-FILLERS = 3
+#: Draws to choose from for each source.
+DRAWS = 16
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5,
@@ -71,67 +75,57 @@ def mix_sources(docs: DataFrame, size: Column, key: str = "doc_id", source: str
     base = docs.select(
         packed(docs), F.col(f"`{source}`").alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size"),
         F.coalesce(preference if preference is not None else F.lit(1.0), F.lit(1.0)).cast("double").alias("preference"),
-        uniform(seed, F.col(f"`{key}`")).alias("u"))
-    # Odds of the draw over odds of inclusion, mapped to (0, 1). The odds that all documents of a
-    # source share do not change their order and are left out.
-    u = F.col("u")
-    ranked = base.withColumn("rank", u / (u + F.col("preference") * (1 - u)))
-    narrow = materialize(ranked.select("source", "size", "rank"), "mix-ranks")
+        F.xxhash64(F.lit(seed), F.col(f"`{key}`")).alias("lot"))
+    narrow = materialize(base.drop("doc"), "mix-lots")
 
     sizes = narrow.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
-    certain = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    certain = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     sources = materialize(
         source_targets(sizes, weights, share, max_copies).withColumn("certain", certain)
         .withColumn("budget", F.col("target") - F.col("certain") * F.col("source_size")), "mix-sources")
     cuts = materialize(_cuts(narrow, sources), "mix-cuts")
 
-    chosen = ranked.join(cuts.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    sampled = F.coalesce((F.col("rank") <= F.col("cut")) | F.array_contains("fillers", F.col("rank")), F.lit(False))
-    copies = F.when(F.col("target") > 0, F.col("certain") + F.when(sampled & (F.col("budget") > 0), 1).otherwise(0)).otherwise(0)
+    chosen = base.join(cuts.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    sampled = (_rank() <= F.col("cut")) & (F.col("budget") > 0)
+    copies = F.when(F.col("target") > 0, F.col("certain") + sampled.cast("int")).otherwise(0)
     return chosen.select(*unpacked(docs.columns, {
         "size": F.col("size"), "source_size": F.col("source_size"), "target": F.col("target"),
         "copies": copies.cast("int"), "taken": (copies * F.col("size")).cast("long")}))
 
 
-def _cuts(narrow: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per source, the largest rank up to which the sizes fit the budget, and a few more documents to fill what is left.
+def _rank() -> Column:
+    """Odds of a document's ``draw`` over its odds of inclusion, mapped to (0, 1).
 
-    Each filler is the document past the cut whose size comes nearest to the rest, as long as taking
-    it comes nearer than taking none.
+    The odds that all documents of a source share do not change their order and are left out.
     """
-    named = sources.withColumnRenamed("source", "_source")
-    same = F.col("source").eqNullSafe(F.col("_source"))
-    banded = narrow.join(named, same).withColumn("band", F.floor(F.col("rank") * F.sqrt("documents")))
-    bands = banded.groupBy("source", "budget", "band").agg(F.sum("size").alias("words"), F.max("rank").alias("top"))
-    along = Window.partitionBy("source").orderBy("band")
+    u = uniform(0, "lot", "draw")
+    return u / (u + F.col("preference") * (1 - u))
+
+
+def _cuts(narrow: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per source, the draw that comes nearest to the budget and the largest rank that it takes."""
+    named = sources.select(F.col("source").alias("_source"), "budget", "documents")
+    banded = (narrow.join(named, F.col("source").eqNullSafe(F.col("_source")))
+              .withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(DRAWS - 1))))
+              .withColumn("rank", _rank()).withColumn("band", F.floor(F.col("rank") * F.sqrt("documents"))))
+    bands = banded.groupBy("source", "draw", "budget", "band").agg(F.sum("size").alias("words"), F.max("rank").alias("top"))
+    along = Window.partitionBy("source", "draw").orderBy("band")
     running = (bands.withColumn("through", F.sum("words").over(along))
                .withColumn("below", F.max("top").over(along.rowsBetween(Window.unboundedPreceding, -1))))
     crossing = materialize(
-        running.filter(F.col("through") > F.col("budget")).groupBy("source")
+        running.filter(F.col("through") > F.col("budget")).groupBy("source", "draw")
         .agg(F.min(F.struct("band", (F.col("through") - F.col("words")).alias("before"), "below")).alias("first"))
-        .select(F.col("source").alias("_at"), F.col("first.band").alias("_band"), F.col("first.before").alias("before"),
-                F.coalesce("first.below", F.lit(0.0)).alias("below")), "mix-bands")
-
-    inside = banded.join(crossing, F.col("source").eqNullSafe(F.col("_at")) & (F.col("band") == F.col("_band")))
-    by_rank = Window.partitionBy("source").orderBy("rank").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = inside.withColumn("through", F.col("before") + F.sum("size").over(by_rank))
-    fits = F.col("through") <= F.col("budget")
-    edge = materialize(
-        summed.groupBy("source", "budget", "before", "below")
-        .agg(F.max(F.when(fits, F.col("rank"))).alias("in_band"), F.max(F.when(fits, F.col("through"))).alias("reached"))
-        .select(F.col("source").alias("_source"), F.coalesce("in_band", "below").alias("cut"),
-                (F.col("budget") - F.coalesce("reached", "before")).alias("rest")), "mix-edges")
-    filled = edge.withColumn("fillers", F.array().cast("array<double>"))
-    off = F.abs(F.col("size") - F.col("rest"))
-    nearest = off + F.col("rank") / 2  # among sizes equally near, the first in rank
-    for _ in range(FILLERS):
-        free = narrow.join(filled, same).filter((F.col("rank") > F.col("cut")) & ~F.array_contains("fillers", F.col("rank")))
-        best = (free.groupBy("source", "rest").agg(F.min_by("rank", nearest).alias("next"), F.min_by("size", nearest).alias("words"))
-                .filter(F.abs(F.col("words") - F.col("rest")) < F.col("rest")).select(F.col("source").alias("_filled"), "next", "words"))
-        filled = materialize(
-            filled.join(best, F.col("_source").eqNullSafe(F.col("_filled")), "left").select(
-                "_source", "cut", (F.col("rest") - F.coalesce("words", F.lit(0))).alias("rest"),
-                F.when(F.col("next").isNull(), F.col("fillers")).otherwise(F.array_append("fillers", F.col("next"))).alias("fillers")), "mix-edges")
+        .select(F.col("source").alias("_at"), F.col("draw").alias("_draw"), F.col("first.band").alias("_band"),
+                F.col("first.before").alias("before"), F.coalesce("first.below", F.lit(0.0)).alias("below")), "mix-bands")
+
+    inside = banded.join(crossing, F.col("source").eqNullSafe(F.col("_at")) & (F.col("draw") == F.col("_draw")) & (F.col("band") == F.col("_band")))
+    by_rank = Window.partitionBy("source", "draw").orderBy("rank").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # A draw can end before the crossing band or with any document in it.
+    ends = inside.withColumn("through", F.col("before") + F.sum("size").over(by_rank)).select(
+        "source", "draw", F.explode(F.array(F.struct(F.abs(F.col("before") - F.col("budget")).alias("off"), F.col("below").alias("cut")),
+                                            F.struct(F.abs(F.col("through") - F.col("budget")).alias("off"), F.col("rank").alias("cut")))).alias("end"))
+    best = ends.groupBy("source").agg(F.min(F.struct("end.off", "draw", "end.cut")).alias("best")).select(
+        F.col("source").alias("_source"), F.col("best.draw").alias("draw"), F.col("best.cut").alias("cut"))
     # A source without a crossing band is taken whole.
-    return (sources.join(filled, same, "left").drop("_source", "rest")
-            .withColumn("cut", F.coalesce("cut", F.lit(1.0))))
+    return (sources.join(best, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+            .withColumns({"draw": F.coalesce("draw", F.lit(0)), "cut": F.coalesce("cut", F.lit(1.0))}))
