@@ -166,6 +166,14 @@ def test_languages_of_texts_not_learned_from(spark):
     assert {r.lang_pred for r in language.identify_language(docs, {}).collect()} == {"und"}
 
 
+def test_texts_without_letters_have_no_language(spark):
+    profiles = {"a": language.text_vectors(["some words"], 64)[0], "b": language.text_vectors(["\U00030000\U00030001"], 64)[0]}
+    texts = table(spark, ["\u0301\u0302 12", "", None, "!?", "\U00030000\U00030001", "words"])
+    found = {r.doc_id: r.lang_pred for r in language.identify_language(texts.withColumn("score", F.lit("mine")), profiles).collect()}
+    assert found == {0: "und", 1: "und", 2: "und", 3: "und", 4: "b", 5: "a"}
+    assert language.identify_language(texts.limit(0), profiles).count() == 0
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(8)
     texts = [prose(rng, 50) + "." if i % 3 else " ".join(w + rng.choice(["***", "%%%"]) for w in prose(rng, 50).split()) for i in range(300)]

@@ -26,9 +26,9 @@ _BLOCK_CHARS, _BLOCK_TEXTS = 1_000_000, 256
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """Code table: a letter's lower-case form, or 0 for anything that is not a letter."""
+    """Code table: the lower-case form of a letter or of a mark on one, or 0 for anything else."""
     table = np.zeros(sys.maxunicode + 1, np.uint32)
-    for c in range(0x30000):  # no letters are assigned beyond, save for rare ideographs
+    for c in range(0x40000):  # no letters are assigned beyond
         if chr(c).isalpha() or unicodedata.category(chr(c)) in ("Mn", "Mc"):
             lower = chr(c).lower()
             table[c] = ord(lower) if len(lower) == 1 else c
@@ -42,13 +42,15 @@ def letter_vector(code: int, size: int) -> np.ndarray:
 
 
 def triples(text: str) -> np.ndarray:
-    """Codes of all letter triples of a text, with one space between words and at both ends."""
+    """Codes of all letter triples of a text, with one space between words and at both ends; none if there are only marks."""
+    if not any(map(str.isalpha, text)):
+        return np.zeros(0, np.uint64)
     line = _letters()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
     line = np.concatenate(([0], line, [0])).astype(np.uint64)
     keep = np.ones(len(line), bool)
     keep[1:] = (line[1:] != 0) | (line[:-1] != 0)
     line = line[keep]
-    return line[:-2] << np.uint64(42) | line[1:-1] << np.uint64(21) | line[2:] if len(line) > 2 else line[:0]
+    return line[:-2] << np.uint64(42) | line[1:-1] << np.uint64(21) | line[2:]
 
 
 def text_vectors(texts: list[str | None], size: int) -> np.ndarray:
