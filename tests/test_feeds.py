@@ -22,7 +22,8 @@ def day(n):
 
 def test_quote_bodies(spark):
     # Deliberately broken responses.
-    bodies = [f"[{BAR}]", BAR, f"[{BAR}] done", f"[1,{BAR},null,\"x\"]", f"[{BAR}", "[]", "null", "", "<html>", f"[{BAR}],[{BAR}]", '[{"day":"2024-02-30"}]']
+    bodies = [f"[{BAR}]", BAR, f"[{BAR}] done", f"[1,{BAR},null,\"x\"]", f"[{BAR}", "[]", "null", "", "<html>", f"[{BAR}],[{BAR}]", '[{"day":"2024-02-30"}]',
+              "[{'day':'2024-01-02','open':'10'}]", '[{"day":"2024-01-02","open":NaN}]']
     rows = [(i, 1, " a ", None, 200, b) for i, b in enumerate(bodies)]
     sent = spark.createDataFrame(rows, "payload_id long, run_id long, symbol string, requested_at timestamp, http_status int, body string")
     parsed = pay.parse_quote_payloads(sent)
@@ -30,17 +31,17 @@ def test_quote_bodies(spark):
     assert sorted((r.payload_id, r.position) for r in found) == [(0, 0), (3, 1)]
     assert (found[0].open, found[0].high, found[0].low, found[0].close) == (10.0, 10.0, None, None)
     reasons = {r.payload_id: r.reason for r in pay.quote_quarantine(sent, parsed).collect()}
-    assert set(reasons) == set(range(11)) - {0, 3}
-    assert reasons[1] == "invalid_json" and reasons[5] == "empty_array" and reasons[10] == "no_valid_rows"
+    assert set(reasons) == set(range(13)) - {0, 3}
+    assert reasons[1] == reasons[11] == reasons[12] == "invalid_json" and reasons[5] == "empty_array" and reasons[10] == "no_valid_rows"
 
 
 def test_kline_bodies(spark):
     good = '{"data":{"klines":["2024-01-02,1,2,3,0.5,9,8,7,6,5,4","2024-01-03,1,2"]}}'
-    rows = [(i, 1, s, None, b) for i, (s, b) in enumerate([("1.600000", good), ("600000", good), ("0.1", good + "}"), ("0.1", '{"data":null}')])]
+    rows = [(i, 1, s, None, b) for i, (s, b) in enumerate([("1.600000", good), ("600000", good), ("0.1", good + "}"), ("0.1", '{"data":null}'), ("0.1", good.replace('"', "'"))])]
     sent = spark.createDataFrame(rows, "payload_id long, run_id long, secid string, requested_at timestamp, body string")
     parsed = pay.parse_kline_payloads(sent)
     assert sorted((r.payload_id, r.symbol, r.close, r.low) for r in parsed.collect()) == [(0, "600000", 2.0, 0.5), (1, None, 2.0, 0.5)]
-    assert {r.payload_id: r.reason for r in pay.kline_quarantine(sent, parsed).collect()} == {2: "invalid_json", 3: "no_data"}
+    assert {r.payload_id: r.reason for r in pay.kline_quarantine(sent, parsed).collect()} == {2: "invalid_json", 3: "no_data", 4: "invalid_json"}
 
 
 def test_nan_is_missing_and_not_large(spark):

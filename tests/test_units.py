@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tickframe.functions.ordinal import with_positions
+from tickframe.functions.ordinal import sum_before, with_positions
 from tickframe.functions.quantiles import column_percentiles
 from tickframe.functions.windows import Series, add_ewm
 from tickframe.operators import evaluation as ev
@@ -224,6 +224,34 @@ def test_top_fraction_matches_a_sort(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("spread", [0.0, 1e-3])
+def test_crowded_scores_are_ordered_exactly(spark, spread):
+    rng = random.Random(12)
+    rows = [("m", 2021, f"{i % 500:06d}", START + dt.timedelta(days=i // 500), 0.5 + spread * rng.random() ** 9, int(rng.random() < 0.3)) for i in range(5000)]
+    rows += [("n", 2021, "000001", START, 0.1, 1)]
+    df = spark.createDataFrame(rows, "model_version string, year int, symbol string, signal_date date, score double, label int").repartition(6)
+    got = {(r.model_version, r.symbol, r.signal_date) for r in ev.top_fraction(df, ["model_version", "year"], 0.1).collect()}
+    want = sorted((r for r in rows if r[0] == "m"), key=lambda r: (-r[4], r[2], r[3]))[:500]
+    assert got == {(r[0], r[2], r[3]) for r in want}
+    auc = {r.model_version: r.auc for r in ev.exact_auc(df, ["model_version"]).collect()}
+    ranked, below, wins = sorted(set(r[4] for r in rows[:5000])), 0, 0.0
+    counts = {s: [0, 0] for s in ranked}
+    for r in rows[:5000]:
+        counts[r[4]][r[5]] += 1
+    for score in ranked:
+        negatives, positives = counts[score]
+        wins += positives * (below + negatives / 2)
+        below += negatives
+    assert auc == {"m": pytest.approx(wins / below / (5000 - below)), "n": None}
+
+
+def test_sums_before_a_row(spark):
+    rows = [(g, i, i % 3) for g in "ab" for i in range(900)]
+    df = spark.createDataFrame(rows, "g string, i int, v int").repartition(5)
+    found = {(r.g, r.i): r.before for r in sum_before(df, ["g"], [F.col("i").desc()], F.col("v"), "before").collect()}
+    assert found == {(g, i): sum(j % 3 for j in range(i + 1, 900)) for g, i, _ in rows}
+
+
 def test_positions_follow_a_global_order(spark):
     rows = [(f"{i % 7:06d}", START + dt.timedelta(days=i % 5)) for i in range(35)]
     df = spark.createDataFrame(rows, "symbol string, trade_date date").distinct()

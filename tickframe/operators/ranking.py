@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.ordinal import score_bucket, with_positions
+from ..functions.ordinal import sum_before
 
 # Oldest-to-newest weights by how many recent scores a symbol has.
 RECENCY_WEIGHTS = {3: (0.1, 0.2, 0.7), 2: (0.2, 0.8), 1: (1.0,)}
@@ -63,7 +63,7 @@ def rank_within(df: DataFrame, run: list[str], score: str = "weighted_score", ra
 def rank_all(df: DataFrame, score: str = "weighted_score", rank_col: str = "rank") -> DataFrame:
     """Rank all rows together, best first, ties to the smaller symbol; no task sorts them all."""
     order = [F.col(score).desc(), F.col("symbol")]
-    placed = with_positions(df, [], score_bucket(score, descending=True), order, rank_col, None)
+    placed = sum_before(df, [], order, F.lit(1), rank_col)
     return placed.withColumn(rank_col, (F.col(rank_col) + 1).cast("int"))
 
 

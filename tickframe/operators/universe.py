@@ -17,6 +17,8 @@ from ..sources.tables import UNIVERSE_INDEXES
 
 UNIVERSE_CAP = 500
 UNKNOWN_NAME = "unknown"
+#: Bars that a symbol needs before it is scored.
+MIN_BARS = 30
 
 
 def qualify_symbols(symbols: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def latest_trading_dates(index_bars: DataFrame) -> DataFrame:
         F.count_if(has_close).cast("bigint").alias("n_days"))
 
 
-def history_lengths(bars: DataFrame, min_bars: int = 30) -> DataFrame:
+def history_lengths(bars: DataFrame, min_bars: int = MIN_BARS) -> DataFrame:
     """Per symbol: bar count, last date, and whether it has enough history to be scored."""
     out = bars.groupBy("symbol").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_bars"), F.max("trade_date").alias("last_date"))

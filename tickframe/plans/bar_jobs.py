@@ -30,10 +30,10 @@ def upsert_daily_bars(feed: DataFrame, table: VersionedTable, arrived: list[str]
     out; that is refused if other merged files have left the feed.
     """
     merged = table.merged_files()
-    files = source_files(feed if arrived is None else feed.where(F.col(FILE_PATH).isin(arrived)))
+    files = source_files(table.spark, feed.inputFiles() if arrived is None else arrived)
     restart = any(path in merged and merged[path] != seen for path, seen in files.items())
     if restart:
-        files = source_files(feed)
+        files = source_files(table.spark, feed.inputFiles())
         if gone := merged.keys() - files.keys():
             raise ValueError(f"a merged file was replaced, but {len(gone)} others are no longer in the feed, such as {min(gone)}")
         rows = feed

@@ -9,8 +9,11 @@ Fits are distributed by MLlib; the driver only loops over folds and indexes.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,7 @@ from ..operators import prep
 from ..operators import ranking as rk
 from ..operators import reports as rep
 from ..operators import universe as uni
+from ..operators.benchmark import INDEXES
 from ..operators.indicators import SYMBOLS
 from ..session import materialize, run_dir
 from ..sources import tables
@@ -105,8 +109,7 @@ def ranked_stocks(spark: SparkSession, data_dir: str, panel: DataFrame, model_di
     blended = rk.weighted_recent(scored.select("symbol", "trade_date", "score"), ["symbol"], "trade_date")
     named = blended.join(attach_member_names(spark, data_dir), "symbol", "left").withColumn(
         "name", F.coalesce("name", F.lit(uni.UNKNOWN_NAME)))
-    # Stored, because ranking counts the rows before it places them.
-    return rk.rank_all(materialize(named, "stock_scores")).select(
+    return rk.rank_all(named).select(
         "symbol", "name", "weighted_score", "d1_score", "d1_date", "d2_score", "d2_date", "d3_score", "d3_date",
         "rank")
 
@@ -187,44 +190,74 @@ def fold_statistics(train: DataFrame, features: list[str]) -> tuple[dict, dict]:
     return medians, {k: prep.scale_params(spread[k], features) for k in medians}
 
 
-def cross_validate(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
-                   n_folds: int = prep.N_FOLDS, predictions_dir: str | None = None, parallelism: int = 4) -> DataFrame:
-    """Per-fold metrics of walk-forward validation; out-of-fold scores are written alongside.
+@dataclass
+class Fold:
+    """A fold's model and what it was fitted on."""
+
+    number: int
+    model: PipelineModel
+    prepare: Callable[[DataFrame], DataFrame]  # imputes and scales rows as the training rows were
+    train: DataFrame  # prepared, with the columns of OUTCOMES
+    valid: DataFrame  # as stored
+
+
+OUTCOMES = ["symbol", "trade_date", "label", "fwd_ret", "benchmark_ret"]
+
+
+def fit_folds(panel: DataFrame, use: Callable[[Fold], str], trees: int = mdl.DEFAULT_TREES, n_folds: int = prep.N_FOLDS,
+              parallelism: int = 4) -> tuple[list[str], DataFrame]:
+    """Fit a model per walk-forward fold and hand each to ``use``; its results, and the rows' roles in all folds.
 
-    Each fold's statistics, weights and model are fitted on its training rows
-    only, and no training row's outcome horizon reaches its validation dates. There is
-    one row per fold; a fold without training rows has null metrics.
+    Each fold's statistics, weights and model are fitted on its training rows only, and no
+    training row's outcome horizon reaches its validation dates. Folds whose training rows
+    are of one class have no model.
     """
-    panel = training_rows(stored_panel(spark, data_dir))
-    folds = prep.walk_forward_folds(panel.select("symbol", "trade_date", "horizon_date"), n_folds)
+    labelled = training_rows(panel)
+    folds = materialize(prep.walk_forward_folds(labelled.select("symbol", "trade_date", "horizon_date"), n_folds), "folds")
     in_role = lambda role: F.collect_list(F.when(F.col("role") == role, F.col("fold"))).alias(f"{role}_folds")
     # A row is stored once, with the folds it belongs to, and repeated only while a pass reads it.
     placed = folds.groupBy("symbol", "trade_date").agg(in_role("train"), in_role("valid"))
-    members = materialize(panel.join(placed, ["symbol", "trade_date"]), "fold_members")
+    members = materialize(labelled.join(placed, ["symbol", "trade_date"]), "fold_members")
     of_fold = lambda role, k: members.where(F.array_contains(f"{role}_folds", F.lit(k)))
     train_all = members.withColumn("fold", F.explode("train_folds"))
+    fitted = [r["fold"] for r in train_all.groupBy("fold").agg(F.count_distinct("label").alias("n")).where("n = 2").collect()]
     medians, params = fold_statistics(train_all, STOCK_FEATURES)
-    predictions_dir = predictions_dir or run_dir(spark, "oof_predictions")
-    keep = ["symbol", "trade_date", "label", "fwd_ret", "benchmark_ret"]
-    scores_dir = run_dir(spark, "fold_scores")
 
     def run_fold(k: int) -> str:
-        prepared = lambda rows: prep.robust_scale(prep.sanitize(rows, medians[k]), params[k])
+        prepare = lambda rows: prep.robust_scale(prep.sanitize(rows, medians[k]), params[k])
         # Boosting reads its rows once per level of every tree, so they are stored ready to fit.
-        train = materialize(_early_stop_marks(prep.recency_weights(prepared(of_fold("train", k))))
-                            .select(*keep, F.lit("train").alias("role"), *STOCK_FEATURES, "weight", "is_stop"), "fold_train")
+        train = materialize(_early_stop_marks(prep.recency_weights(prepare(of_fold("train", k))))
+                            .select(*OUTCOMES, *STOCK_FEATURES, "weight", "is_stop"), "fold_train")
         model = mdl.fit(train, STOCK_FEATURES, "stock", trees, weight_col="weight", validation_col="is_stop")
-        valid = prepared(of_fold("valid", k)).withColumn("role", F.lit("valid"))
-        rows = train.drop("weight", "is_stop").unionByName(valid.select(*keep, "role", *STOCK_FEATURES))
-        mdl.score(model, rows).select(F.lit(k).alias("fold"), "role", *keep, "score").write.parquet(f"{scores_dir}/{k}")
-        return f"{scores_dir}/{k}"
+        return use(Fold(k, model, prepare, train.drop("weight", "is_stop"), of_fold("valid", k)))
 
     # The driver only plans and waits here, so several folds can share the cluster.
     with ThreadPoolExecutor(parallelism) as pool:
-        written = list(pool.map(run_fold, sorted(medians)))
-    wanted = spark.range(n_folds).select(F.col("id").cast("int").alias("fold"))
-    if not medians:
-        return wanted.select("fold", *[F.lit(None).cast(t).alias(c) for c, t in FOLD_METRICS.items()])
+        results = list(pool.map(run_fold, sorted(fitted)))
+    return results, folds
+
+
+def cross_validate(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
+                   n_folds: int = prep.N_FOLDS, predictions_dir: str | None = None, parallelism: int = 4) -> DataFrame:
+    """Per-fold metrics of walk-forward validation; out-of-fold scores are written alongside.
+
+    There is one row per fold; a fold without a model (see :func:`fit_folds`) has no metrics but its sizes.
+    """
+    predictions_dir = predictions_dir or run_dir(spark, "oof_predictions")
+    scores_dir = run_dir(spark, "fold_scores")
+
+    def score_members(fold: Fold) -> str:
+        rows = fold.train.withColumn("role", F.lit("train")).unionByName(
+            fold.prepare(fold.valid).select(*OUTCOMES, *STOCK_FEATURES, F.lit("valid").alias("role")))
+        path = f"{scores_dir}/{fold.number}"
+        mdl.score(fold.model, rows).select(F.lit(fold.number).alias("fold"), "role", *OUTCOMES, "score").write.parquet(path)
+        return path
+
+    written, folds = fit_folds(stored_panel(spark, data_dir), score_members, trees, n_folds, parallelism)
+    sizes = folds.groupBy("fold").agg(*[F.count_if(F.col("role") == role).alias(f"n_{role}") for role in ("train", "valid")])
+    wanted = spark.range(n_folds).select(F.col("id").cast("int").alias("fold")).join(sizes, "fold", "left")
+    if not written:
+        return wanted.select("fold", *[(F.col(c) if c in sizes.columns else F.lit(None)).cast(t).alias(c) for c, t in FOLD_METRICS.items()])
     scored = spark.read.parquet(*written)
     out_of_fold = scored.where(F.col("role") == "valid")
     out_of_fold.select("fold", "symbol", "trade_date", "score").write.mode("append").parquet(predictions_dir)
@@ -232,7 +265,7 @@ def cross_validate(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_
     metrics = ev.classification_metrics(scored, ["fold", "role"])
     by_role = metrics.groupBy("fold").agg(*[
         F.max(F.when(F.col("role") == role, F.col(source))).alias(name)
-        for role in ("train", "valid") for source, name in (("n_rows", f"n_{role}"), ("accuracy", f"{role}_accuracy"), ("auc", f"{role}_auc"))])
+        for role in ("train", "valid") for source, name in (("accuracy", f"{role}_accuracy"), ("auc", f"{role}_auc"))])
     signals = out_of_fold.withColumnRenamed("trade_date", "signal_date")
     backtest = ev.backtest_metrics(ev.top_fraction(signals, ["fold"], 0.1), signals, ["fold"])
     return (wanted.join(by_role, "fold", "left").join(backtest.select("fold", "excess_return", "win_rate"), "fold", "left")
@@ -243,6 +276,95 @@ def cross_validate_stock_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate(spark, data_dir)
 
 
+def oof_backtest(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES, n_folds: int = prep.N_FOLDS,
+                 predictions_dir: str | None = None, fraction: float = 0.1) -> DataFrame:
+    """What the best-scored tenth of each fold and year returned, by models that hadn't seen those dates.
+
+    A fold's model scores every bar with a known outcome on the fold's validation dates, also
+    those whose outcome gives no label, as a live model would have to. All scores go to
+    ``predictions_dir``. Years of folds without a model keep their row, without metrics.
+    """
+    panel = stored_panel(spark, data_dir)
+    known = panel.where("fwd_ret is not null and drawdown is not null and benchmark_ret is not null")
+    predictions_dir = predictions_dir or run_dir(spark, "oof_predictions")
+
+    def score_dates(fold: Fold) -> str:
+        dates = fold.valid.select("trade_date").distinct()
+        rows = fold.prepare(known.join(F.broadcast(dates), "trade_date", "left_semi"))  # a fold's calendar
+        path = f"{predictions_dir}/fold={fold.number}"
+        mdl.score(fold.model, rows).select("symbol", "trade_date", "fwd_ret", "benchmark_ret", "score").write.parquet(path)
+        return path
+
+    written, folds = fit_folds(panel, score_dates, trees, n_folds)
+    dates = folds.where("role = 'valid'").select("fold", "trade_date").distinct()
+    by = ["fold", "year"]
+    year = F.year("trade_date").cast("int").alias("year")
+    groups = known.join(F.broadcast(dates), "trade_date").groupBy("fold", year).agg(F.count(F.lit(1)).alias("n_scored"))
+    if written:
+        scored = spark.read.option("basePath", predictions_dir).parquet(*written).select("*", year).withColumnRenamed("trade_date", "signal_date")
+        metrics = ev.backtest_metrics(ev.top_fraction(scored, by, fraction), scored, by)
+    else:
+        metrics = ev.backtest_metrics(*[groups.limit(0).withColumns({c: F.lit(0.0) for c in ("fwd_ret", "benchmark_ret")})] * 2, by)
+    return groups.join(metrics, by, "left").select(
+        *by, "n_scored", *[c for c in metrics.columns if c not in (*by, "num_trades", "periods_per_year")],
+        F.coalesce("num_trades", F.lit(0)).cast("bigint").alias("num_trades"),
+        F.lit(ev.TRADING_DAYS / lab.HORIZON).alias("periods_per_year"))
+
+
+def point_in_time_rankings(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES, models_dir: str | None = None,
+                           parallelism: int = 4) -> DataFrame:
+    """Every index's members on each trading day, ranked as they could have been on that day.
+
+    A new model serves each year. It is fitted to the labelled rows from 2,000 to 20 calendar
+    days before the benchmark's last trading day of the year before, as far as their outcomes were known
+    by then, and saved under ``models_dir``. Later bars only change ``fwd_ret``, the return that followed.
+    Years without training rows of both classes have no rankings.
+    """
+    panel = stored_panel(spark, data_dir)
+    models_dir = models_dir or run_dir(spark, "yearly_models")
+    index = tables.index_bars(spark, data_dir, tables.BENCHMARK_INDEX)
+    # One row per benchmark trading day.
+    known_by = index.select("trade_date", INDEXES.lead("trade_date", lab.HORIZON).alias("index_horizon"))
+    labelled = training_rows(panel).join(F.broadcast(known_by), "trade_date")
+    last_days = {r[0]: r[1] for r in index.groupBy(F.year("trade_date")).agg(F.max("trade_date")).collect()}
+
+    def fit_year(year: int) -> int | None:
+        end = F.lit(last_days[max(y for y in last_days if y < year)])
+        rows = labelled.where(F.col("trade_date").between(F.date_sub(end, 2000), F.date_sub(end, 20))
+                              & (F.greatest("horizon_date", "index_horizon") <= end) & F.col("index_horizon").isNotNull())
+        # Row sampling follows the order of the rows, which must not depend on later ones.
+        rows = materialize(rows.select("symbol", "trade_date", "label", *STOCK_FEATURES).repartition(32, "symbol")
+                           .sortWithinPartitions("symbol", "trade_date"), "year_train")
+        if rows.select("label").distinct().count() < 2:
+            return None
+        fit_final_model(rows, trees, f"{models_dir}/{year}")
+        return year
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        fitted = [y for y in pool.map(fit_year, sorted(last_days)[1:]) if y]
+
+    # A bar is scored by the model of every year in which it is among a symbol's last three.
+    years = F.array_distinct(F.filter(F.array(*[F.year(SYMBOLS.lead("trade_date", i)) for i in range(rk.HISTORY)]), lambda y: y.isNotNull()))
+    n_bars = F.row_number().over(SYMBOLS.w)
+    outcome = F.when(F.col("drawdown").isNotNull() & F.col("benchmark_ret").isNotNull(), F.col("fwd_ret"))
+    rows = materialize(panel.select("symbol", "trade_date", outcome.alias("fwd_ret"), n_bars.alias("n_bars"), years.alias("years"), *STOCK_FEATURES), "bars_to_rank")
+    scores_dir = run_dir(spark, "yearly_scores")
+    for year in fitted:
+        model, medians = mdl.load(f"{models_dir}/{year}")
+        scored = mdl.score(model, prep.sanitize(rows.where(F.array_contains("years", year)), medians))
+        scored.select(F.lit(year).alias("year"), "symbol", "trade_date", "n_bars", "fwd_ret", "score").write.parquet(f"{scores_dir}/{year}")
+    members = uni.membership_days(tables.index_members(spark, data_dir), tables.index_bars(spark, data_dir).select("trade_date").distinct())
+    if not fitted:
+        return members.limit(0).select("*", F.lit(0.0).alias("weighted_score"), F.lit(0).alias("rank"), F.lit(0.0).alias("fwd_ret"))
+    of_year = Window.partitionBy("year", "symbol").orderBy("trade_date")
+    # Symbols with 30 bars always have three to blend.
+    blend = sum(w * F.lag("score", i).over(of_year) for i, w in enumerate(reversed(rk.RECENCY_WEIGHTS[rk.HISTORY])))
+    blended = (spark.read.parquet(*[f"{scores_dir}/{year}" for year in fitted]).withColumn("weighted_score", blend)
+               .where((F.year("trade_date") == F.col("year")) & (F.col("n_bars") >= uni.MIN_BARS)))
+    ranked = rk.rank_within(members.join(blended, ["symbol", "trade_date"]), ["index_code", "trade_date"])
+    return ranked.select("index_code", "trade_date", "symbol", "weighted_score", "rank", "fwd_ret")
+
+
 def forecast_index(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
                    lookback_days: int = 1000, gap_days: int = 30) -> DataFrame:
     """Per index: probability of a rise over the next five rows, from a model fitted on its own history.
