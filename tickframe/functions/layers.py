@@ -1,67 +1,55 @@
-"""Group chained column definitions into as few projections as their dependencies allow.
+"""Apply feature steps side by side instead of one after another.
 
-Feature steps are written as chains of ``withColumn``/``withColumns``/``drop``
-calls. Applied directly, each call that holds a window expression becomes its
-own Window operator, and every operator re-reads the rows. :class:`Layers`
-records the same calls instead, works out which earlier definitions each
-column refers to, and replays them as one ``withColumns`` per dependency
-depth, so all window expressions of a depth share one Window operator.
-
-Dependencies are read from each expression's text: a column depends on every
-earlier definition whose name appears in it as a whole word. An extra match
-only adds a layer; a definition that is used before it exists fails analysis.
+Feature steps are written as chains of ``withColumn``/``withColumns``/``drop`` calls. Applied
+directly, each call that holds a window expression becomes its own Window operator, and every
+operator re-reads the rows. Here the calls of all steps that are ready at the same time go into
+one ``withColumns``, so that their windows share an operator.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 
 
-class Layers:
-    """A recorder with the ``withColumn``/``withColumns``/``drop`` surface of a DataFrame."""
+class Calls:
+    """Takes the calls of one step and keeps them in order."""
 
-    def __init__(self):
-        self._defs: dict[str, Column] = {}
-        self._order: list[str] = []
-        self._dropped: set[str] = set()
+    def __init__(self) -> None:
+        self.added: list[dict[str, Column]] = []
+        self.dropped: list[str] = []
 
-    def withColumn(self, name: str, column: Column) -> "Layers":
+    def withColumn(self, name: str, column: Column) -> Calls:
         return self.withColumns({name: column})
 
-    def withColumns(self, columns: dict[str, Column]) -> "Layers":
-        for name, column in columns.items():
-            if name in self._defs:
-                raise ValueError(f"column {name!r} is defined twice")
-            self._defs[name] = column
-            self._order.append(name)
+    def withColumns(self, columns: dict[str, Column]) -> Calls:
+        self.added.append(columns)
         return self
 
-    def drop(self, *names: str) -> "Layers":
-        self._dropped.update(names)
+    def drop(self, *names: str) -> Calls:
+        self.dropped += names
         return self
 
-    def _depths(self) -> dict[str, int]:
-        depth: dict[str, int] = {}
-        patterns = {n: re.compile(rf"(?<![A-Za-z0-9_]){re.escape(n)}(?![A-Za-z0-9_])") for n in self._order}
-        for name in self._order:
-            text = str(self._defs[name])
-            deps = [d for d in depth if patterns[d].search(text)]
-            depth[name] = 1 + max((depth[d] for d in deps), default=0)
-        return depth
-
-    def apply(self, df: DataFrame) -> DataFrame:
-        depth = self._depths()
-        for level in range(1, max(depth.values(), default=0) + 1):
-            batch = {n: self._defs[n] for n in self._order if depth[n] == level}
-            df = df.withColumns(batch)
-        return df.drop(*[n for n in self._dropped if n in self._defs])
-
 
-def layered(df: DataFrame, steps) -> DataFrame:
-    """Apply feature steps (functions of a DataFrame-like recorder) in dependency layers."""
-    recorder = Layers()
-    for step in steps:
-        recorder = step(recorder)
-    return recorder.apply(df)
+def layered(df: DataFrame, steps: Iterable[tuple[Callable, Iterable[str]]]) -> DataFrame:
+    """Apply each step as soon as the columns that it takes from earlier steps are there.
+
+    A step comes with the names of those columns; columns of ``df`` need no mention. A missing
+    name makes Spark fail on the unknown column.
+    """
+    layers: list[dict[str, Column]] = []
+    made_by: dict[str, int] = {}
+    dropped: list[str] = []
+    for step, inputs in steps:
+        calls = step(Calls())
+        for at, columns in enumerate(calls.added, max((made_by[name] + 1 for name in inputs), default=0)):
+            if twice := made_by.keys() & columns.keys():
+                raise ValueError(f"columns are defined twice: {sorted(twice)}")
+            layers += [{}] * (at == len(layers))
+            layers[at] = layers[at] | columns
+            made_by |= dict.fromkeys(columns, at)
+        dropped += calls.dropped
+    for columns in layers:
+        df = df.withColumns(columns)
+    return df.drop(*dropped)
