@@ -32,7 +32,7 @@ Q = 8
 PERIOD = 32
 #: Pairs of equal q-grams compared at once.
 PAIRS = 4_000_000
-_GAP = 0xFFFFFFFF  # stands between texts; no character has this code
+_GAP = 0x110000  # codes from here on stand between texts; no character has them
 
 
 def _folding() -> np.ndarray:
@@ -57,25 +57,29 @@ def _joining() -> np.ndarray:
 _FOLD, _JOINS = _folding(), _joining()
 
 
-def codes(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The text's folded characters as numbers, without needless repeats, and their positions in the text.
+def codes(text: str) -> np.ndarray:
+    """The text's folded characters as numbers, at unchanged positions."""
+    return _FOLD[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
 
-    A character goes if a pattern of up to ``PERIOD`` characters ends there for the third time in a row.
+
+def telling(line: np.ndarray) -> np.ndarray:
+    """Positions of all characters but needless repeats.
+
+    These are spaces after spaces, and characters where a pattern of up to ``PERIOD``
+    characters ends for the third time in a row.
     """
-    line = _FOLD[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
     blank = line == 32
     places = np.flatnonzero(~(blank & np.concatenate(([False], blank[:-1]))))
-    line = line[places]
-    h = grams(line)
-    repeated = np.zeros(len(line), bool)
+    h = grams(line[places])
+    brief = h.astype(np.uint16)  # compared first, since most differ
+    repeated = np.zeros(len(places), bool)
     for period in range(1, min(PERIOD, len(h) - 1) + 1):
-        same = np.flatnonzero(h[period:] == h[:-period])
+        same = np.flatnonzero(brief[period:] == brief[:-period])
+        same = same[h[same + period] == h[same]]
         run = max(0, 2 * period - Q)  # so many q-grams before it must repeat as well
         last = same[run:]
         repeated[last[last - same[:len(last)] == run] + period + Q - 1] = True
-    if repeated.any():
-        places, line = places[~repeated], line[~repeated]
-    return line, places
+    return places[~repeated]
 
 
 def grams(line: np.ndarray) -> np.ndarray:
@@ -120,7 +124,8 @@ class Index:
     def build(cls, items: list[tuple[int, str]], error: float, passage: int, part: int, shortest: int) -> Self:
         owners, texts, short, stretches, source = [], [], {}, [np.zeros(0, np.uint64)], []
         for item, text in items:
-            line, _ = codes(text)
+            line = codes(text)
+            line = line[telling(line)]
             if len(line) < shortest:
                 filled = np.flatnonzero(line != 32)
                 if len(filled):
@@ -160,18 +165,20 @@ class Index:
         """(Number of the text, item, edits, start, end) of every item found."""
         out, row = [], 0
         while row < len(texts):  # some texts at a time, joined, with a gap between them
-            lines, starts, places, length = [], [], [], 0
-            while row + len(starts) < len(texts) and length < 500_000:
-                line, at = codes(texts[row + len(starts)])
-                starts.append(length)
-                places.append(at)
-                lines += [line, np.full(Q, _GAP, np.uint32)]
+            lines, begins, length = [], [], 0
+            while row + len(begins) < len(texts) and length < 500_000:
+                line = codes(texts[row + len(begins)])
+                begins.append(length)
+                # Every gap is different, so that equal texts in a row are no repeating pattern.
+                lines += [line, np.full(Q, _GAP + len(begins), np.uint32)]
                 length += len(line) + Q
-            found = self._search_line(np.concatenate(lines), np.array(starts))
-            for doc, item, edits, start, end in found:
-                at = places[doc]
-                out.append((row + doc, item, edits, int(at[start]), int(at[min(end, len(at)) - 1]) + 1))
-            row += len(starts)
+            line = np.concatenate(lines)
+            places = telling(line)
+            starts = np.searchsorted(places, begins)
+            for doc, item, edits, start, end in self._search_line(line[places], starts):
+                first, last = (int(places[starts[doc] + at]) - begins[doc] for at in (start, end - 1))
+                out.append((row + doc, item, edits, first, min(last + 1, len(texts[row + doc]))))
+            row += len(begins)
         return out
 
     def _search_line(self, line: np.ndarray, starts: np.ndarray) -> list[tuple]:
@@ -203,7 +210,7 @@ class Index:
             return
         joins = _JOINS[np.minimum(line, len(_JOINS) - 1)]
         edge = np.concatenate(([True], ~(joins[1:] & joins[:-1]), [True]))
-        begins = np.flatnonzero(edge[:-1] & (line != 32) & (line != _GAP))
+        begins = np.flatnonzero(edge[:-1] & (line != 32) & (line < _GAP))
         sums, factors = running_hash(line)
         for length, (hashes, known) in self.short.items():
             at = begins[:np.searchsorted(begins, len(line) - length, side="right")]
@@ -281,7 +288,7 @@ class Index:
         """
         most, longest = int(width.max()), max(len(self.texts[o]) for o in owner)
         cells = np.arange(most)
-        pattern = np.full((len(owner), longest), _GAP - 1, np.uint32)
+        pattern = np.full((len(owner), longest), 0xFFFFFFFF, np.uint32)
         sizes = np.array([len(self.texts[o]) for o in owner])
         for row, o in enumerate(owner):
             pattern[row, :sizes[row]] = self.texts[o]

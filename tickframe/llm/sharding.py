@@ -89,5 +89,5 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 11) -> DataFra
     within = F.row_number().over(Window.partitionBy("shard", "block").orderBy("draw", "row"))
     places = (sent.join(materialize(starts, "shard-blocks"), ["shard", "block"])
               .select("row", "shard", (F.col("start") + within - 1).cast("long").alias("slot")))
-    return rows.join(places, "row").select(
+    return rows.join(places.hint("merge"), "row").select(
         *unpacked(docs.columns, {"shard": F.col("shard"), "slot": F.col("slot")}))
