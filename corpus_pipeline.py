@@ -43,7 +43,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
     groups = near_duplicate_groups(numbered.select(order.alias("place"), F.col("doc.text").alias("text")), max_bits=2, shingle=3, key="place")
     first = materialize(groups.filter("place = component_id").select(F.col("place.row").alias("_kept")), "kept-documents")
-    return numbered.join(first, F.col("row") == F.col("_kept")).select(*unpacked(docs.columns, {}))
+    return numbered.join(first.hint("merge"), F.col("row") == F.col("_kept")).select(*unpacked(docs.columns, {}))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
