@@ -68,3 +68,26 @@ def keyword_summary(docs: DataFrame, words=SUMMARY_WORDS, n: int = SUMMARY_LINES
     return out.where(F.size("_t") > 0).select(
         "doc_id", F.array_join("_t", "\n").alias("summary"), F.size("_t").cast("int").alias("n_lines"))
 
+
+
+#: Ratings as analysts write them: buy, neutral, sell.
+RATINGS = ("买入", "中性", "卖出")
+
+
+def stock_advice(docs: DataFrame) -> DataFrame:
+    """``(index_code, run_date, symbol, rating)``: every rating of a stock, once per index and date.
+
+    A line gives advice if it names a rating and a code of exactly six digits; the first of each counts.
+    """
+    lines = docs.select("index_code", "run_date", F.explode(F.split("text", "\n")).alias("line"))
+    advice = lines.select("index_code", "run_date", F.regexp_extract("line", "(?<![0-9])[0-9]{6}(?![0-9])", 0).alias("symbol"),
+                          F.regexp_extract("line", "|".join(RATINGS), 0).alias("rating"))
+    return advice.where("symbol <> '' and rating <> ''").distinct()
+
+
+def advice_record(advice: DataFrame) -> DataFrame:
+    """Per index and rating, how the advised stocks did; ``fwd_ret`` is null where that isn't known."""
+    excess = F.col("fwd_ret") - F.col("benchmark_ret")
+    return advice.groupBy("index_code", "rating").agg(
+        F.count(F.lit(1)).alias("n_advice"), F.count("fwd_ret").alias("n_measured"), F.avg("fwd_ret").alias("mean_return"),
+        F.avg(excess).alias("mean_excess"), F.avg((F.col("fwd_ret") > F.col("benchmark_ret")).cast("double")).alias("beat_share"))

@@ -11,6 +11,7 @@ from ..operators import labels as lab
 from ..operators import prep
 from ..operators.benchmark import INDEXES, attach_asof, index_panel
 from ..operators.indicators import SYMBOLS
+from ..operators.risk import yearly_risk
 from ..session import materialize
 from ..sources import tables
 from .indicator_jobs import volume_change_lags
@@ -33,13 +34,26 @@ def benchmark_forward_return(spark: SparkSession, data_dir: str) -> DataFrame:
         "symbol", "trade_date", "benchmark_ret")
 
 
+def _index_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    index = tables.index_bars(spark, data_dir, tables.BENCHMARK_INDEX)
+    return index.where(F.col("close").isNotNull() & ~F.isnan("close")).select("trade_date", F.col("close").alias("index_close"))
+
+
 def asof_benchmark_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar with the latest benchmark close at or before its date."""
     bars = daily_bars(spark, data_dir).select("symbol", "trade_date")
-    index = tables.index_bars(spark, data_dir, tables.BENCHMARK_INDEX)
-    closes = index.where(F.col("close").isNotNull() & ~F.isnan("close")).select(
-        "trade_date", F.col("close").alias("index_close"))
-    return attach_asof(bars, closes, ["index_close"]).select("symbol", "trade_date", "index_date", "index_close")
+    return attach_asof(bars, _index_closes(spark, data_dir), ["index_close"]).select("symbol", "trade_date", "index_date", "index_close")
+
+
+def bars_and_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bar's close and the latest benchmark close at or before its date."""
+    bars = daily_bars(spark, data_dir).select("symbol", "trade_date", "close")
+    return attach_asof(bars, _index_closes(spark, data_dir), ["index_close"]).select("symbol", "trade_date", "close", "index_close")
+
+
+def stock_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's risk figures per year: volatility, Sharpe and Sortino ratio, value at risk, drawdown, beta."""
+    return yearly_risk(bars_and_benchmark(spark, data_dir))
 
 
 def labelled_bars(spark: SparkSession, data_dir: str, h: int = lab.HORIZON) -> DataFrame:

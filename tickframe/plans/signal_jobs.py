@@ -15,10 +15,11 @@ from ..functions.text import trim_unicode
 from ..operators import evaluation as ev
 from ..operators import ranking as rk
 from ..operators import reports as rep
+from ..operators.risk import return_path
 from ..session import materialize
 from ..sources import tables
 from .bar_jobs import attach_member_names
-from .outcome_jobs import stock_outcome_labels
+from .outcome_jobs import bars_and_benchmark, stock_outcome_labels
 
 RUN = ["model_version", "run_date"]
 RANKING_COLUMNS = ["model_version", "run_date", "symbol", "name", "weighted_score", "d1_score", "d1_date",
@@ -69,11 +70,23 @@ def bottom_k_picks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     return rep.bottom_list(latest, RUN, k).select(*RUN, "symbol", "name", "weighted_score", "bottom_rank")
 
 
-def picks_portfolio(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
-    """The value over time of a portfolio that buys the ``k`` best symbols of each run, against the benchmark."""
+def _dated_picks(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
+    """The ``k`` best symbols of every run, with the newest date that the run scored (``trade_date``)."""
     scores = run_scores(spark, data_dir)
     newest = scores.groupBy(*RUN, "symbol").agg(F.max("signal_date").alias("trade_date"))
-    picks = _ranked(spark, data_dir, scores).where(F.col("rank") <= k).select(*RUN, "symbol").join(newest, [*RUN, "symbol"])
+    return _ranked(spark, data_dir, scores).where(F.col("rank") <= k).select(*RUN, "symbol").join(newest, [*RUN, "symbol"])
+
+
+def pick_return_path(spark: SparkSession, data_dir: str, k: int = 30, horizons: int = 60) -> DataFrame:
+    """How the ``k`` best symbols of all runs did 1 to ``horizons`` bars later, to choose how long to hold them."""
+    picks = materialize(_dated_picks(spark, data_dir, k), "dated-picks")
+    bars = materialize(bars_and_benchmark(spark, data_dir), "bars-and-benchmark")
+    return return_path(picks, bars, "model_version", horizons)
+
+
+def picks_portfolio(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+    """The value over time of a portfolio that buys the ``k`` best symbols of each run, against the benchmark."""
+    picks = _dated_picks(spark, data_dir, k)
     outcomes = stock_outcome_labels(spark, data_dir).select("symbol", "trade_date", "fwd_ret", "benchmark_ret")
     return ev.portfolio_history(materialize(picks.join(outcomes, ["symbol", "trade_date"], "left"), "picks"))
 
