@@ -361,10 +361,10 @@ def test_scan_bars_filters_symbols_and_dates(spark, small_dir):
 
 
 def test_steps_share_windows_as_far_as_their_inputs_allow(spark):
-    from tickframe.functions.layers import layered
+    from tickframe.functions.layers import layered, takes
     df = bars(spark, [1.0, 2.0, 3.0, 4.0])
-    steps = [(lambda d: d.withColumns({"a": S.lag("fclose")}), []), (lambda d: d.withColumn("b", S.partial_mean("fclose", 2)), []),
-             (lambda d: d.withColumn("_c", F.col("a") + F.col("b")).withColumn("d", S.lag("_c")).drop("_c"), ["a", "b"])]
+    steps = [lambda d: d.withColumns({"a": S.lag("fclose")}), lambda d: d.withColumn("b", S.partial_mean("fclose", 2)),
+             takes("a", "b")(lambda d: d.withColumn("_c", F.col("a") + F.col("b")).withColumn("d", S.lag("_c")).drop("_c"))]
     out = layered(df, steps)
     assert "_c" not in out.columns
     assert column(out, "d") == [None, None, 1.0 + 1.5, 2.0 + 2.5]
@@ -372,7 +372,7 @@ def test_steps_share_windows_as_far_as_their_inputs_allow(spark):
         return frame._jdf.queryExecution().executedPlan().toString().count("Window [")
     assert windows(out) - windows(df) <= 2
     with pytest.raises(ValueError):
-        layered(df, [(lambda d: d.withColumn("a", F.lit(1)), [])] * 2)
+        layered(df, [lambda d: d.withColumn("a", F.lit(1))] * 2)
 
 
 def test_scan_finds_symbols_in_any_spelling(spark, odd_dir):

@@ -32,18 +32,26 @@ class Calls:
         return self
 
 
-def layered(df: DataFrame, steps: Iterable[tuple[Callable, Iterable[str]]]) -> DataFrame:
-    """Apply each step as soon as the columns that it takes from earlier steps are there.
+def takes(*columns: str) -> Callable[[Callable], Callable]:
+    """Name the columns that a step takes from other steps."""
+    def mark(step: Callable) -> Callable:
+        step.inputs = columns
+        return step
+    return mark
 
-    A step comes with the names of those columns; columns of ``df`` need no mention. A missing
-    name makes Spark fail on the unknown column.
+
+def layered(df: DataFrame, steps: Iterable[Callable]) -> DataFrame:
+    """Apply each step as soon as the columns that it takes from earlier steps are there (see :func:`takes`).
+
+    Columns of ``df`` need no mention. A step that leaves a name out makes Spark fail on the unknown column.
     """
     layers: list[dict[str, Column]] = []
     made_by: dict[str, int] = {}
     dropped: list[str] = []
-    for step, inputs in steps:
+    for step in steps:
         calls = step(Calls())
-        for at, columns in enumerate(calls.added, max((made_by[name] + 1 for name in inputs), default=0)):
+        first = max((made_by.get(name, -1) + 1 for name in getattr(step, "inputs", ())), default=0)
+        for at, columns in enumerate(calls.added, first):
             if twice := made_by.keys() & columns.keys():
                 raise ValueError(f"columns are defined twice: {sorted(twice)}")
             layers += [{}] * (at == len(layers))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.layers import takes
 from ..functions.nulls import EPS, clip, div, fill, flag, nan_to_null, pct, truth
 from ..functions.windows import Series, add_ewm
 
@@ -99,6 +100,7 @@ def add_volatility(df, s: Series = SYMBOLS, short: int = 5, long: int = 20):
     }).drop("_sd_s", "_sd_l")
 
 
+@takes("atr", "bb_upper", "bb_lower")
 def add_squeeze(df, s: Series = SYMBOLS, n: int = 10, ratio: float = 0.8):
     """Narrow bands against recent true range, with the raw close above the upper band."""
     df = df.withColumn("_atr_mean", s.strict_mean("atr", n))
@@ -143,6 +145,7 @@ def add_volume_spike(df, s: Series = SYMBOLS, n: int = 20):
     return df.withColumn("volume_spike", fill(spike, 0.0)).drop("_vmed", "_vdev", "_vmad")
 
 
+@takes("obv")
 def add_smart_money_divergence(df, s: Series = SYMBOLS, n: int = 10):
     """Price up over n bars while on-balance volume fell; needs ``obv``."""
     up = pct("fclose", s.lag("fclose", n)) > 0
@@ -164,6 +167,7 @@ def add_order_flow(df, s: Series = SYMBOLS, n: int = 5):
     return df.withColumn("order_flow", fill(flow, 0.0)).drop("_signed_vol")
 
 
+@takes("rsi", "cci")
 def add_sentiment(df, hi: float = 0.8, lo: float = 0.2, out_flag: str = "extreme"):
     """Blend of ``rsi`` and ``cci`` clipped to [0, 1], and an extreme flag."""
     blend = 0.6 * (F.col("rsi") - 30) / 40 + 0.4 * (F.col("cci") + 100) / 200
@@ -205,6 +209,7 @@ def add_nine_turn(df, s: Series = SYMBOLS, threshold: float = 0.995, factor: flo
         "_up", "_down", "_buy", "_sell")
 
 
+@takes("nine_net")
 def add_nine_turn_threshold(df, s: Series = SYMBOLS, n: int = 20,
                             threshold: str = "threshold", strength: str = "strength"):
     """Volatility-adaptive threshold and the net nine-turn signal scaled by it; needs ``nine_net``."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ..functions.layers import takes
 from ..functions.nulls import EPS, div, fill, flag, pct
 from ..functions.windows import Series
 from .indicators import SYMBOLS
@@ -20,6 +21,7 @@ def add_momentum(df, s: Series = SYMBOLS, windows=MOMENTUM_WINDOWS):
     return df.withColumns({f"mom_{w}": pct("fclose", s.lag("fclose", w)) for w in windows})
 
 
+@takes("mom_5", "mom_10", "mom_20", "mom_60")
 def add_momentum_acceleration(df, s: Series = SYMBOLS):
     """Differences between horizons, and the first difference of 5-bar momentum (0 where missing)."""
     m = F.col
@@ -31,12 +33,14 @@ def add_momentum_acceleration(df, s: Series = SYMBOLS):
     })
 
 
+@takes("mom_5", "mom_10", "mom_60", "mom_120")
 def add_momentum_decay(df):
     m = F.col
     df = df.withColumns({"decay_5_60": m("mom_5") - m("mom_60"), "decay_10_120": m("mom_10") - m("mom_120")})
     return df.withColumn("reversal", flag(F.col("decay_5_60") > 0))
 
 
+@takes("mom_20", "mom_60")
 def add_relative_momentum(df, s: Series = SYMBOLS, windows=(20, 60), index_close: str = "index_close"):
     """Stock momentum minus the benchmark's return over the same stock rows."""
     return df.withColumns({
@@ -53,6 +57,7 @@ def add_momentum_stability(df, s: Series = SYMBOLS, windows=(10, 20)):
     return df.withColumns({f"stability_{w}": s.strict_mean("_up_day", w) for w in windows}).drop("_up_day")
 
 
+@takes("mom_10", "mom_20", "mom_60")
 def add_risk_adjusted(df, s: Series = SYMBOLS, ram_windows=(10, 20, 60), consistency_windows=(20, 60)):
     sd = {w: s.strict_std("ret", w) for w in set(ram_windows) | set(consistency_windows)}
     cols = {f"ram_{w}": F.col(f"mom_{w}") / (sd[w] + EPS) for w in ram_windows}
@@ -83,6 +88,7 @@ def add_new_high_low(df, s: Series = SYMBOLS, windows=(20, 60)):
     return df.withColumns(cols)
 
 
+@takes("mom_10", "mom_20")
 def add_volume_confirmation(df, s: Series = SYMBOLS, windows=(10, 20)):
     cols = {}
     for w in windows:
@@ -93,6 +99,7 @@ def add_volume_confirmation(df, s: Series = SYMBOLS, windows=(10, 20)):
     return df.withColumns(cols)
 
 
+@takes("mom_20", "mom_60")
 def add_momentum_strength(df, s: Series = SYMBOLS, windows=(20, 60)):
     """Momentum over the worst drawdown from the all-time running peak inside the window."""
     df = df.withColumn("_peak", F.max("fclose").over(s.running))
@@ -102,12 +109,14 @@ def add_momentum_strength(df, s: Series = SYMBOLS, windows=(20, 60)):
     }).drop("_peak", "_dd")
 
 
+@takes("mom_20", "mom_60")
 def add_momentum_zscore(df, s: Series = SYMBOLS, windows=(20, 60)):
     return df.withColumns({
         f"mom_z_{w}": (F.col(f"mom_{w}") - s.strict_mean(f"mom_{w}", w)) / (s.strict_std(f"mom_{w}", w) + EPS)
         for w in windows})
 
 
+@takes("mom_20", "mom_60")
 def add_momentum_percentile(df, s: Series = SYMBOLS, windows=(20, 60), history: int = 252):
     return df.withColumns({f"mom_pct_{w}": s.strict_pct_rank(f"mom_{w}", history) for w in windows})
 
@@ -125,6 +134,7 @@ def add_ma_cross(df, s: Series = SYMBOLS):
     }).drop("_sma_5", "_sma_20", "_sma_60")
 
 
+@takes("mom_5", "mom_20", "mom_60")
 def add_momentum_composite(df, s: Series = SYMBOLS, n: int = 60, weights=((5, 0.5), (20, 0.3), (60, 0.2))):
     df = df.withColumns({f"_f_{w}": fill(f"mom_{w}", 0.0) for w, _ in weights})
     z = {w: (F.col(f"_f_{w}") - s.strict_mean(f"_f_{w}", n)) / (s.strict_std(f"_f_{w}", n) + EPS) for w, _ in weights}

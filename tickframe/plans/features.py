@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.layers import layered
+from ..functions.layers import layered, takes
 from ..operators import indicators as ind
 from ..operators import momentum as mom
 from ..operators.benchmark import INDEXES, index_panel
@@ -51,25 +51,21 @@ def feature_set(df: DataFrame, name: str, key=("symbol", "trade_date")) -> DataF
     return df.select(*key, *FEATURE_SETS[name])
 
 
-#: Each step with the columns that it takes from earlier ones.
 STOCK_STEPS = [
-    (ind.add_moving_averages, []), (ind.add_rsi, []), (ind.add_macd, []), (ind.add_bollinger, []), (ind.add_atr, []),
-    (ind.add_obv, []), (ind.add_cci, []), (ind.add_volatility, []), (ind.add_relative_strength, []),
-    (ind.add_price_volume_divergence, []), (ind.add_return_acceleration, []), (ind.add_volume_price_resonance, []),
-    (ind.add_squeeze, ["atr", "bb_upper", "bb_lower"]), (ind.add_rolling_vwap, []), (ind.add_trend_persistence, []),
-    (ind.add_volume_spike, []), (ind.add_fibonacci, []), (ind.add_nine_turn, []), (ind.add_nine_turn_divergence, []),
-    (lambda d: ind.add_nine_turn_threshold(d, threshold="nt_threshold", strength="nt_strength"), ["nine_net"]),
-    (ind.add_volume_ratio, []), (ind.add_smart_money_divergence, ["obv"]), (ind.add_liquidity_shock, []),
-    (ind.add_order_flow, []), (lambda d: ind.add_sentiment(d, out_flag="sentiment_extreme"), ["rsi", "cci"]),
-    (ind.add_return_lags, []), (ind.add_volume_change_lags, []),
-    (mom.add_momentum, []), (mom.add_relative_momentum, ["mom_20", "mom_60"]), (mom.add_momentum_slope, []),
-    (mom.add_momentum_acceleration, ["mom_5", "mom_10", "mom_20", "mom_60"]), (mom.add_momentum_stability, []),
-    (mom.add_risk_adjusted, ["mom_10", "mom_20", "mom_60"]),
-    (mom.add_momentum_decay, ["mom_5", "mom_10", "mom_60", "mom_120"]), (mom.add_return_shape, []),
-    (mom.add_price_vs_ma, []), (mom.add_new_high_low, []), (mom.add_volume_confirmation, ["mom_10", "mom_20"]),
-    (mom.add_momentum_strength, ["mom_20", "mom_60"]), (mom.add_momentum_zscore, ["mom_20", "mom_60"]),
-    (mom.add_momentum_percentile, ["mom_20", "mom_60"]), (mom.add_ma_cross, []),
-    (mom.add_momentum_composite, ["mom_5", "mom_20", "mom_60"]),
+    ind.add_moving_averages, ind.add_rsi, ind.add_macd, ind.add_bollinger, ind.add_atr,
+    ind.add_obv, ind.add_cci, ind.add_volatility, ind.add_relative_strength,
+    ind.add_price_volume_divergence, ind.add_return_acceleration, ind.add_volume_price_resonance,
+    ind.add_squeeze, ind.add_rolling_vwap, ind.add_trend_persistence, ind.add_volume_spike,
+    ind.add_fibonacci, ind.add_nine_turn, ind.add_nine_turn_divergence,
+    takes("nine_net")(lambda d: ind.add_nine_turn_threshold(d, threshold="nt_threshold", strength="nt_strength")),
+    ind.add_volume_ratio, ind.add_smart_money_divergence, ind.add_liquidity_shock,
+    ind.add_order_flow, takes("rsi", "cci")(lambda d: ind.add_sentiment(d, out_flag="sentiment_extreme")),
+    ind.add_return_lags, ind.add_volume_change_lags,
+    mom.add_momentum, mom.add_relative_momentum, mom.add_momentum_slope,
+    mom.add_momentum_acceleration, mom.add_momentum_stability, mom.add_risk_adjusted,
+    mom.add_momentum_decay, mom.add_return_shape, mom.add_price_vs_ma, mom.add_new_high_low,
+    mom.add_volume_confirmation, mom.add_momentum_strength, mom.add_momentum_zscore,
+    mom.add_momentum_percentile, mom.add_ma_cross, mom.add_momentum_composite,
 ]
 
 

@@ -19,7 +19,7 @@ from .inputs import benchmark_panel, output, prepared_bars, with_benchmark
 
 
 def _bars(spark, data_dir, *steps) -> DataFrame:
-    """Prepared bars with the steps applied in dependency layers (one Window operator per depth)."""
+    """Prepared bars with the steps applied side by side as far as their inputs allow."""
     return layered(prepared_bars(spark, data_dir), steps)
 
 
