@@ -16,6 +16,7 @@ from tickframe.plans import sql as reference_sql
 
 JOBS = {
     "clean_daily_bars": (bar_jobs.daily_bars_view, ["symbol", "trade_date"]),
+    "bar_versions": (bar_jobs.bar_versions, ["symbol", "trade_date", "valid_from"]),
     "bar_quality_report": (bar_jobs.bar_quality_report, ["column_name"]),
     "qualify_symbols": (bar_jobs.qualify_symbols, ["symbol"]),
     "attach_member_names": (bar_jobs.attach_member_names, ["symbol"]),

@@ -16,7 +16,7 @@ from ..session import run_dir
 from ..sources import payloads as pay
 from ..sources import tables
 from ..sources.daily_bars import (DAILY_BAR_COLUMNS, STATE_SCHEMA, bar_symbols, bars_from_state, clean_bars, merge_states,
-                                  normalized_deliveries, reduce_deliveries)
+                                  normalized_deliveries, reduce_deliveries, value_history)
 from ..sources.versioned import FILE_PATH, VersionedTable, source_files
 
 
@@ -74,6 +74,11 @@ def daily_bars_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(tables.bar_feed(spark, data_dir)).select(*DAILY_BAR_COLUMNS)
 
 
+def bar_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar's history of values with the time each was valid, to repeat a past run on the bars known then."""
+    return value_history(tables.bar_feed(spark, data_dir))
+
+
 def symbol_bars(spark: SparkSession, data_dir: str, symbols: list[str] | None = None, start=None, end=None) -> DataFrame:
     """Daily bars of chosen symbols from ``start`` to ``end``, both included.
 
@@ -140,12 +145,26 @@ def _ingest(bars: DataFrame, payloads: DataFrame, quarantine, out_dir: str) -> D
 def merge_fetch_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the chosen bars (``bars``) and each run's choice of feed per symbol (``choices``); return the bars."""
     out_dir = out_dir or run_dir(spark, "merged_fetches")
-    pay.merge_sources(quote_bars(spark, data_dir), kline_bars(spark, data_dir)).write.parquet(f"{out_dir}/bars")
+    pay.merge_sources(quote_bars(spark, data_dir), kline_bars(spark, data_dir)).drop("requested_at").write.parquet(f"{out_dir}/bars")
     merged = spark.read.parquet(f"{out_dir}/bars")
     pay.chosen_sources(merged).write.parquet(f"{out_dir}/choices")
     return merged
 
 
+def load_responses(spark: SparkSession, data_dir: str, table: VersionedTable, out_dir: str | None = None) -> None:
+    """Merge the bar feed and both feeds' raw responses into the daily-bars table.
+
+    Responses without bars go to ``quarantine`` of ``quotes`` and ``klines`` under ``out_dir``. Loading
+    the same responses again changes no bar, only its count of deliveries.
+    """
+    out_dir = out_dir or run_dir(spark, "responses")
+    merged = pay.merge_sources(ingest_quote_payloads(spark, data_dir, f"{out_dir}/quotes"), ingest_kline_payloads(spark, data_dir, f"{out_dir}/klines"))
+    merged.select("symbol", "trade_date", *tables.PRICE_COLUMNS, F.lit(None).cast("double").alias("amount"), "source",
+                  F.col("requested_at").alias("received_at")).write.parquet(f"{out_dir}/deliveries")
+    upsert_daily_bars(tables.bar_feed(spark, data_dir), table)
+    upsert_daily_bars(spark.read.parquet(f"{out_dir}/deliveries"), table)
+
+
 def quote_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each feed answered for every symbol of every fetch run, and which one is used."""
     return pay.feed_coverage(tables.quote_payloads(spark, data_dir), tables.kline_payloads(spark, data_dir))

@@ -78,9 +78,9 @@ def add_stock_features(bars: DataFrame) -> DataFrame:
     return layered(bars, STOCK_STEPS)
 
 
-def stock_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_panel(spark: SparkSession, data_dir: str, bars: DataFrame | None = None) -> DataFrame:
     """Prepared daily bars with the benchmark attached and every stock feature."""
-    bars = with_benchmark(prepared_bars(spark, data_dir), benchmark_panel(spark, data_dir))
+    bars = with_benchmark(prepared_bars(spark, data_dir, bars), benchmark_panel(spark, data_dir))
     return add_stock_features(bars)
 
 

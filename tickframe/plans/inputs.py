@@ -19,9 +19,9 @@ def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(tables.bar_feed(spark, data_dir))
 
 
-def prepared_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bars with forward-filled prices and the daily return."""
-    bars = daily_bars(spark, data_dir).select("symbol", "trade_date", "open", "high", "low", "close", "volume")
+def prepared_bars(spark: SparkSession, data_dir: str, bars: DataFrame | None = None) -> DataFrame:
+    """Daily bars, by default those of the feed, with forward-filled prices and the daily return."""
+    bars = (daily_bars(spark, data_dir) if bars is None else bars).select("symbol", "trade_date", "open", "high", "low", "close", "volume")
     return prepare(bars)
 
 

@@ -9,15 +9,15 @@ Fits are distributed by MLlib; the driver only loops over folds and indexes.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.nulls import finite
+from ..functions.nulls import finite, nan_to_null
 from ..functions.ordinal import with_positions
 from ..functions.quantiles import column_percentiles
 from ..operators import evaluation as ev
@@ -28,10 +28,12 @@ from ..operators import ranking as rk
 from ..operators import reports as rep
 from ..operators import universe as uni
 from ..operators.benchmark import INDEXES
+from ..operators.drift import distribution_distances
 from ..operators.indicators import SYMBOLS
 from ..session import materialize, run_dir
 from ..sources import tables
-from .bar_jobs import attach_member_names, latest_trading_date
+from ..sources.versioned import VersionedTable
+from .bar_jobs import attach_member_names, latest_trading_date, load_responses, member_names, read_daily_bars
 from .features import INDEX_FEATURES, STOCK_FEATURES, index_feature_panel, stock_panel
 from .outcome_jobs import benchmark_returns, index_direction_labels
 
@@ -41,13 +43,13 @@ FOLD_METRICS = {"n_train": "bigint", "n_valid": "bigint", "train_accuracy": "dou
                 "train_auc": "double", "valid_auc": "double", "excess_return": "double", "win_rate": "double"}
 
 
-def labelled_panel(spark: SparkSession, data_dir: str, h: int = lab.HORIZON) -> DataFrame:
+def labelled_panel(spark: SparkSession, data_dir: str, h: int = lab.HORIZON, bars: DataFrame | None = None) -> DataFrame:
     """Every bar's stock features with its outcome and label where known.
 
     Outcomes share the panel's single shuffle by symbol; rows without an
     outcome keep NULL outcome columns so the same panel serves fitting and scoring.
     """
-    panel = stock_panel(spark, data_dir)
+    panel = stock_panel(spark, data_dir, bars)
     out = lab.add_reward_risk(lab.add_forward_outcomes(panel, SYMBOLS, h))
     out = out.withColumn("horizon_date", SYMBOLS.lead("trade_date", h))
     out = out.join(F.broadcast(benchmark_returns(spark, data_dir, h)), "trade_date", "left")
@@ -58,20 +60,20 @@ def labelled_panel(spark: SparkSession, data_dir: str, h: int = lab.HORIZON) ->
                       *STOCK_FEATURES)
 
 
-def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_panel(spark: SparkSession, data_dir: str, bars: DataFrame | None = None) -> DataFrame:
     """The labelled panel written once to the shared folder, for every fit and score of a job."""
-    return materialize(labelled_panel(spark, data_dir), "labelled_panel")
+    return materialize(labelled_panel(spark, data_dir, bars=bars), "labelled_panel")
 
 
 def training_rows(panel: DataFrame) -> DataFrame:
     return panel.where(F.col("label").isNotNull())
 
 
-def fit_final_model(panel: DataFrame, trees: int, model_dir: str) -> None:
-    """Fit the final stock model on every labelled row and save it with its medians."""
+def fit_final_model(panel: DataFrame, trees: int, model_dir: str, settings: dict | None = None) -> None:
+    """Fit the final stock model on every labelled row and save it with its medians and settings."""
     train = training_rows(panel)
     medians = prep.medians_dict(prep.feature_medians(train, STOCK_FEATURES))
-    mdl.save(mdl.fit(prep.sanitize(train, medians), STOCK_FEATURES, "stock", trees), medians, model_dir)
+    mdl.save(mdl.fit(prep.sanitize(train, medians), STOCK_FEATURES, "stock", trees, settings=settings), medians, model_dir)
 
 
 def train_stock_model(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES,
@@ -120,6 +122,19 @@ def rank_stocks(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TRE
     return ranked_stocks(spark, data_dir, *_panel_and_model(spark, data_dir, trees, model_dir))
 
 
+def benchmark_end(spark: SparkSession, data_dir: str) -> Column:
+    """The date of the benchmark's latest close."""
+    latest = latest_trading_date(spark, data_dir).where(F.col("index_code") == tables.BENCHMARK_INDEX)
+    return F.lit(latest.agg(F.max("latest_date")).first()[0]).cast("date")
+
+
+def fit_recent_model(panel: DataFrame, end: Column, trees: int) -> str:
+    """Fit the final model to the labelled rows from 2,000 to 20 calendar days before ``end``; the folder where it is saved."""
+    model_dir = run_dir(panel.sparkSession, "stock_model")
+    fit_final_model(panel.where(F.col("trade_date").between(F.date_sub(end, 2000), F.date_sub(end, 20))), trees, model_dir)
+    return model_dir
+
+
 def score_recent_bars(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES, model_dir: str | None = None,
                       log_dir: str | None = None) -> DataFrame:
     """Score the bars of the last 60 calendar days with a saved model and append the scores to a log.
@@ -128,13 +143,9 @@ def score_recent_bars(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAU
     calendar days before the benchmark's latest close, and saved. ``log_dir`` is a
     Parquet table that collects the scores of all runs; each run adds its own.
     """
-    end = F.lit(latest_trading_date(spark, data_dir).where(F.col("index_code") == tables.BENCHMARK_INDEX)
-                .agg(F.max("latest_date")).first()[0]).cast("date")
+    end = benchmark_end(spark, data_dir)
     panel = stored_panel(spark, data_dir)
-    if model_dir is None:
-        model_dir = run_dir(spark, "stock_model")
-        fit_final_model(panel.where(F.col("trade_date").between(F.date_sub(end, 2000), F.date_sub(end, 20))), trees, model_dir)
-    model, medians = mdl.load(model_dir)
+    model, medians = mdl.load(model_dir or fit_recent_model(panel, end, trees))
     eligible = uni.history_lengths(panel).where("eligible = 1").select("symbol")
     recent = panel.where(F.col("trade_date").between(F.date_sub(end, 60), end)).select("symbol", "trade_date", *STOCK_FEATURES)
     scored = mdl.score(model, prep.sanitize(recent.join(eligible, "symbol", "left_semi"), medians))
@@ -143,6 +154,49 @@ def score_recent_bars(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAU
     return scores
 
 
+def nightly_rankings(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES, model_dir: str | None = None,
+                     table_dir: str | None = None, responses_dir: str | None = None, log_dir: str | None = None) -> DataFrame:
+    """A night's work: load the feeds' new bars, score each symbol's last three and rank every index's members.
+
+    ``table_dir`` holds the daily-bars table, ``responses_dir`` receives what the feeds'
+    responses held, and ``log_dir`` collects the scores. Each defaults to a fresh folder. Without ``model_dir`` a
+    model is fitted as in :func:`score_recent_bars`. Members are ranked if they have 30 bars up to the
+    benchmark's latest close, the newest at most 60 calendar days older.
+    """
+    table = VersionedTable(spark, table_dir or run_dir(spark, "daily_bars"))
+    load_responses(spark, data_dir, table, responses_dir)
+    end = benchmark_end(spark, data_dir)
+    bars = read_daily_bars(table)
+    panel = stored_panel(spark, data_dir, bars)
+    model, medians = mdl.load(model_dir or fit_recent_model(panel, end, trees))
+
+    today = tables.index_bars(spark, data_dir).select("trade_date").where(F.col("trade_date") == end).distinct()
+    members = uni.membership_days(tables.index_members(spark, data_dir), today).select("index_code", "symbol")
+    newest = bars.where(F.col("trade_date") <= end).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_bars"), F.max(F.struct("trade_date", "close")).alias("last"))
+    current = newest.where((F.col("n_bars") >= uni.MIN_BARS) & (F.col("last.trade_date") >= F.date_sub(end, 60))).join(members, "symbol", "left_semi")
+    current = materialize(current.join(member_names(spark, data_dir), "symbol", "left").select(
+        "symbol", F.coalesce("name", F.lit(uni.UNKNOWN_NAME)).alias("name"), F.col("last.trade_date").alias("last_date"),
+        F.col("last.close").alias("last_close")), "current_symbols")
+
+    rows = panel.where(F.col("trade_date") <= end).select("symbol", "trade_date", *STOCK_FEATURES).join(current, "symbol", "left_semi")
+    scored = mdl.score(model, prep.sanitize(uni.latest_rows(rows, rk.HISTORY), medians))
+    scores = materialize(scored.select(end.alias("run_date"), "symbol", F.col("trade_date").alias("signal_date"), "score"), "nightly_scores")
+    scores.write.mode("append").parquet(log_dir or run_dir(spark, "score_log"))
+    blended = rk.weighted_recent(scores, ["symbol"]).select("symbol", "weighted_score")
+    ranked = rk.rank_within(members.join(current, "symbol").join(blended, "symbol"), ["index_code"])
+    return ranked.select("index_code", "symbol", "name", "last_date", "last_close", "weighted_score", "rank")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features of the last 60 calendar days are distributed from those of the 2,000 days that models learn from."""
+    end = benchmark_end(spark, data_dir)
+    panel = stock_panel(spark, data_dir).where(F.col("trade_date").between(F.date_sub(end, 2000), end))
+    recent = F.col("trade_date") >= F.date_sub(end, 60)
+    values = materialize(panel.select(recent.alias("recent"), *[nan_to_null(F.col(f).cast("double")).alias(f) for f in STOCK_FEATURES]), "recent_features")
+    return distribution_distances(values, STOCK_FEATURES, "recent")
+
+
 def feature_rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each stock feature ranks stocks by their later return, day by day."""
     panel = stored_panel(spark, data_dir).where("fwd_ret is not null and drawdown is not null and benchmark_ret is not null")
@@ -199,15 +253,18 @@ class Fold:
     prepare: Callable[[DataFrame], DataFrame]  # imputes and scales rows as the training rows were
     train: DataFrame  # prepared, with the columns of OUTCOMES
     valid: DataFrame  # as stored
+    settings: dict  # of the model, where they differ from the preset
 
 
 OUTCOMES = ["symbol", "trade_date", "label", "fwd_ret", "benchmark_ret"]
 
 
 def fit_folds(panel: DataFrame, use: Callable[[Fold], str], trees: int = mdl.DEFAULT_TREES, n_folds: int = prep.N_FOLDS,
-              parallelism: int = 4) -> tuple[list[str], DataFrame]:
+              parallelism: int = 4, settings: Sequence[dict] = ({},)) -> tuple[list[str], DataFrame]:
     """Fit a model per walk-forward fold and hand each to ``use``; its results, and the rows' roles in all folds.
 
+    With several ``settings`` each fold has a model for each of them.
+
     Each fold's statistics, weights and model are fitted on its training rows only, and no
     training row's outcome horizon reaches its validation dates. Folds whose training rows
     are of one class have no model.
@@ -223,17 +280,17 @@ def fit_folds(panel: DataFrame, use: Callable[[Fold], str], trees: int = mdl.DEF
     fitted = [r["fold"] for r in train_all.groupBy("fold").agg(F.count_distinct("label").alias("n")).where("n = 2").collect()]
     medians, params = fold_statistics(train_all, STOCK_FEATURES)
 
-    def run_fold(k: int) -> str:
+    def run_fold(k: int) -> list[str]:
         prepare = lambda rows: prep.robust_scale(prep.sanitize(rows, medians[k]), params[k])
         # Boosting reads its rows once per level of every tree, so they are stored ready to fit.
         train = materialize(_early_stop_marks(prep.recency_weights(prepare(of_fold("train", k))))
                             .select(*OUTCOMES, *STOCK_FEATURES, "weight", "is_stop"), "fold_train")
-        model = mdl.fit(train, STOCK_FEATURES, "stock", trees, weight_col="weight", validation_col="is_stop")
-        return use(Fold(k, model, prepare, train.drop("weight", "is_stop"), of_fold("valid", k)))
+        fit = lambda chosen: mdl.fit(train, STOCK_FEATURES, "stock", trees, weight_col="weight", validation_col="is_stop", settings=chosen)
+        return [use(Fold(k, fit(chosen), prepare, train.drop("weight", "is_stop"), of_fold("valid", k), chosen)) for chosen in settings]
 
     # The driver only plans and waits here, so several folds can share the cluster.
     with ThreadPoolExecutor(parallelism) as pool:
-        results = list(pool.map(run_fold, sorted(fitted)))
+        results = [result for of_one in pool.map(run_fold, sorted(fitted)) for result in of_one]
     return results, folds
 
 
@@ -276,6 +333,48 @@ def cross_validate_stock_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate(spark, data_dir)
 
 
+def tune_stock_model(spark: SparkSession, data_dir: str, settings: Sequence[tuple[int, float]] = ((3, 0.2), (6, 0.3)),
+                     trees: int = mdl.DEFAULT_TREES, n_folds: int = prep.N_FOLDS, model_dir: str | None = None,
+                     metrics_dir: str | None = None) -> DataFrame:
+    """Validate each tree depth and learning rate on the same folds, then fit and save the final model with the best.
+
+    The best setting has the greatest mean AUC, ties going to the smaller depth, then the smaller rate.
+    ``metrics_dir`` receives the metrics of every setting and fold. Folds whose training or
+    validation rows are of one class have no AUC and don't count.
+    """
+    tried = sorted({(int(depth), float(rate)) for depth, rate in settings})
+    if not tried:
+        raise ValueError("no settings to choose from")
+    panel = stored_panel(spark, data_dir)
+    scores_dir, metrics_dir = run_dir(spark, "tuning_scores"), metrics_dir or run_dir(spark, "tuning_metrics")
+    model_settings = lambda depth, rate: {"maxDepth": depth, "stepSize": rate}
+    setting, by = ["depth", "learning_rate"], ["depth", "learning_rate", "fold"]
+
+    def score_valid(fold: Fold) -> str:
+        depth, rate = fold.settings["maxDepth"], fold.settings["stepSize"]
+        path = f"{scores_dir}/{fold.number}/{tried.index((depth, rate))}"
+        rows = mdl.score(fold.model, fold.prepare(fold.valid))
+        rows.select(F.lit(depth).alias("depth"), F.lit(rate).alias("learning_rate"), F.lit(fold.number).alias("fold"), *OUTCOMES, "score").write.parquet(path)
+        return path
+
+    written, _ = fit_folds(panel, score_valid, trees, n_folds, settings=[model_settings(*one) for one in tried])
+    found = {}
+    if written:
+        signals = spark.read.parquet(*written).withColumnRenamed("trade_date", "signal_date")
+        backtest = ev.backtest_metrics(ev.top_fraction(signals, by, 0.1), signals, by)
+        metrics = materialize(ev.classification_metrics(signals, by).join(backtest, by), "tuning_run")
+        metrics.write.mode("append").parquet(metrics_dir)  # which may hold those of earlier runs
+        summary = metrics.where("auc is not null").groupBy(*setting).agg(
+            F.count(F.lit(1)), F.avg("auc"), F.min("auc"), F.avg("excess_return"))
+        found = {tuple(row[:2]): tuple(row[2:]) for row in summary.collect()}
+    results = [(*one, *found.get(one, (0, None, None, None))) for one in tried]
+    best = min(results, key=lambda row: (row[3] is None, -(row[3] or 0.0), row[:2]))[:2]
+    fit_final_model(panel, trees, model_dir or run_dir(spark, "stock_model"), model_settings(*best))
+    return spark.createDataFrame([(*row, row[:2] == best) for row in results],
+                                 "depth int, learning_rate double, n_folds bigint, mean_valid_auc double, min_valid_auc double, "
+                                 "mean_excess_return double, chosen boolean")
+
+
 def oof_backtest(spark: SparkSession, data_dir: str, trees: int = mdl.DEFAULT_TREES, n_folds: int = prep.N_FOLDS,
                  predictions_dir: str | None = None, fraction: float = 0.1) -> DataFrame:
     """What the best-scored tenth of each fold and year returned, by models that hadn't seen those dates.

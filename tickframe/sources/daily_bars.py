@@ -109,3 +109,34 @@ def bar_symbols(feed: DataFrame) -> DataFrame:
     set equals the symbols of :func:`clean_bars`.
     """
     return normalized_deliveries(feed).select("symbol").distinct()
+
+
+def value_history(feed: DataFrame) -> DataFrame:
+    """Every bar's values over time: one row per (symbol, trade_date) and unbroken span of equal values.
+
+    At any moment from ``valid_from`` up to, not including, ``valid_to`` (null: still valid), cleaning
+    the deliveries received by then gives these values. A symbol's fallback bars end when its first
+    primary row arrives. Deliveries without an arrival time are never known, so they are left out.
+    """
+    deliveries = normalized_deliveries(feed).where("received_at is not null and source is not null")
+    is_primary = F.col("source") == "primary"
+    # Repeats collapse before anything is ordered: one row per bar, feed and arrival.
+    arrivals = deliveries.groupBy("symbol", "trade_date", is_primary.alias("_primary"), "received_at").agg(
+        F.max(F.struct(*TIE_ORDER[1:], "source")).alias("_bar"))
+    in_time = Window.partitionBy("symbol", "trade_date", "_primary").orderBy("received_at")
+    last = F.lag("_bar").over(in_time)
+    changes = arrivals.withColumn("_last", last).where(~F.col("_bar").eqNullSafe(F.col("_last")))
+    spans = changes.withColumn("_until", F.lead("received_at").over(in_time))
+    # One row per symbol; only fallback bars need it.
+    takeover = deliveries.where(is_primary).groupBy("symbol").agg(F.min("received_at").alias("_takeover"))
+    fallback = spans.where("not _primary").join(takeover, "symbol", "left").where("_takeover is null or received_at < _takeover")
+    fallback = fallback.withColumn("_until", F.least("_until", "_takeover")).drop("_takeover")
+    return spans.where("_primary").unionByName(fallback).select(
+        "symbol", "trade_date", F.col("received_at").alias("valid_from"), F.col("_until").alias("valid_to"), F.col("_bar.source").alias("source"),
+        *[F.col(f"_bar.{c}").alias(c) for c in BAR_VALUE_COLUMNS])
+
+
+def bars_known_at(versions: DataFrame, moment) -> DataFrame:
+    """The daily bars as they were known at ``moment``, from the rows of :func:`value_history`."""
+    at = F.lit(moment).cast("timestamp")
+    return versions.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))).drop("valid_from", "valid_to")
