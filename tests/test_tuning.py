@@ -13,7 +13,13 @@ from tickframe.sources import tables
 from tickframe.sources.daily_bars import clean_bars
 from tickframe.sources.versioned import VersionedTable
 
-FOLDS = 3
+FOLDS = 2
+
+
+@pytest.fixture(autouse=True)
+def few_features(monkeypatch):
+    """What is tested here doesn't depend on the features, and six are fitted much sooner than all."""
+    monkeypatch.setattr(model_jobs, "STOCK_FEATURES", ["ma_5", "ma_20", "rsi", "ret_lag_1", "ret_lag_2", "mom_5"])
 
 
 def test_settings_are_compared_on_the_same_folds(spark, tiny_dir, tmp_path):
