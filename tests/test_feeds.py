@@ -58,6 +58,17 @@ def test_membership_days(spark):
     assert got == {("i", "a", n) for n in (1, 2, 3, 8, 9)} | {("j", "b", n) for n in (8, 9)}
 
 
+def test_membership_days_of_overlapping_stays_need_no_comparison(spark):
+    day = lambda d: dt.date(2024, 1, d)
+    # Made-up stays: one within another, one that overlaps, one that follows, one repeated, one open.
+    stays = [(1, 9), (2, 4), (8, 12), (12, 14), (12, 14), (20, None)]
+    members = spark.createDataFrame([("000300", "600001", day(a), b and day(b)) for a, b in stays], "index_code string, symbol string, in_date date, out_date date")
+    days = spark.createDataFrame([(day(d),) for d in range(1, 23)], "trade_date date")
+    found = uni.membership_days(members, days)
+    assert sorted(r.trade_date.day for r in found.collect()) == [*range(1, 14), 20, 21, 22]
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()  # which would hold every day in memory
+
+
 def test_missing_spans_match_a_plain_count(spark):
     days = [3, 4, 5, 8, 9, 10, 12]
     bars = {"a": [1, 4, 6, 9], "b": [12], "c": [3, 4, 5, 8, 9, 10, 12, 20], "d": [2]}
