@@ -40,6 +40,25 @@ def test_planted_signal_is_found(spark, planted):
     assert splits["signal"] == max(splits.values()) and all(v > 0 for v in splits.values())
 
 
+def test_rows_are_prepared_once_for_all_trees(spark, planted):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    mdl.fit(planted.mapInArrow(count, planted.schema), FEATURES, "stock", trees=2)
+    assert seen.value == planted.count()
+
+
+def test_large_parts_keep_every_row_in_order(spark):
+    rows = spark.range(0, 1000, 1, 200)
+    parts = mdl.in_large_parts(rows)
+    assert parts.rdd.getNumPartitions() == max(50, 2 * spark.sparkContext.defaultParallelism)
+    assert [r.id for r in parts.collect()] == list(range(1000))
+
+
 def test_saved_model_scores_identically(spark, planted):
     medians = prep.medians_dict(prep.feature_medians(planted, FEATURES))
     model = mdl.fit(prep.sanitize(planted, medians), FEATURES, "stock", trees=5)
