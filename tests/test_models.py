@@ -139,3 +139,12 @@ def test_recent_bars_are_scored_by_a_saved_model_and_logged(spark, tiny_dir):
     assert len({r[:3] for r in first}) == len(first) > 0
     assert spark.read.parquet(f"{folder}/log").count() == 2 * len(first)
     assert all(0 <= (r[0] - r[2]).days <= 60 for r in first)
+
+
+def test_rank_correlations_are_computed_without_storing_the_panel(spark, monkeypatch):
+    days = [(dt.date(2024, 1, d), float(i), 0.0, 0.0) for d in (2, 3) for i in range(4)]
+    panel = spark.createDataFrame(days, "trade_date date, fwd_ret double, drawdown double, benchmark_ret double")
+    panel = panel.select("*", *[F.col("fwd_ret").alias(f) for f in model_jobs.STOCK_FEATURES])
+    monkeypatch.setattr(model_jobs, "labelled_panel", lambda *args, **kw: panel)
+    monkeypatch.setattr(model_jobs, "materialize", lambda df, name: pytest.fail(f"{name} is stored"))
+    assert {(r.n_dates, round(r.mean_ic, 9)) for r in model_jobs.feature_rank_ic(spark, "").collect()} == {(2, 1.0)}
