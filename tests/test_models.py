@@ -148,3 +148,17 @@ def test_rank_correlations_are_computed_without_storing_the_panel(spark, monkeyp
     monkeypatch.setattr(model_jobs, "labelled_panel", lambda *args, **kw: panel)
     monkeypatch.setattr(model_jobs, "materialize", lambda df, name: pytest.fail(f"{name} is stored"))
     assert {(r.n_dates, round(r.mean_ic, 9)) for r in model_jobs.feature_rank_ic(spark, "").collect()} == {(2, 1.0)}
+
+
+def test_only_rows_to_fit_or_score_are_stored(spark, monkeypatch):
+    day = dt.date(2024, 1, 2)
+    panel = spark.createDataFrame([("labelled", day, 1), ("unclear", day, None), ("newest", None, None)], "symbol string, horizon_date date, label int")
+    fitted = []
+    monkeypatch.setattr(model_jobs, "labelled_panel", lambda *args, **kw: panel)
+    monkeypatch.setattr(model_jobs, "fit_final_model", lambda rows, *args: fitted.append({r.symbol for r in rows.collect()}))
+    monkeypatch.setattr(model_jobs.mdl, "split_counts", lambda *args: None)
+    model_jobs.train_stock_model(spark, "")
+    model_jobs._panel_and_model(spark, "", 1, None)
+    assert fitted == [{"labelled"}, {"labelled", "newest"}]
+    saved, _ = model_jobs._panel_and_model(spark, "", 1, "a saved model")
+    assert [r.symbol for r in saved.collect()] == ["newest"]
