@@ -305,6 +305,19 @@ def test_exact_percentiles_match_numpy(spark):
     assert column_percentiles(df.where("g = 'd'"), {"x": F.col("x")}, [0.5]) == {}
 
 
+def test_rows_count_in_each_of_their_groups(spark):
+    rng = np.random.default_rng(8)
+    rows = [([g for g in range(3) if i % 5 >= g], None if i % 4 == 0 else float(x)) for i, x in enumerate(rng.normal(size=3000))]
+    df = spark.createDataFrame(rows, "groups array<int>, x double")
+    fill = {0: [0.5], 2: [-7.0]}
+    known, filled = (column_percentiles(df, {"x": F.col("x")}, [0.05, 0.5], "groups", fill=f) for f in (None, fill))
+    assert set(known) == {0, 1, 2} and set(filled) == {0, 2}
+    for found, value in ((known, lambda g, x: x), (filled, lambda g, x: fill[g][0] if x is None else x)):
+        for g in found:
+            want = [v for groups, x in rows if g in groups and (v := value(g, x)) is not None]
+            assert found[g]["x"] == (len(want), pytest.approx(list(np.quantile(want, [0.05, 0.5]))))
+
+
 def test_percentile_outside_its_bracket_is_found(spark, monkeypatch):
     from tickframe.functions import quantiles
 
