@@ -102,3 +102,25 @@ def test_rankings_do_not_know_the_future(spark, tiny_dir, tmp_path):
     for rows in days.values():
         assert [r["rank"] for r in sorted(rows, key=lambda r: (-r.weighted_score, r.symbol))] == list(range(1, len(rows) + 1))
     assert tables.BENCHMARK_INDEX in {key[0] for key in days}
+
+
+def test_fold_rows_are_weighted_without_storing_features_again(spark, monkeypatch):
+    monkeypatch.setattr(model_jobs, "STOCK_FEATURES", ["x", "y"])
+    days = [dt.date(2024, 1, 1) + dt.timedelta(d) for d in range(45)]
+    # Made-up rows of two symbols, some without a value.
+    rows = [(s, days[d], days[d + 1], d % 2, 0.1, 0.0, None if d % 7 == 0 else float(d), float(d * d)) for s in "ab" for d in range(44)]
+    panel = spark.createDataFrame(rows, "symbol string, trade_date date, horizon_date date, label int, fwd_ret double, benchmark_ret double, x double, y double")
+    stored, fitted = [], []
+    keep = model_jobs.materialize
+    monkeypatch.setattr(model_jobs, "materialize", lambda df, name: stored.append(name) or keep(df, name))
+    monkeypatch.setattr(model_jobs.mdl, "fit", lambda train, *args, **kw: fitted.append(train.collect()))
+    sizes, folds = model_jobs.fit_folds(panel, lambda fold: (fold.number, fold.train.count(), fold.valid.count()), n_folds=3, parallelism=1)
+    assert sorted(stored) == ["fold_members", "folds"]
+    roles = {(r.fold, r.role): r.n for r in folds.groupBy("fold", "role").agg(F.count("*").alias("n")).collect()}
+    assert sizes == [(k, roles[k, "train"], roles[k, "valid"]) for k in range(3)]
+    for (_, n, _), train in zip(sizes, fitted, strict=True):
+        train.sort(key=lambda r: r.weight)
+        assert [r.weight for r in train] == pytest.approx([0.9 + 0.2 * i / (n - 1) for i in range(n)])
+        assert [r.is_stop for r in train] == [i >= n * 0.9 for i in range(n)]
+        assert [r.y for r in train] == sorted(r.y for r in train)  # later rows weigh more
+        assert sorted(r.x for r in train)[n // 2] == pytest.approx(0, abs=0.1) and None not in {r.x for r in train}
